@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import cleaning
 from reelhouse.session import fresh_dir
-from reelhouse.sources import dumps, specs
+from reelhouse.sources import catalog, dumps, specs
 from reelhouse.sources.parquet import keyed_repartition, write_parquet
 
 # ---------------------------------------------------------------------------
@@ -212,19 +212,11 @@ def publish_catalog_tables(spark: SparkSession, raw_dir: str, dest: str, fmt: st
     counts = []
     for spec in specs.CATALOGUE:
         text_name, typed_name = f"{prefix}{spec.raw_name}", f"{prefix}{spec.name}"
-        spark.sql(f"DROP TABLE IF EXISTS {text_name}")
-        spark.sql(f"DROP TABLE IF EXISTS {typed_name}")
-        if fmt == "parquet":
-            source = (f"USING parquet LOCATION '{dumps.parquet_path(raw_dir, spec.raw_name)}'")
-        else:
-            source = ("USING csv OPTIONS (sep '\\t', quote '', header 'true', "
-                      f"nullValue '\\u0000', emptyValue '', path '{dumps.tsv_path(raw_dir, spec.raw_name)}')")
-        spark.sql(f"CREATE TABLE {text_name} ({spec.raw_ddl}) {source} "
-                  f"COMMENT 'Raw dump {spec.dump_file}: every field as text'")
-        spark.sql(f"CREATE TABLE {typed_name} ({spec.clean_ddl}) USING parquet "
-                  f"OPTIONS (compression 'snappy') LOCATION '{dest.rstrip('/')}/{spec.name}' "
-                  f"COMMENT '{spec.comment}'")
-        clean(spark.table(text_name), spec).write.insertInto(typed_name, overwrite=True)
+        raw_path = dumps.parquet_path(raw_dir, spec.raw_name) if fmt == "parquet" else dumps.tsv_path(raw_dir, spec.raw_name)
+        catalog.reload_text_table(spark, text_name, spec, raw_path, fmt)
+        catalog.recreate_table(spark, typed_name)
+        catalog.create_parquet_table(spark, typed_name, spec, f"{dest.rstrip('/')}/{spec.name}")
+        catalog.insert_overwrite(clean(spark.table(text_name), spec), typed_name)
         counts.append((spec.name, spark.table(typed_name).count()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 

@@ -6,21 +6,22 @@ quoting off returns it) named ``<raw_name>.parquet``, or a folder of gzip
 tab-separated text named ``<raw_name>`` with one header line per file.
 
 Text is read against a declared all-string schema: no inference pass, no
-quote handling (an unclosed leading double quote is data), and no NULL
-conversion, so the cleaning rules see every field as it was written.
-Missing trailing fields of a cut-short line come back as NULL.
+quote handling (an unclosed leading double quote is data), and the NULL
+marker left as text for the cleaning rules. Spark's CSV source returns an
+empty field as NULL, like the missing trailing fields of a cut-short line;
+cleaning treats empty and NULL alike, so the clean tables are the same.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from reelhouse.functions.cleaning import NULL_MARKER
 from reelhouse.sources import specs
 
-# A NULL marker that never occurs in text: it keeps the reader from turning
-# empty fields into NULL, so that empty and missing stay distinguishable.
+# A NULL marker that never occurs in text, so that the reader turns no field
+# into NULL by its value and the NULL marker reaches the cleaning rules.
 _NEVER = "\u0000\u0001never-null\u0001\u0000"
 
 # Options that make Spark's CSV source read and write plain tab-separated text:
@@ -58,11 +59,15 @@ def read_raw(spark: SparkSession, base: str, raw_name: str, fmt: str = "parquet"
 
 
 def read_tsv(spark: SparkSession, path: str, spec: specs.TableSpec,
-             header: bool = True, quoted: bool = False) -> DataFrame:
+             header: bool = True, quoted: bool = False, null_marker: str | None = None) -> DataFrame:
     """Tab-separated text (plain or compressed, chosen by file extension)
-    against the spec's positional all-string schema. ``header`` leaves out
-    the first line of each file; ``quoted`` turns double quotes into CSV
-    quoting, which lets an unclosed quote swallow the rest of its line."""
+    against the spec's positional all-string schema.
+
+    ``header`` leaves out the first line of each file. ``quoted`` turns
+    double quotes into CSV quoting, which lets an unclosed quote swallow the
+    rest of its line, so it is off by default. ``null_marker`` makes the
+    reader return NULL for fields equal to it; by default such fields come
+    back as text and cleaning decides."""
     options = dict(TSV_OPTIONS)
     if quoted:
         options.pop("quote")
@@ -70,7 +75,7 @@ def read_tsv(spark: SparkSession, path: str, spec: specs.TableSpec,
     return (spark.read.schema(spec.raw_ddl)
             .options(**options)
             .option("header", str(header).lower())
-            .option("nullValue", _NEVER)
+            .option("nullValue", _NEVER if null_marker is None else null_marker)
             .option("emptyValue", "")
             .csv(path))
 
@@ -106,18 +111,13 @@ def write_tsv(df: DataFrame, path: str, compression: str = "gzip",
 
 
 def raw_tables_exist(spark: SparkSession, base: str, raw_names, fmt: str = "parquet") -> list[str]:
-    """Names of the raw tables that cannot be opened; empty when all can."""
+    """Names of the raw tables that cannot be opened or hold no files; empty
+    when all can be read. Only file listings are touched, no data."""
     missing = []
     for name in raw_names:
         try:
-            read_raw(spark, base, name, fmt).schema  # lists files and reads footers
-            # An empty listing reads as a table with no files; check it holds any.
             if not read_raw(spark, base, name, fmt).inputFiles():
                 missing.append(name)
-        except Exception:  # AnalysisException for a path that does not exist
+        except AnalysisException:
             missing.append(name)
     return missing
-
-
-def with_all_columns_as_text(df: DataFrame) -> DataFrame:
-    return df.select([F.col(c).cast("string").alias(c) for c in df.columns])
