@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions import cleaning
-from reelhouse.operators.relational import (multiset_difference, pivot_count, round_floats,
-                                            top_per_group)
+from reelhouse.operators.relational import (distinct_values, multiset_difference, pivot_count,
+                                            round_floats, top_per_group)
 from reelhouse.plans import ingest
 from reelhouse.sources import dumps, specs
 
@@ -122,9 +122,14 @@ def crew_counts_tsv(spark: SparkSession, raw_dir: str, characters_only: bool = F
     raw_credits = dumps.read_raw(spark, raw_dir, specs.TITLE_PRINCIPALS.raw_name, fmt)
     if characters_only:
         credits = ingest.principals_with_characters(raw_credits)
+        categories = None
     else:
         credits = ingest.clean(raw_credits, specs.TITLE_PRINCIPALS, columns=["category"])
-    return crew_counts(crew, credits)
+        # removing copies never changes which categories occur, so they are
+        # read from the raw column without waiting for the deduplication
+        categories = distinct_values(
+            ingest.clean(raw_credits, specs.TITLE_PRINCIPALS, dedupe=False, columns=["category"]), "category")
+    return crew_counts(crew, credits, categories)
 
 
 def crew_counts_characters_only_tsv(spark: SparkSession, raw_dir: str) -> DataFrame:

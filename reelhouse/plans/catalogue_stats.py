@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.relational import top_per_group
 from reelhouse.plans import ingest
-from reelhouse.session import fresh_dir
+from reelhouse.session import fresh_dir, shared_dir
 from reelhouse.sources.parquet import write_parquet
 
 ON_SCREEN = ("actor", "actress", "self")
@@ -321,17 +321,20 @@ def known_for_without_credit(names: DataFrame, credits: DataFrame) -> DataFrame:
 
 def co_star_pairs(credits: DataFrame, min_shared: int = 2) -> DataFrame:
     """Unordered pairs of on-screen people sharing at least ``min_shared``
-    titles. People and titles that cannot reach the threshold are pruned
-    before the self-join on the title; the join then forms pairs only among
-    the on-screen people of one title."""
+    titles.
+
+    The distinct (title, person) rows are checkpointed once and read by both
+    steps. People on fewer than ``min_shared`` titles can never reach the
+    threshold and are dropped before the self-join on the title, which then
+    forms pairs only among the remaining on-screen people of each title."""
     on_screen = (credits.where(F.col("category").isin(*ON_SCREEN))
-                 .select("tconst", "nconst").distinct())
+                 .select("tconst", "nconst").where(F.col("tconst").isNotNull() & F.col("nconst").isNotNull())
+                 .distinct())
+    shared_dir(credits.sparkSession)
+    on_screen = on_screen.checkpoint(eager=True)
     active = (on_screen.groupBy("nconst").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") >= min_shared).select("nconst"))
     kept = on_screen.join(active, "nconst", "left_semi")
-    shared = (kept.groupBy("tconst").agg(F.count(F.lit(1)).alias("cast_size"))
-              .where(F.col("cast_size") >= 2).select("tconst"))
-    kept = kept.join(shared, "tconst", "left_semi")
     a, b = kept.alias("a"), kept.alias("b")
     pairs = a.join(b, (F.col("a.tconst") == F.col("b.tconst")) & (F.col("a.nconst") < F.col("b.nconst")))
     return (pairs.groupBy(F.col("a.nconst").alias("person_a"), F.col("b.nconst").alias("person_b"))

@@ -46,18 +46,21 @@ def clean(raw: DataFrame, spec: specs.TableSpec, dedupe: bool = True,
           columns: list[str] | None = None) -> DataFrame:
     """The clean, typed table of one raw dump (not published).
 
-    ``columns`` keeps only the named clean columns plus the key. Rows with
-    equal keys are exact copies in these dumps, so removing copies after
-    the projection keeps the same rows while shuffling only what the caller
-    reads."""
+    Copies are removed after typing, with rows hashed on the clean key, so a
+    later join or aggregation on that key reuses this partitioning instead
+    of shuffling again. Rows with equal keys are exact copies in these
+    dumps, so removing copies of typed rows keeps the same rows as removing
+    exact raw repeats. ``columns`` keeps only the named clean columns plus
+    the key, so only what the caller reads is shuffled."""
     fields = list(spec.fields)
     if columns is not None:
         wanted = set(columns) | set(spec.key)
         fields = [f for f in spec.fields if f.clean in wanted]
     rows = drop_header_lines(raw.select(*[f.raw for f in fields]), spec)
+    typed = rows.select(*[cleaning.typed(f.kind, F.col(f.raw)).alias(f.clean) for f in fields])
     if dedupe:
-        rows = rows.dropDuplicates()
-    return rows.select(*[cleaning.typed(f.kind, F.col(f.raw)).alias(f.clean) for f in fields])
+        typed = keyed_repartition(typed, spec.first.clean).dropDuplicates()
+    return typed
 
 
 def clean_for_publish(raw: DataFrame, spec: specs.TableSpec, files: int | None = None) -> DataFrame:
@@ -65,8 +68,7 @@ def clean_for_publish(raw: DataFrame, spec: specs.TableSpec, files: int | None =
     key, so they land in one partition and the duplicate removal reuses the
     same exchange instead of shuffling again."""
     rows = drop_header_lines(raw.select(*spec.raw_columns), spec)
-    raw_key = [spec.field(k).raw for k in spec.key[:1]]
-    rows = keyed_repartition(rows, raw_key, files).dropDuplicates()
+    rows = keyed_repartition(rows, spec.first.raw, files).dropDuplicates()
     return rows.select(*typed_columns(spec))
 
 

@@ -21,7 +21,7 @@ def keyed_repartition(df: DataFrame, key, files: int | None = None) -> DataFrame
     """Hash rows on the key; ``files`` fixes the number of output files,
     otherwise the shuffle partition count applies and adaptive execution may
     merge small partitions."""
-    keys = [key] if isinstance(key, str) else list(key)
+    keys = [key] if not isinstance(key, (list, tuple)) else list(key)
     return df.repartition(files, *keys) if files else df.repartition(*keys)
 
 
