@@ -5,6 +5,9 @@ never built: a title with n people would give n*(n-1)/2 links. Instead every
 step goes person -> title -> person over the membership rows, so work per
 step is linear in the memberships.
 
+Joins on a node or group that holds a large share of all memberships go
+through ``salted_join``, found once before the first round.
+
 Each iteration's state is checkpointed to the session's shared checkpoint
 folder, which cuts the growing lineage and lets a lost executor's share be
 re-read instead of recomputed from the first iteration.
@@ -15,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.skew import hot_keys, salted_join
 from reelhouse.session import shared_dir
 
 
@@ -37,15 +41,16 @@ def bfs_distances(members: DataFrame, source: str, node: str = "nconst", group:
     seen_nodes = _freeze(spark.createDataFrame([(source, 0)], f"{node} string, distance int"))
     seen_groups = spark.createDataFrame([], f"{group} string")
     frontier = seen_nodes.select(node)
+    hot_nodes, hot_groups = hot_keys(edges, node), hot_keys(edges, group)
     distance = 0
     while max_steps is None or distance < max_steps:
-        new_groups = (edges.join(frontier, node, "left_semi").select(group).distinct()
+        new_groups = (salted_join(edges, frontier, node, "left_semi", hot=hot_nodes).select(group).distinct()
                       .join(seen_groups, group, "left_anti"))
         new_groups = _freeze(new_groups)
         if new_groups.isEmpty():
             break
         distance += 1
-        reached = (edges.join(new_groups, group, "left_semi").select(node).distinct()
+        reached = (salted_join(edges, new_groups, group, "left_semi", hot=hot_groups).select(node).distinct()
                    .join(seen_nodes.select(node), node, "left_anti"))
         frontier = _freeze(reached)
         if frontier.isEmpty():
@@ -70,11 +75,14 @@ def connected_components(members: DataFrame, node: str = "nconst", group: str =
     edges = _freeze(members.select(group, node).where(F.col(group).isNotNull() & F.col(node).isNotNull())
                     .distinct())
     labels = _freeze(edges.select(node).distinct().withColumn("label", F.col(node)))
+    hot_nodes, hot_groups = hot_keys(edges, node), hot_keys(edges, group)
     steps = 0
     while max_steps is None or steps < max_steps:
         steps += 1
-        group_label = edges.join(labels, node).groupBy(group).agg(F.min("label").alias("glabel"))
-        offered = edges.join(group_label, group).groupBy(node).agg(F.min("glabel").alias("offer"))
+        group_label = (salted_join(edges, labels, node, hot=hot_nodes)
+                       .groupBy(group).agg(F.min("label").alias("glabel")))
+        offered = (salted_join(edges, group_label, group, hot=hot_groups)
+                   .groupBy(node).agg(F.min("glabel").alias("offer")))
         updated = (labels.join(offered, node, "left")
                    .select(node, F.least("label", F.coalesce("offer", "label")).alias("label"),
                            (F.col("offer") < F.col("label")).alias("_changed")))

@@ -1,0 +1,54 @@
+"""Joins on keys that a few values dominate.
+
+One person can hold a tenth of all credits and one series a twelfth of all
+episodes; in general any key may hold a large share of a table. Joining such
+a table to a lookup table (one row per key) on that key would send every row
+of a hot key to one task. ``salted_join`` spreads the rows of hot keys over
+several salted partitions and copies only the matching lookup rows to each,
+so no task receives more than its share.
+
+The salt is a hash of the row, not a random number: a task retried after a
+lost executor recomputes exactly the same split.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot when it holds at least this share of the rows; at most
+# 1 / HOT_SHARE keys can be hot, so the list of hot keys stays small.
+HOT_SHARE = 0.01
+SALTS = 16
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, min_rows: int = 100_000) -> list:
+    """Values of ``key`` holding at least ``share`` of the rows of ``df`` and at
+    least ``min_rows`` rows. Counting per key is a partial aggregate, and the
+    answer holds at most 1 / share values."""
+    total = df.count()
+    threshold = max(min_rows, int(total * share))
+    limit = int(1 / share) + 1
+    rows = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") >= threshold).select(key).limit(limit).collect())
+    return [r[0] for r in rows]
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
+                hot: list | None = None, salts: int = SALTS, **hot_options) -> DataFrame:
+    """Join ``rows`` (any number of rows per key) to ``lookup`` (one row per
+    key) on ``key``. Rows of hot keys are split over ``salts`` partitions by a
+    hash of the row; the lookup rows of hot keys are copied once per salt.
+    Supports inner, left, left_semi and left_anti joins."""
+    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+        raise ValueError(f"salted_join does not support {how} joins")
+    hot = hot_keys(rows, key, **hot_options) if hot is None else hot
+    if not hot:
+        return rows.join(lookup, key, how)
+    is_hot = F.col(key).isin(hot)
+    salted_rows = rows.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts)))
+        .otherwise(F.lit(0)).cast("int"))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_lookup = lookup.withColumn("_salt", F.explode(copies))
+    return salted_rows.join(salted_lookup, [key, "_salt"], how).drop("_salt")

@@ -4,10 +4,12 @@ people, crews, credits and alternative titles.
 Every summary is a function of clean DataFrames. Aggregations are plain
 ``groupBy`` with map-side partial aggregation, so a hot key (one series with
 a large share of all episodes, one person with a large share of all credits)
-is combined inside each task before anything is shuffled. Joins are by key
-and left to the planner; adaptive execution splits a skewed join partition
-at run time. Nothing is broadcast by hand, because every table here grows
-with the catalogue.
+is combined inside each task before anything is shuffled. Joins of credits
+to people and of episodes to their series go through ``salted_join``, which
+spreads the rows of hot keys over several tasks; other joins are left to the
+planner, and adaptive execution splits a skewed join partition at run time.
+Nothing is broadcast by hand, because every table here grows with the
+catalogue.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.relational import top_per_group
+from reelhouse.operators.skew import salted_join
 from reelhouse.plans import ingest
 from reelhouse.session import fresh_dir, shared_dir
 from reelhouse.sources.parquet import write_parquet
@@ -104,7 +107,7 @@ def episode_year_outside_series(episodes: DataFrame, titles: DataFrame) -> DataF
     series = titles.where(F.col("start_year").isNotNull()).select(
         F.col("tconst").alias("parent_tconst"), F.col("start_year").alias("series_start"),
         F.col("end_year").alias("series_end"))
-    joined = episodes.select("tconst", "parent_tconst").join(own, "tconst").join(series, "parent_tconst")
+    joined = salted_join(episodes.select("tconst", "parent_tconst").join(own, "tconst"), series, "parent_tconst")
     outside = (F.col("episode_year") < F.col("series_start")) | (
         F.col("series_end").isNotNull() & (F.col("episode_year") > F.col("series_end")))
     return joined.where(outside).select("tconst", "parent_tconst", "episode_year", "series_start", "series_end")
@@ -121,7 +124,7 @@ def series_regulars(episodes: DataFrame, credits: DataFrame, min_episodes: int =
     series = (episode_credits.groupBy("parent_tconst")
               .agg(F.countDistinct("tconst").alias("series_episodes"))
               .where(F.col("series_episodes") >= min_episodes))
-    return (person.join(series, "parent_tconst")
+    return (salted_join(person, series, "parent_tconst")
             .where(F.col("episodes") >= F.col("series_episodes") * min_share)
             .select("parent_tconst", "nconst", "episodes", "series_episodes",
                     (F.col("episodes") / F.col("series_episodes")).alias("share")))
@@ -281,7 +284,7 @@ def performer_age_by_category(credits: DataFrame, names: DataFrame, titles: Data
     """Age at a title's start year per credit category and decade."""
     born = names.where(F.col("birth_year").isNotNull()).select("nconst", "birth_year")
     dated = titles.where(F.col("start_year").isNotNull()).select("tconst", "start_year")
-    aged = (credits.select("tconst", "nconst", "category").join(dated, "tconst").join(born, "nconst")
+    aged = (salted_join(credits.select("tconst", "nconst", "category").join(dated, "tconst"), born, "nconst")
             .select("category", decade_of("start_year").alias("decade"),
                     (F.col("start_year") - F.col("birth_year")).alias("age")))
     return aged.groupBy("category", "decade").agg(
@@ -303,7 +306,8 @@ def posthumous_credits(credits: DataFrame, names: DataFrame, titles: DataFrame)
     """Credits on titles that started after the credited person's death year."""
     dead = names.where(F.col("death_year").isNotNull()).select("nconst", "death_year")
     dated = titles.where(F.col("start_year").isNotNull()).select("tconst", "start_year")
-    return (credits.select("tconst", "ordering", "nconst", "category").join(dead, "nconst").join(dated, "tconst")
+    with_death = salted_join(credits.select("tconst", "ordering", "nconst", "category"), dead, "nconst")
+    return (with_death.join(dated, "tconst")
             .where(F.col("start_year") > F.col("death_year"))
             .select("tconst", "ordering", "nconst", "category", "death_year", "start_year"))
 

@@ -1,0 +1,36 @@
+"""Salted joins give the same rows as plain joins and spread hot keys."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from reelhouse.operators.skew import hot_keys, salted_join
+
+
+@pytest.fixture()
+def skewed(spark):
+    # one key holds most rows; the rest are spread
+    rows = [("hot", i) for i in range(3000)] + [(f"k{i % 50}", i) for i in range(500)] + [(None, -1)]
+    facts = spark.createDataFrame(rows, "k string, v int")
+    lookup = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"L{i}") for i in range(40)], "k string, name string")
+    return facts, lookup
+
+
+def test_hot_keys_found(skewed):
+    facts, _ = skewed
+    assert hot_keys(facts, "k", share=0.5, min_rows=10) == ["hot"]
+    assert hot_keys(facts, "k", share=0.5, min_rows=10_000) == []
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_plain_join(skewed, how):
+    facts, lookup = skewed
+    plain = sorted((tuple(r) for r in facts.join(lookup, "k", how).collect()), key=repr)
+    salted = salted_join(facts, lookup, "k", how, hot=["hot"], salts=8)
+    assert sorted((tuple(r) for r in salted.collect()), key=repr) == plain
+
+
+def test_hot_rows_are_spread_over_partitions(skewed, spark):
+    facts, lookup = skewed
+    joined = salted_join(facts.repartition(4), lookup, "k", hot=["hot"], salts=8)
+    per_task = (joined.where(F.col("k") == "hot").groupBy(F.spark_partition_id().alias("p")).count().collect())
+    assert len(per_task) > 1
