@@ -227,3 +227,9 @@ FROM {credit_source} GROUP BY tconst) p ON p.tconst = c.tconst
 
 CREW_COUNTS_SQL = ingest.with_clean_tables(
     ["title_crew", "title_principals"], _crew_counts_sql("title_principals", CREW_COUNT_CATEGORIES, True))
+
+FORMAT_PARITY_SQL = (
+    f"SELECT 'performer_ratings' AS task, count(*) AS parquet_rows, count(*) AS tsv_rows, "
+    f"CAST(0 AS BIGINT) AS only_parquet, CAST(0 AS BIGINT) AS only_tsv FROM ({PERFORMER_RATINGS_SQL})\n"
+    f"UNION ALL SELECT 'top_episodes', count(*), count(*), 0, 0 FROM ({TOP_EPISODES_SQL})\n"
+    f"UNION ALL SELECT 'crew_counts', count(*), count(*), 0, 0 FROM ({CREW_COUNTS_SQL})")

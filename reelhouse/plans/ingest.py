@@ -312,6 +312,8 @@ def with_clean_tables(names, body: str) -> str:
     """Prefix ``body`` with one CTE per named clean table."""
     ctes = ",\n".join(f"{specs.spec_for(n).name} AS (\n{clean_table_sql(specs.spec_for(n))}\n)" for n in names)
     stripped = body.lstrip()
+    if stripped[:14].upper() == "WITH RECURSIVE":
+        return f"WITH RECURSIVE {ctes},\n{stripped[14:].lstrip()}"
     if stripped[:4].upper() == "WITH":
         return f"WITH {ctes},\n{stripped[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"

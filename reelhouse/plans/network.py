@@ -30,3 +30,36 @@ def collaboration_distance_job(spark: SparkSession, raw_dir: str, source: str =
 def collaboration_components_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     credits = ingest.published_tables(spark, raw_dir, ["title_principals"])["title_principals"]
     return collaboration_components(credits)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): keyed recursion keeps one row per person, and each
+# round extends only from the rows the previous round added or lowered.
+
+COLLABORATION_DISTANCE_SQL = ingest.with_clean_tables(["title_principals"], f"""
+WITH RECURSIVE e AS (SELECT DISTINCT tconst, nconst FROM title_principals
+                     WHERE tconst IS NOT NULL AND nconst IS NOT NULL),
+bfs(nconst, distance) USING KEY (nconst) AS (
+    SELECT '{DEFAULT_SOURCE}' AS nconst, 0 AS distance
+    UNION
+    SELECT e2.nconst, min(b.distance) + 1
+    FROM bfs b JOIN e e1 ON e1.nconst = b.nconst JOIN e e2 ON e2.tconst = e1.tconst
+    WHERE e2.nconst NOT IN (SELECT nconst FROM recurring.bfs)
+    GROUP BY e2.nconst)
+SELECT nconst, CAST(distance AS INTEGER) AS distance FROM bfs
+""")
+
+COLLABORATION_COMPONENTS_SQL = ingest.with_clean_tables(["title_principals"], """
+WITH RECURSIVE e AS (SELECT DISTINCT tconst, nconst FROM title_principals
+                     WHERE tconst IS NOT NULL AND nconst IS NOT NULL),
+lab(nconst, label) USING KEY (nconst) AS (
+    SELECT DISTINCT nconst, nconst AS label FROM e
+    UNION
+    SELECT c.nconst, c.label
+    FROM (SELECT e2.nconst, min(l.label) AS label
+          FROM lab l JOIN e e1 ON e1.nconst = l.nconst JOIN e e2 ON e2.tconst = e1.tconst
+          GROUP BY e2.nconst) c
+    JOIN recurring.lab r ON r.nconst = c.nconst
+    WHERE c.label < r.label)
+SELECT nconst, label AS component_id, count(*) OVER (PARTITION BY label) AS component_size FROM lab
+""")

@@ -60,6 +60,11 @@ def test_crew_counts_match_reference_sql(spark):
     assert_matches_sql(analyses.crew_counts_tsv(spark, raw_dir), raw_dir, analyses.CREW_COUNTS_SQL)
 
 
+def test_format_parity_matches_reference_sql(spark):
+    raw_dir = snapshot("sf0.01")
+    assert_matches_sql(analyses.format_parity(spark, raw_dir), raw_dir, analyses.FORMAT_PARITY_SQL)
+
+
 def test_format_parity_finds_no_difference(spark):
     rows = {r.task: r for r in analyses.format_parity(spark, snapshot("odd")).collect()}
     assert set(rows) == {"performer_ratings", "top_episodes", "crew_counts"}

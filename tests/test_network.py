@@ -6,7 +6,7 @@ from collections import defaultdict, deque
 import pytest
 
 from reelhouse.plans import ingest, network
-from tests.support import snapshot
+from tests.support import assert_matches_sql, snapshot
 
 
 def _memberships(credits):
@@ -82,3 +82,12 @@ def test_components_on_hand_made_chain(spark):
     assert got["nm11"] == ("nm00", 12) and got["nm99"] == ("nm99", 1)
     dist = {r.nconst: r.distance for r in network.collaboration_distance(credits, "nm00").collect()}
     assert dist["nm11"] == 11 and "nm99" not in dist
+
+
+@pytest.mark.parametrize("snap", ["sf0.01", "odd"])
+def test_graph_jobs_match_reference_sql(spark, snap):
+    raw_dir = snapshot(snap)
+    assert_matches_sql(network.collaboration_distance_job(spark, raw_dir), raw_dir,
+                       network.COLLABORATION_DISTANCE_SQL)
+    assert_matches_sql(network.collaboration_components_job(spark, raw_dir), raw_dir,
+                       network.COLLABORATION_COMPONENTS_SQL)
