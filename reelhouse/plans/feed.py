@@ -173,20 +173,32 @@ def vote_deltas(feed: DataFrame) -> DataFrame:
         (F.col("average_rating") - F.lag("average_rating").over(w)).alias("rating_delta"))
 
 
-def trending_titles(feed: DataFrame, days: int = 7, k: int = 10) -> DataFrame:
+# A feed holds at most one row per calendar day in its day list; up to this
+# many days (about 270 years) the list is small enough to broadcast.
+MAX_BROADCAST_DAYS = 100_000
+
+
+def trending_titles(feed: DataFrame, days: int = 7, k: int = 10, feed_days: DataFrame | None = None) -> DataFrame:
     """For each feed day D, the k titles with the largest vote gain over the
     days D-6 .. D; ties go to the smaller title id.
 
     Each delta is credited to the seven windows it falls in, then summed per
     (day, title): the expansion is a fixed factor of seven, never a join of
-    every title with every day. The top k per day keep only k rows per task
-    before the final ranking."""
+    every title with every day. Windows are kept only for days the feed
+    has; that day list is one row per calendar day, so after checking its
+    size it is broadcast and the expanded rows are never shuffled by day.
+    The top k per day keep only k rows per task before the final ranking."""
     deltas = vote_deltas(feed).where(F.col("votes_delta").isNotNull())
-    feed_days = current_versions(feed).select(F.col("dump_day").alias("window_day")).distinct()
+    if feed_days is None:
+        feed_days = feed.select("dump_day")
+    day_list = feed_days.select(F.col("dump_day").alias("window_day")).distinct()
+    n_days = day_list.count()
+    if n_days <= MAX_BROADCAST_DAYS:
+        day_list = F.broadcast(day_list)
     credited = deltas.select(
         "tconst", "votes_delta",
         F.explode(F.sequence(F.col("dump_day"), F.date_add("dump_day", days - 1))).alias("window_day"))
-    gains = (credited.join(feed_days, "window_day", "left_semi")
+    gains = (credited.join(day_list, "window_day", "left_semi")
              .groupBy("window_day", "tconst").agg(F.sum("votes_delta").cast("bigint").alias("vote_gain"))
              .where(F.col("vote_gain") > 0))
     w = Window.partitionBy("window_day").orderBy(F.col("vote_gain").desc(), F.col("tconst").asc())
@@ -249,7 +261,8 @@ def vote_deltas_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def trending_titles_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return trending_titles(_feed(spark, raw_dir))
+    raw = dumps.read_raw(spark, raw_dir, specs.FEED_RAW_NAME)
+    return trending_titles(typed_feed(raw), feed_days=raw.select("dump_day"))
 
 
 def rating_change_alerts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
