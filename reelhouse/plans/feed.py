@@ -246,6 +246,37 @@ def ratings_as_of(ratings: DataFrame, feed: DataFrame, as_of: str) -> DataFrame:
         F.when(from_feed, F.lit("feed")).otherwise(F.lit("base")).alias("source"))
 
 
+def feed_coverage_gaps(feed: DataFrame) -> DataFrame:
+    """Titles whose feed versions skip days between their first and last
+    feed day: first and last day, days with a version, and days missing in
+    between. A plain per-title aggregate, combined in every task first."""
+    days = current_versions(feed).groupBy("tconst").agg(
+        F.min("dump_day").alias("first_day"), F.max("dump_day").alias("last_day"),
+        F.countDistinct("dump_day").alias("feed_days"))
+    missing = (F.datediff("last_day", "first_day") + 1 - F.col("feed_days")).cast("bigint")
+    return days.select("tconst", "first_day", "last_day", "feed_days", missing.alias("missing_days")) \
+        .where(F.col("missing_days") > 0)
+
+
+def title_rating_trajectory(feed: DataFrame) -> DataFrame:
+    """Per title in the feed: first and last feed day with their ratings and
+    votes, the number of days with a version and the number of corrected
+    (superseded) arrivals."""
+    marked = mark_superseded(feed)
+    current = marked.where(~F.col("superseded"))
+    per_title = current.groupBy("tconst").agg(
+        F.min("dump_day").alias("first_day"), F.max("dump_day").alias("last_day"),
+        F.min_by(F.struct("average_rating", "num_votes"), "dump_day").alias("first"),
+        F.max_by(F.struct("average_rating", "num_votes"), "dump_day").alias("last"),
+        F.count(F.lit(1)).alias("versions"))
+    corrections = marked.groupBy("tconst").agg(F.count_if(F.col("superseded")).alias("corrections"))
+    return per_title.join(corrections, "tconst").select(
+        "tconst", "first_day", "last_day",
+        F.col("first.average_rating").alias("first_rating"), F.col("last.average_rating").alias("last_rating"),
+        F.col("first.num_votes").alias("first_votes"), F.col("last.num_votes").alias("last_votes"),
+        "versions", "corrections")
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a snapshot folder
 
@@ -269,6 +300,14 @@ def rating_change_alerts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return rating_change_alerts(_feed(spark, raw_dir))
 
 
+def feed_coverage_gaps_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return feed_coverage_gaps(_feed(spark, raw_dir))
+
+
+def title_rating_trajectory_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return title_rating_trajectory(_feed(spark, raw_dir))
+
+
 def late_rows_by_day_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return late_rows_by_day(dumps.read_raw(spark, raw_dir, specs.FEED_RAW_NAME))
 
@@ -356,3 +395,25 @@ SELECT coalesce(lv.tconst, r.tconst) AS tconst,
        lv.as_of_day
 FROM title_ratings r FULL OUTER JOIN lv ON lv.tconst = r.tconst
 """)
+
+FEED_COVERAGE_GAPS_SQL = f"""WITH {FEED_SQL},
+d AS (SELECT tconst, min(dump_day) AS first_day, max(dump_day) AS last_day,
+             count(DISTINCT dump_day) AS feed_days FROM cur GROUP BY tconst)
+SELECT tconst, first_day, last_day, feed_days,
+       CAST(date_diff('day', first_day, last_day) + 1 - feed_days AS BIGINT) AS missing_days
+FROM d WHERE date_diff('day', first_day, last_day) + 1 - feed_days > 0
+"""
+
+TITLE_RATING_TRAJECTORY_SQL = f"""WITH {FEED_SQL},
+firsts AS (SELECT tconst, dump_day AS first_day, average_rating AS first_rating, num_votes AS first_votes
+           FROM cur QUALIFY row_number() OVER (PARTITION BY tconst ORDER BY dump_day) = 1),
+lasts AS (SELECT tconst, dump_day AS last_day, average_rating AS last_rating, num_votes AS last_votes
+          FROM cur QUALIFY row_number() OVER (PARTITION BY tconst ORDER BY dump_day DESC) = 1),
+counts AS (SELECT tconst, count(*) AS versions FROM cur GROUP BY tconst),
+fixes AS (SELECT tconst, count(*) FILTER (WHERE landed_at < max_landed) AS corrections
+          FROM (SELECT tconst, landed_at, max(landed_at) OVER (PARTITION BY tconst, dump_day) AS max_landed FROM feed)
+          GROUP BY tconst)
+SELECT f.tconst, f.first_day, l.last_day, f.first_rating, l.last_rating, f.first_votes, l.last_votes,
+       c.versions, x.corrections
+FROM firsts f JOIN lasts l USING (tconst) JOIN counts c USING (tconst) JOIN fixes x USING (tconst)
+"""

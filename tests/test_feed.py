@@ -17,6 +17,8 @@ CASES = [
     (feed.late_rows_by_day_job, feed.LATE_ROWS_BY_DAY_SQL),
     (feed.ratings_as_of_job, feed.RATINGS_AS_OF_SQL),
     (feed.rating_change_alerts_job, feed.RATING_CHANGE_ALERTS_SQL),
+    (feed.feed_coverage_gaps_job, feed.FEED_COVERAGE_GAPS_SQL),
+    (feed.title_rating_trajectory_job, feed.TITLE_RATING_TRAJECTORY_SQL),
 ]
 
 
