@@ -34,7 +34,8 @@ def bfs_distances(members: DataFrame, source: str, node: str = "nconst", group:
     ``members`` holds (group, node) rows. A frontier of nodes found at
     distance d reaches its groups not seen before, and those groups' nodes
     not seen before are at distance d + 1. Every node and group is expanded
-    once, so the total work is proportional to the memberships."""
+    once, so the total work is proportional to the memberships times the
+    number of rounds (the largest distance)."""
     spark = members.sparkSession
     edges = _freeze(members.select(group, node).where(F.col(group).isNotNull() & F.col(node).isNotNull())
                     .distinct())
@@ -55,8 +56,10 @@ def bfs_distances(members: DataFrame, source: str, node: str = "nconst", group:
         frontier = _freeze(reached)
         if frontier.isEmpty():
             break
-        seen_groups = _freeze(seen_groups.unionByName(new_groups))
-        seen_nodes = _freeze(seen_nodes.unionByName(frontier.withColumn("distance", F.lit(distance))))
+        # each round's finds are already checkpointed, so the visited sets are
+        # unions of those scans and nothing is rewritten
+        seen_groups = seen_groups.unionByName(new_groups)
+        seen_nodes = seen_nodes.unionByName(frontier.withColumn("distance", F.lit(distance)))
     return seen_nodes
 
 

@@ -134,7 +134,7 @@ def ingest_title_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def refresh_catalogue(spark: SparkSession, raw_dir: str, dest: str, fmt: str = "parquet",
-                      files: dict[str, int | None] | None = None) -> DataFrame:
+                      files: dict[str, int | None] | None = None, fixed_files: bool = True) -> DataFrame:
     """Rebuild all seven published tables under ``dest`` from the snapshot in
     ``raw_dir`` and report the rows written per table.
 
@@ -143,7 +143,11 @@ def refresh_catalogue(spark: SparkSession, raw_dir: str, dest: str, fmt: str = "
     a gzip dump is read by a single task, and running the tables side by side
     keeps the cluster busy. Each write replaces its table completely, and a
     rerun on the same snapshot rewrites identical tables, so a run stopped
-    halfway is finished by running it again."""
+    halfway is finished by running it again.
+
+    Each table is hashed into its usual number of files; ``files`` overrides
+    that per table, and ``fixed_files=False`` lets the shuffle partition
+    count and adaptive execution size every table's output instead."""
     missing = dumps.raw_tables_exist(spark, raw_dir, [s.raw_name for s in specs.CATALOGUE], fmt)
     if missing:
         raise FileNotFoundError(f"snapshot {raw_dir} lacks {', '.join(missing)}; nothing replaced")
@@ -151,7 +155,8 @@ def refresh_catalogue(spark: SparkSession, raw_dir: str, dest: str, fmt: str = "
 
     def one(spec: specs.TableSpec) -> tuple[str, int]:
         raw = dumps.read_raw(spark, raw_dir, spec.raw_name, fmt)
-        n = publish(raw, spec, f"{dest.rstrip('/')}/{spec.name}", files=files.get(spec.name, spec.files))
+        default = spec.files if fixed_files else None
+        n = publish(raw, spec, f"{dest.rstrip('/')}/{spec.name}", files=files.get(spec.name, default))
         return spec.name, n
 
     with ThreadPoolExecutor(max_workers=len(specs.CATALOGUE)) as pool:
