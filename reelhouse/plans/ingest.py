@@ -177,14 +177,15 @@ _published_tables: set[tuple[str, str, str]] = set()
 
 def published_tables(spark: SparkSession, raw_dir: str, names) -> dict[str, DataFrame]:
     """The published copies of the named tables of the snapshot in ``raw_dir``,
-    publishing those this application has not published yet."""
+    publishing those this application has not published yet. These working
+    copies are sized by the data (shuffle partitions and adaptive
+    execution), not by the catalogue's fixed file counts."""
     app = spark.sparkContext.applicationId
     base = _published.setdefault((app, raw_dir), fresh_dir(spark, "published"))
     todo = [specs.spec_for(n) for n in names if (app, raw_dir, specs.spec_for(n).name) not in _published_tables]
     if todo:
         def one(spec):
-            publish(dumps.read_raw(spark, raw_dir, spec.raw_name), spec, f"{base}/{spec.name}",
-                    files=spec.files)
+            publish(dumps.read_raw(spark, raw_dir, spec.raw_name), spec, f"{base}/{spec.name}", files=None)
             _published_tables.add((app, raw_dir, spec.name))
         with ThreadPoolExecutor(max_workers=len(todo)) as pool:
             list(pool.map(one, todo))
