@@ -68,7 +68,7 @@ def rating_features(titles: DataFrame) -> DataFrame:
         .alias("f_genres"))
 
 
-def rating_pipeline() -> Pipeline:
+def rating_model_stages() -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="f_type", outputCol="f_type_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["f_type_idx"], outputCols=["f_type_vec"], handleInvalid="keep"),
@@ -96,7 +96,7 @@ def fit_rating_model(titles: DataFrame, ratings: DataFrame) -> PipelineModel:
     """Fit the rating model on every rated title. Training is MLlib's
     distributed least squares; only the small coefficient vector and the
     category vocabularies come back to the driver."""
-    return rating_pipeline().fit(labelled(titles, ratings))
+    return rating_model_stages().fit(labelled(titles, ratings))
 
 
 def predict_ratings(model: PipelineModel, titles: DataFrame) -> DataFrame:

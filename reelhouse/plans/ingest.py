@@ -216,16 +216,20 @@ def publish_catalog_tables(spark: SparkSession, raw_dir: str, dest: str, fmt: st
     typed, commented Parquet catalog table from it.
 
     Same-named tables are dropped first so a rerun starts clean; typed rows
-    are replaced by an overwrite. Returns the row count of each typed table."""
-    counts = []
-    for spec in specs.CATALOGUE:
+    are replaced by an overwrite. The seven loads run side by side. Returns
+    the row count of each typed table."""
+    def one(spec: specs.TableSpec) -> tuple[str, int]:
         text_name, typed_name = f"{prefix}{spec.raw_name}", f"{prefix}{spec.name}"
-        raw_path = dumps.parquet_path(raw_dir, spec.raw_name) if fmt == "parquet" else dumps.tsv_path(raw_dir, spec.raw_name)
+        raw_path = (dumps.parquet_path(raw_dir, spec.raw_name) if fmt == "parquet"
+                    else dumps.tsv_path(raw_dir, spec.raw_name))
         catalog.reload_text_table(spark, text_name, spec, raw_path, fmt)
         catalog.recreate_table(spark, typed_name)
         catalog.create_parquet_table(spark, typed_name, spec, f"{dest.rstrip('/')}/{spec.name}")
-        catalog.insert_overwrite(clean(spark.table(text_name), spec), typed_name)
-        counts.append((spec.name, spark.table(typed_name).count()))
+        catalog.insert_overwrite(clean_for_publish(spark.table(text_name), spec, spec.files), typed_name)
+        return spec.name, spark.table(typed_name).count()
+
+    with ThreadPoolExecutor(max_workers=len(specs.CATALOGUE)) as pool:
+        counts = list(pool.map(one, specs.CATALOGUE))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

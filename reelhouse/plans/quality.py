@@ -121,36 +121,34 @@ def quote_sensitive_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
 def column_type_profile(raw: DataFrame, spec: specs.TableSpec) -> DataFrame:
     """Per column: the type header-and-data inference would choose, the
     declared clean type, and how many distinct-row values the declared
-    type's cleaning turns into NULL. One aggregation over the distinct rows
-    computes every column at once."""
+    type's cleaning turns into NULL.
+
+    Each distinct row is turned into one (column, value) row per field and a
+    single small aggregate per column does the rest; the stacking happens
+    inside each task, right before the partial aggregation, so nothing
+    wider than the distinct rows is shuffled."""
     rows = ingest.drop_header_lines(raw.select(*spec.raw_columns), spec).distinct()
-    aggs = []
-    for f in spec.fields:
-        v = F.when(_present(f.raw), F.col(f.raw))
-        is_int = v.rlike(cleaning.INT_PATTERN)
-        aggs += [
-            F.count(v).alias(f"{f.raw}__n"),
-            F.count_if(is_int & v.try_cast("int").isNotNull()).alias(f"{f.raw}__int"),
-            F.count_if(is_int & v.try_cast("bigint").isNotNull()).alias(f"{f.raw}__bigint"),
-            F.count_if(v.rlike(cleaning.DECIMAL_PATTERN)).alias(f"{f.raw}__double"),
-            F.count_if(F.lower(v).isin("true", "false")).alias(f"{f.raw}__boolean"),
-            F.count_if(cleaning.is_bad_value(f.kind, F.col(f.raw))).alias(f"{f.raw}__bad"),
-        ]
-    totals = rows.agg(*aggs)
-    per_column = []
-    for f in spec.fields:
-        n = F.col(f"{f.raw}__n")
-        inferred = (F.when(n == 0, "string")
-                    .when(F.col(f"{f.raw}__int") == n, "int")
-                    .when(F.col(f"{f.raw}__bigint") == n, "bigint")
-                    .when(F.col(f"{f.raw}__double") == n, "double")
-                    .when(F.col(f"{f.raw}__boolean") == n, "boolean")
-                    .otherwise("string"))
-        per_column.append(F.struct(F.lit(f.raw).alias("column_name"), inferred.alias("inferred_type"),
-                                   F.lit(DECLARED_TYPE_NAMES[f.kind]).alias("declared_type"),
-                                   F.col(f"{f.raw}__bad").cast("bigint").alias("nonconforming")))
-    return totals.select(F.lit(spec.raw_name).alias("table_name"),
-                         F.explode(F.array(*per_column)).alias("c")).select("table_name", "c.*")
+    cells = rows.select(F.explode(F.array(*[
+        F.struct(F.lit(f.raw).alias("column_name"), F.lit(f.kind).alias("kind"), F.col(f.raw).alias("v"),
+                 cleaning.is_bad_value(f.kind, F.col(f.raw)).alias("bad"))
+        for f in spec.fields])).alias("c")).select("c.*")
+    v = F.when(_present("v"), F.col("v"))
+    is_int = v.rlike(cleaning.INT_PATTERN)
+    per_column = cells.groupBy("column_name", "kind").agg(
+        F.count(v).alias("n"),
+        F.count_if(is_int & v.try_cast("int").isNotNull()).alias("ints"),
+        F.count_if(is_int & v.try_cast("bigint").isNotNull()).alias("bigints"),
+        F.count_if(v.rlike(cleaning.DECIMAL_PATTERN)).alias("doubles"),
+        F.count_if(F.lower(v).isin("true", "false")).alias("booleans"),
+        F.count_if("bad").alias("nonconforming"))
+    n = F.col("n")
+    inferred = (F.when(n == 0, "string").when(F.col("ints") == n, "int").when(F.col("bigints") == n, "bigint")
+                .when(F.col("doubles") == n, "double").when(F.col("booleans") == n, "boolean")
+                .otherwise("string"))
+    declared = F.coalesce(*[F.when(F.col("kind") == k, F.lit(t)) for k, t in DECLARED_TYPE_NAMES.items()])
+    return per_column.select(F.lit(spec.raw_name).alias("table_name"), "column_name",
+                             inferred.alias("inferred_type"), declared.alias("declared_type"),
+                             F.col("nonconforming").cast("bigint").alias("nonconforming"))
 
 
 def inferred_column_types(spark: SparkSession, raw_dir: str) -> DataFrame:
