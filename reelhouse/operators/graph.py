@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.skew import hot_keys, salted_join
+from reelhouse.operators.skew import hot_keys, join_with_checked_side
 from reelhouse.session import shared_dir
 
 
@@ -34,8 +34,9 @@ def bfs_distances(members: DataFrame, source: str, node: str = "nconst", group:
     ``members`` holds (group, node) rows. A frontier of nodes found at
     distance d reaches its groups not seen before, and those groups' nodes
     not seen before are at distance d + 1. Every node and group is expanded
-    once, so the total work is proportional to the memberships times the
-    number of rounds (the largest distance)."""
+    once. A frontier small enough (counted) is broadcast, so the membership
+    rows are only scanned in that round; a large one is joined by a salted
+    shuffle join."""
     spark = members.sparkSession
     edges = _freeze(members.select(group, node).where(F.col(group).isNotNull() & F.col(node).isNotNull())
                     .distinct())
@@ -45,14 +46,14 @@ def bfs_distances(members: DataFrame, source: str, node: str = "nconst", group:
     hot_nodes, hot_groups = hot_keys(edges, node), hot_keys(edges, group)
     distance = 0
     while max_steps is None or distance < max_steps:
-        new_groups = (salted_join(edges, frontier, node, "left_semi", hot=hot_nodes).select(group).distinct()
-                      .join(seen_groups, group, "left_anti"))
+        new_groups = (join_with_checked_side(edges, frontier, node, "left_semi", hot=hot_nodes)
+                      .select(group).distinct().join(seen_groups, group, "left_anti"))
         new_groups = _freeze(new_groups)
         if new_groups.isEmpty():
             break
         distance += 1
-        reached = (salted_join(edges, new_groups, group, "left_semi", hot=hot_groups).select(node).distinct()
-                   .join(seen_nodes.select(node), node, "left_anti"))
+        reached = (join_with_checked_side(edges, new_groups, group, "left_semi", hot=hot_groups)
+                   .select(node).distinct().join(seen_nodes.select(node), node, "left_anti"))
         frontier = _freeze(reached)
         if frontier.isEmpty():
             break
@@ -68,30 +69,35 @@ def connected_components(members: DataFrame, node: str = "nconst", group: str =
     """Label every node with the smallest node id connected to it through
     shared groups, with the component's size.
 
-    Labels start as the node's own id; each round a group takes the smallest
-    label among its nodes and each node the smallest label among its groups
-    and itself. Labels only decrease and stay inside the component, so the
-    fixed point labels each component by its minimum. Both minima are
-    ordinary aggregates, combined per task before the shuffle, so a node in
-    very many groups (or a group with very many nodes) costs no more than
-    its rows."""
+    Labels start as the node's own id. Each round, the groups of the nodes
+    whose label dropped in the previous round take the smallest of those
+    labels, and every member of those groups takes the smallest label it is
+    offered if that is lower than its own. Nodes whose label did not change
+    have already passed it on, so only changed nodes are propagated: the
+    first round touches every membership, later rounds only the groups of
+    changed nodes, and a small changed set (counted) is broadcast so the
+    memberships are only scanned. Labels only decrease and stay inside the
+    component, so the fixed point labels each component by its minimum.
+    Minima are ordinary aggregates, combined per task before the shuffle."""
     edges = _freeze(members.select(group, node).where(F.col(group).isNotNull() & F.col(node).isNotNull())
                     .distinct())
     labels = _freeze(edges.select(node).distinct().withColumn("label", F.col(node)))
     hot_nodes, hot_groups = hot_keys(edges, node), hot_keys(edges, group)
+    changed = labels
     steps = 0
     while max_steps is None or steps < max_steps:
         steps += 1
-        group_label = (salted_join(edges, labels, node, hot=hot_nodes)
+        group_offer = (join_with_checked_side(edges, changed, node, hot=hot_nodes)
                        .groupBy(group).agg(F.min("label").alias("glabel")))
-        offered = (salted_join(edges, group_label, group, hot=hot_groups)
-                   .groupBy(node).agg(F.min("glabel").alias("offer")))
-        updated = (labels.join(offered, node, "left")
-                   .select(node, F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed")))
-        updated = _freeze(updated)
-        labels = updated.select(node, "label")
-        if updated.where(F.col("_changed")).isEmpty():
+        node_offer = (join_with_checked_side(edges, group_offer, group, hot=hot_groups)
+                      .groupBy(node).agg(F.min("glabel").alias("offer")))
+        improved = _freeze(node_offer.join(labels, node)
+                           .where(F.col("offer") < F.col("label"))
+                           .select(node, F.col("offer").alias("label")))
+        if improved.isEmpty():
             break
+        labels = _freeze(labels.join(improved.withColumnRenamed("label", "_new"), node, "left")
+                         .select(node, F.coalesce("_new", "label").alias("label")))
+        changed = improved
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(node, F.col("label").alias("component_id"), "component_size")

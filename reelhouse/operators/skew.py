@@ -52,3 +52,19 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     salted_lookup = lookup.withColumn("_salt", F.explode(copies))
     return salted_rows.join(salted_lookup, [key, "_salt"], how).drop("_salt")
+
+
+# A side of at most this many rows is broadcast (a few hundred megabytes of
+# narrow key rows at most).
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def join_with_checked_side(rows: DataFrame, other: DataFrame, key: str, how: str = "inner",
+                           hot: list | None = None, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``rows`` to ``other`` (one row per key) on ``key``. ``other`` is
+    counted first: when it is small enough it is broadcast and ``rows`` is
+    only scanned, never shuffled; otherwise the join goes through
+    ``salted_join`` so hot keys are spread."""
+    if other.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(other), key, how)
+    return salted_join(rows, other, key, how, hot=hot)

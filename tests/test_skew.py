@@ -34,3 +34,12 @@ def test_hot_rows_are_spread_over_partitions(skewed, spark):
     joined = salted_join(facts.repartition(4), lookup, "k", hot=["hot"], salts=8)
     per_task = (joined.where(F.col("k") == "hot").groupBy(F.spark_partition_id().alias("p")).count().collect())
     assert len(per_task) > 1
+
+
+def test_checked_side_join_equals_plain_join(skewed):
+    from reelhouse.operators.skew import join_with_checked_side
+    facts, lookup = skewed
+    plain = sorted((tuple(r) for r in facts.join(lookup, "k", "left_semi").collect()), key=repr)
+    for limit in (10, 10_000):
+        got = join_with_checked_side(facts, lookup, "k", "left_semi", hot=["hot"], max_broadcast_rows=limit)
+        assert sorted((tuple(r) for r in got.collect()), key=repr) == plain
