@@ -30,10 +30,28 @@ def test_salted_join_equals_plain_join(skewed, how):
 
 
 def test_hot_rows_are_spread_over_partitions(skewed, spark):
+    """With a shuffle join and no merging of small partitions, the rows of the
+    hot key land in several partitions instead of one."""
     facts, lookup = skewed
-    joined = salted_join(facts.repartition(4), lookup, "k", hot=["hot"], salts=8)
-    per_task = (joined.where(F.col("k") == "hot").groupBy(F.spark_partition_id().alias("p")).count().collect())
-    assert len(per_task) > 1
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = salted_join(facts, lookup, "k", hot=["hot"], salts=8)
+        hot_parts = (joined.where(F.col("k") == "hot").select(F.spark_partition_id().alias("p"))
+                     .distinct().count())
+        plain_parts = (facts.join(lookup, "k").where(F.col("k") == "hot")
+                       .select(F.spark_partition_id().alias("p")).distinct().count())
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert plain_parts == 1
+    assert hot_parts > 1
 
 
 def test_checked_side_join_equals_plain_join(skewed):
