@@ -16,16 +16,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least this share of the rows; at most
-# 1 / HOT_SHARE keys can be hot, so the list of hot keys stays small.
+# A key is hot when it holds at least this share of the rows and at least
+# this many rows; at most 1 / HOT_SHARE keys can be hot, so the list of hot
+# keys stays small.
 HOT_SHARE = 0.01
+HOT_MIN_ROWS = 100_000
 SALTS = 16
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, min_rows: int = 100_000) -> list:
+def hot_keys(df: DataFrame, key: str, share: float | None = None, min_rows: int | None = None) -> list:
     """Values of ``key`` holding at least ``share`` of the rows of ``df`` and at
     least ``min_rows`` rows. Counting per key is a partial aggregate, and the
     answer holds at most 1 / share values."""
+    share = HOT_SHARE if share is None else share
+    min_rows = HOT_MIN_ROWS if min_rows is None else min_rows
     total = df.count()
     threshold = max(min_rows, int(total * share))
     limit = int(1 / share) + 1
@@ -60,11 +64,12 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def join_with_checked_side(rows: DataFrame, other: DataFrame, key: str, how: str = "inner",
-                           hot: list | None = None, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                           hot: list | None = None, max_broadcast_rows: int | None = None) -> DataFrame:
     """Join ``rows`` to ``other`` (one row per key) on ``key``. ``other`` is
     counted first: when it is small enough it is broadcast and ``rows`` is
     only scanned, never shuffled; otherwise the join goes through
     ``salted_join`` so hot keys are spread."""
-    if other.count() <= max_broadcast_rows:
+    limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    if other.count() <= limit:
         return rows.join(F.broadcast(other), key, how)
     return salted_join(rows, other, key, how, hot=hot)

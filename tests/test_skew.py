@@ -61,3 +61,25 @@ def test_checked_side_join_equals_plain_join(skewed):
     for limit in (10, 10_000):
         got = join_with_checked_side(facts, lookup, "k", "left_semi", hot=["hot"], max_broadcast_rows=limit)
         assert sorted((tuple(r) for r in got.collect()), key=repr) == plain
+
+
+def test_jobs_agree_when_hot_keys_are_salted(spark, monkeypatch):
+    """Lower the hot-key threshold so the frequent person and series of the
+    snapshot are salted, and check the jobs still match their reference SQL."""
+    from reelhouse.operators import skew
+    from reelhouse.plans import catalogue_stats as cs
+    from reelhouse.plans import network
+    from tests.support import assert_matches_sql, snapshot
+
+    monkeypatch.setattr(skew, "HOT_MIN_ROWS", 50)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    raw_dir = snapshot("sf0.01")
+    credits = cs._tables(spark, raw_dir, "title_principals")["title_principals"]
+    assert "nm0000003" in skew.hot_keys(credits, "nconst")
+    for job, sql in ((cs.performer_age_by_category_job, cs.PERFORMER_AGE_BY_CATEGORY_SQL),
+                     (cs.posthumous_credits_job, cs.POSTHUMOUS_CREDITS_SQL),
+                     (cs.series_regulars_job, cs.SERIES_REGULARS_SQL),
+                     (cs.episode_year_outside_series_job, cs.EPISODE_YEAR_OUTSIDE_SERIES_SQL),
+                     (network.collaboration_distance_job, network.COLLABORATION_DISTANCE_SQL),
+                     (network.collaboration_components_job, network.COLLABORATION_COMPONENTS_SQL)):
+        assert_matches_sql(job(spark, raw_dir), raw_dir, sql)
