@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.functions import cleaning
 from reelhouse.plans.feed import late_flag
@@ -36,13 +37,19 @@ def _batch_sink(sink: str):
     return write
 
 
-def _run(query_df: DataFrame, sink: str, checkpoint: str, mode: str = "update") -> None:
-    query = (query_df.writeStream.outputMode(mode)
-             .foreachBatch(_batch_sink(sink))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+def _run(query_df: DataFrame, sink: str, checkpoint: str, every: str | None = None,
+         mode: str = "update") -> StreamingQuery | None:
+    """Process what has landed and stop (``every`` None), or keep running,
+    starting a micro-batch at that interval (for example "5 minutes"), and
+    return the running query."""
+    writer = (query_df.writeStream.outputMode(mode)
+              .foreachBatch(_batch_sink(sink))
+              .option("checkpointLocation", checkpoint))
+    if every is not None:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return None
 
 
 # ---------------------------------------------------------------------------
@@ -50,7 +57,8 @@ def _run(query_df: DataFrame, sink: str, checkpoint: str, mode: str = "update")
 
 
 def run_latest_ratings(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
-                       pattern: str = "*.parquet", files_per_batch: int | None = None) -> None:
+                       pattern: str = "*.parquet", files_per_batch: int | None = None,
+                       every: str | None = None) -> StreamingQuery | None:
     """Process every feed file not yet seen, keeping per title the version of
     its latest day and, within it, the latest arrival. No watermark drops
     anything: a row landing days late still wins when its day is the latest.
@@ -61,7 +69,7 @@ def run_latest_ratings(spark: SparkSession, source_dir: str, sink: str, checkpoi
         cleaning.typed(specs.INT, F.col("numVotes")).alias("num_votes"))
     latest = rows.groupBy("tconst").agg(
         F.max(F.struct("dump_day", "landed_at", "average_rating", "num_votes")).alias("v"))
-    _run(latest.select("tconst", "v.*"), sink, checkpoint)
+    return _run(latest.select("tconst", "v.*"), sink, checkpoint, every)
 
 
 def latest_ratings(spark: SparkSession, sink: str) -> DataFrame:
@@ -86,7 +94,7 @@ def ratings_feed_stream(spark: SparkSession, raw_dir: str, work: str | None = No
 
 def run_arrivals(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
                  pattern: str = "*.parquet", files_per_batch: int | None = None,
-                 allowed_delay: str = "1 day") -> None:
+                 allowed_delay: str = "1 day", every: str | None = None) -> StreamingQuery | None:
     """Count arrivals per one-day window of ``landed_at`` and title.
 
     Distinct titles per window need the per-title level; counting it as an
@@ -98,8 +106,8 @@ def run_arrivals(spark: SparkSession, source_dir: str, sink: str, checkpoint: st
                  .groupBy(F.window("landed_at", "1 day").alias("w"), "tconst")
                  .agg(F.count(F.lit(1)).alias("rows"),
                       F.count_if(late_flag(F.col("dump_day"), F.col("landed_at"))).alias("late_rows")))
-    _run(per_title.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                          "tconst", "rows", "late_rows"), sink, checkpoint)
+    return _run(per_title.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                 "tconst", "rows", "late_rows"), sink, checkpoint, every)
 
 
 def arrivals_per_day(spark: SparkSession, sink: str) -> DataFrame:

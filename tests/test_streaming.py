@@ -65,3 +65,18 @@ def test_stream_jobs_match_reference_on_snapshot(spark):
     got = feed_stream.feed_arrivals_per_day(spark, raw_dir)
     assert_matches_sql(got, raw_dir, feed_stream.FEED_ARRIVALS_PER_DAY_SQL)
     assert all(r[0] is not None for r in rows_of_spark(got))
+
+
+def test_periodic_trigger_keeps_running_until_stopped(spark, scratch):
+    staged, landing = os.path.join(scratch, "staged"), os.path.join(scratch, "landing")
+    os.makedirs(staged)
+    os.makedirs(landing)
+    _move_in(_land_in_parts(staged, 2), landing)
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    query = feed_stream.run_latest_ratings(spark, landing, sink, ckpt, every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert_matches_sql(feed_stream.latest_ratings(spark, sink), snapshot("odd"), feed_stream.RATINGS_FEED_STREAM_SQL)
