@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import cleaning
@@ -134,7 +134,8 @@ def ingest_title_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def refresh_catalogue(spark: SparkSession, raw_dir: str, dest: str, fmt: str = "parquet",
-                      files: dict[str, int | None] | None = None, fixed_files: bool = True) -> DataFrame:
+                      files: dict[str, int | None] | None = None, fixed_files: bool = True,
+                      history: str | None = None) -> DataFrame:
     """Rebuild all seven published tables under ``dest`` from the snapshot in
     ``raw_dir`` and report the rows written per table.
 
@@ -147,7 +148,8 @@ def refresh_catalogue(spark: SparkSession, raw_dir: str, dest: str, fmt: str = "
 
     Each table is hashed into its usual number of files; ``files`` overrides
     that per table, and ``fixed_files=False`` lets the shuffle partition
-    count and adaptive execution size every table's output instead."""
+    count and adaptive execution size every table's output instead. With
+    ``history`` the counts are also appended to that history table."""
     missing = dumps.raw_tables_exist(spark, raw_dir, [s.raw_name for s in specs.CATALOGUE], fmt)
     if missing:
         raise FileNotFoundError(f"snapshot {raw_dir} lacks {', '.join(missing)}; nothing replaced")
@@ -161,7 +163,34 @@ def refresh_catalogue(spark: SparkSession, raw_dir: str, dest: str, fmt: str = "
 
     with ThreadPoolExecutor(max_workers=len(specs.CATALOGUE)) as pool:
         counts = list(pool.map(one, specs.CATALOGUE))
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    report = spark.createDataFrame(counts, "table_name string, rows bigint")
+    if history is not None:
+        (report.select(F.current_timestamp().alias("refreshed_at"), F.lit(raw_dir).alias("snapshot"),
+                       "table_name", "rows")
+         .write.mode("append").parquet(history))
+    return report
+
+
+def refresh_history(spark: SparkSession, history: str) -> DataFrame:
+    """Every recorded refresh with each table's row count beside the count of
+    the refresh before it, so a truncated or doubled dump stands out. The
+    history holds one row per table and refresh, a few thousand rows a
+    decade, so ordering it per table is cheap."""
+    w = Window.partitionBy("table_name").orderBy("refreshed_at")
+    previous = F.lag("rows").over(w)
+    return spark.read.parquet(history).select(
+        "refreshed_at", "snapshot", "table_name", "rows", previous.alias("previous_rows"),
+        (F.col("rows") - previous).alias("change"),
+        F.when(previous > 0, F.col("rows") / previous).alias("ratio"))
+
+
+def catalogue_refresh_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Refresh a catalogue twice from the snapshot, as two consecutive runs
+    would, recording both, and report the history."""
+    work = fresh_dir(spark, "refresh_history")
+    for _ in range(2):
+        refresh_catalogue(spark, raw_dir, f"{work}/catalogue", history=f"{work}/history")
+    return refresh_history(spark, f"{work}/history")
 
 
 def refresh_catalogue_job(spark: SparkSession, raw_dir: str) -> DataFrame:
