@@ -15,6 +15,8 @@ the session time zone.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -87,7 +89,7 @@ def append_feed(spark: SparkSession, raw: DataFrame, feed_path: str) -> int:
         rows = rows.join(existing.select(*FEED_KEY), FEED_KEY, "left_anti")
     # one writer per day, so each day partition gets one file rather than one per task
     rows = rows.select("tconst", "landed_at", "average_rating", "num_votes", "dump_day").repartition("dump_day")
-    seen = Observation("feed_append")
+    seen = Observation(f"feed_append_{uuid.uuid4().hex[:8]}")
     write_parquet(rows.observe(seen, F.count(F.lit(1)).alias("n")), feed_path, mode="append",
                   partition_by=["dump_day"])
     return int(seen.get["n"])

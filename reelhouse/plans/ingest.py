@@ -20,6 +20,8 @@ partition, so the whole publish costs a single shuffle.
 
 from __future__ import annotations
 
+import uuid
+
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -76,7 +78,7 @@ def publish(raw: DataFrame, spec: specs.TableSpec, path: str,
             files: int | None = None, codec: str = "snappy") -> int:
     """Clean ``raw`` and replace the Parquet table at ``path``; returns the
     number of rows written, counted while writing."""
-    seen = Observation(f"publish_{spec.name}")
+    seen = Observation(f"publish_{spec.name}_{uuid.uuid4().hex[:8]}")
     out = clean_for_publish(raw, spec, files).observe(seen, F.count(F.lit(1)).alias("rows"))
     write_parquet(out, path, codec=codec)
     return int(seen.get["rows"])
@@ -274,7 +276,7 @@ def export_tsv_dumps(spark: SparkSession, raw_dir: str, dest: str) -> DataFrame:
     """Write each raw table as a gzip tab-separated dump that ingests to the
     same clean table; returns the data lines written per table."""
     def one(spec):
-        seen = Observation(f"export_{spec.raw_name}")
+        seen = Observation(f"export_{spec.raw_name}_{uuid.uuid4().hex[:8]}")
         raw = dumps.read_raw(spark, raw_dir, spec.raw_name).observe(seen, F.count(F.lit(1)).alias("lines"))
         dumps.write_tsv(raw, dumps.tsv_path(dest, spec.raw_name))
         return spec.raw_name, int(seen.get["lines"])
