@@ -46,6 +46,7 @@ def approx_runtime_quantiles(titles: DataFrame, accuracy: int = QUANTILE_ACCURAC
 # ---------------------------------------------------------------------------
 # Rating model
 
+# The only title attributes the model may learn from.
 FEATURE_COLUMNS = ("title_type", "is_adult", "start_year", "runtime_minutes", "genres")
 # Decade edges for the start year and minute edges for the runtime; values
 # outside fall into the first or last bucket.
@@ -56,7 +57,7 @@ RUNTIME_EDGES = [-float("inf"), 15, 30, 45, 60, 75, 90, 105, 120, 150, 180, floa
 def rating_features(titles: DataFrame) -> DataFrame:
     """Model inputs from title attributes only, with missing values made
     explicit so every title gets a prediction."""
-    return titles.select(
+    return titles.select("tconst", *FEATURE_COLUMNS).select(
         "tconst",
         F.coalesce("title_type", F.lit("(none)")).alias("f_type"),
         F.when(F.col("is_adult"), 1.0).otherwise(0.0).alias("f_adult"),

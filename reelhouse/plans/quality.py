@@ -54,9 +54,6 @@ def _present(c: str) -> Column:
 # ---------------------------------------------------------------------------
 # Quarantine
 
-QUARANTINE_SCHEMA = "table_name string, row_key string, reason string, column_name string, raw_value string"
-
-
 def quarantine_findings(raw: DataFrame, spec: specs.TableSpec) -> DataFrame:
     """Every row or field of one dump that ingest drops, merges or turns to
     NULL: header lines, repeated rows, cut-short rows and bad values."""
