@@ -202,26 +202,44 @@ def refresh_catalogue_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # Published copies made by the jobs of this application, per snapshot folder,
 # so that analyses over Parquet publish each table once per application.
-_published: dict[tuple[str, str], str] = {}
+_published: dict[tuple[str, str], tuple[str, str]] = {}
 _published_tables: set[tuple[str, str, str]] = set()
 
 
+def publish_bucketed(raw: DataFrame, spec: specs.TableSpec, table: str, path: str, buckets: int) -> None:
+    """Publish ``raw`` cleaned as a Parquet catalog table bucketed on its
+    first key column. Rows are hashed on the key into ``buckets`` partitions
+    first (the same hash the buckets use), so each task writes one bucket
+    file, and copies are removed in that same exchange. Joins and
+    aggregations between tables bucketed on the same key with the same
+    bucket count read matching buckets side by side, without a shuffle."""
+    rows = clean_for_publish(raw, spec, files=buckets)
+    (rows.write.mode("overwrite").format("parquet").option("compression", "snappy")
+     .bucketBy(buckets, spec.first.clean).option("path", path).saveAsTable(table))
+
+
 def published_tables(spark: SparkSession, raw_dir: str, names) -> dict[str, DataFrame]:
     """The published copies of the named tables of the snapshot in ``raw_dir``,
-    publishing those this application has not published yet. These working
-    copies are sized by the data (shuffle partitions and adaptive
-    execution), not by the catalogue's fixed file counts."""
+    publishing those this application has not published yet.
+
+    These working copies are catalog tables bucketed on their first key
+    column, all with the session's shuffle partition count as the bucket
+    count: titles, ratings, episodes, crews and credits share ``tconst``, so
+    the analyses join and group them on it without shuffling them again."""
     app = spark.sparkContext.applicationId
-    base = _published.setdefault((app, raw_dir), fresh_dir(spark, "published"))
+    if (app, raw_dir) not in _published:
+        _published[(app, raw_dir)] = (fresh_dir(spark, "published"), f"published_{uuid.uuid4().hex[:12]}")
+    base, prefix = _published[(app, raw_dir)]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     todo = [specs.spec_for(n) for n in names if (app, raw_dir, specs.spec_for(n).name) not in _published_tables]
     if todo:
         def one(spec):
-            publish(dumps.read_raw(spark, raw_dir, spec.raw_name), spec, f"{base}/{spec.name}", files=None)
+            publish_bucketed(dumps.read_raw(spark, raw_dir, spec.raw_name), spec, f"{prefix}_{spec.name}",
+                             f"{base}/{spec.name}", buckets)
             _published_tables.add((app, raw_dir, spec.name))
         with ThreadPoolExecutor(max_workers=len(todo)) as pool:
             list(pool.map(one, todo))
-    return {specs.spec_for(n).name: spark.read.parquet(f"{base}/{specs.spec_for(n).name}")
-            for n in names}
+    return {specs.spec_for(n).name: spark.table(f"{prefix}_{specs.spec_for(n).name}") for n in names}
 
 
 def raw_clean_tables(spark: SparkSession, raw_dir: str, names, fmt: str = "parquet",

@@ -109,3 +109,15 @@ def test_plans_prune_columns_and_limit_groups(spark):
     for df in (q1, q2, analyses.crew_counts_job(spark, raw_dir)):
         p = _plan(df)
         assert "Python" not in p and "ArrowEval" not in p
+
+
+def test_bucketed_working_copies_join_without_shuffle(spark):
+    """Crews and credits are bucketed on the title id, so crew counts join
+    and group them without any exchange."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(analyses.crew_counts_job(spark, snapshot("sf0.01")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Bucketed: true" in plan
+    assert "Exchange" not in plan
