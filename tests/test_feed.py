@@ -79,6 +79,7 @@ def test_upsert_twice_and_in_day_splits_give_same_table(spark, scratch):
 
 def test_late_rule_and_deltas_on_hand_made_rows(spark):
     utc = dt.timezone.utc
+    # feed rows made up for the test: a repeat, a late row, its correction and a NULL marker
     rows = [
         (dt.date(2026, 1, 1), dt.datetime(2026, 1, 2, 3, 0, tzinfo=utc), "tt1", "7.0", "100"),
         (dt.date(2026, 1, 1), dt.datetime(2026, 1, 2, 3, 0, tzinfo=utc), "tt1", "7.0", "100"),   # repeat

@@ -26,6 +26,7 @@ def test_report_matches_reference_sql(spark, snap, job, sql):
 
 def test_quarantine_reasons_on_hand_made_rows(spark):
     cols = specs.TITLE_RATINGS.raw_columns
+    # rows made up for the test, malformed on purpose
     rows = [("tconst", "averageRating", "numVotes"),   # header line
             ("tt1", "7,4", "12,480"),                   # two bad values
             ("tt2", "8.0", "10"), ("tt2", "8.0", "10"),  # exact repeat
@@ -44,6 +45,7 @@ def test_quarantine_reasons_on_hand_made_rows(spark):
 
 def test_inferred_types_on_hand_made_columns(spark):
     cols = specs.TITLE_RATINGS.raw_columns
+    # rows made up for the test
     rows = [("tt1", "7.5", "10"), ("tt2", "\\N", "3000000000"), ("tt3", "", "-4")]
     raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
     got = {r.column_name: (r.inferred_type, r.declared_type, r.nonconforming)
