@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.text import text_key
 from reelhouse.operators.graph import connected_components
+from reelhouse.operators.skew import salted_join
 from reelhouse.plans import ingest
 from reelhouse.sources import specs
 
@@ -61,8 +62,8 @@ def person_blocks(names: DataFrame, credits: DataFrame) -> DataFrame:
         F.concat_ws("|", F.lit("born"), "name_key", F.col("birth_year").cast("string")).alias("block"), "nconst")
     undated = keyed.where(F.col("birth_year").isNull())
     known = undated.select("nconst", "name_key", F.explode(F.array_remove("known_for_titles", "")).alias("tconst"))
-    credited = (credits.select("nconst", "tconst").distinct()
-                .join(undated.select("nconst", "name_key"), "nconst"))
+    credited = salted_join(credits.select("nconst", "tconst").distinct(),
+                           undated.select("nconst", "name_key"), "nconst")
     titled = known.unionByName(credited.select("nconst", "name_key", "tconst")).select(
         F.concat_ws("|", F.lit("title"), "name_key", "tconst").alias("block"), "nconst")
     alone = keyed.select(F.concat_ws("|", F.lit("self"), "nconst").alias("block"), "nconst")

@@ -98,3 +98,27 @@ def test_late_rule_and_deltas_on_hand_made_rows(spark):
     assert deltas[dt.date(2026, 1, 3)] == (4, None)
     alerts = feed.rating_change_alerts(feed.typed_feed(raw)).collect()
     assert [(a.dump_day, a.rating_delta) for a in alerts] == [(dt.date(2026, 1, 2), 1.0)]
+
+
+def test_feed_answers_do_not_depend_on_session_time_zone(spark):
+    """Lateness, day windows and deltas are computed from epoch offsets, so a
+    session in another time zone gives the same instants and counts."""
+    raw_dir = snapshot("odd")
+
+    def answers():
+        late = feed.late_rows_by_day_job(spark, raw_dir)
+        trend = feed.trending_titles_job(spark, raw_dir)
+        from reelhouse.streaming import feed_stream
+        arrivals = feed_stream.feed_arrivals_per_day(spark, raw_dir).select(
+            F.unix_micros("window_start").alias("start"), "rows", "titles", "late_rows")
+        return [sorted((tuple(r) for r in df.collect()), key=repr) for df in (late, trend, arrivals)]
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = answers()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        elsewhere = answers()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert in_utc == elsewhere
