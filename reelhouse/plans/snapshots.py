@@ -13,8 +13,6 @@ from reelhouse.operators.skew import salted_join
 from reelhouse.plans import ingest
 from reelhouse.sources import specs
 
-DIFF_SCHEMA = "entity string, id string, change string, changed_columns array<string>"
-
 
 def table_diff(old: DataFrame, new: DataFrame, key: str, entity: str) -> DataFrame:
     """Rows added, removed or changed between two versions of one clean table,
