@@ -230,7 +230,8 @@ def published_tables(spark: SparkSession, raw_dir: str, names) -> dict[str, Data
     if (app, raw_dir) not in _published:
         _published[(app, raw_dir)] = (fresh_dir(spark, "published"), f"published_{uuid.uuid4().hex[:12]}")
     base, prefix = _published[(app, raw_dir)]
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    buckets = int(setting) if str(setting).isdigit() else spark.sparkContext.defaultParallelism
     todo = [specs.spec_for(n) for n in names if (app, raw_dir, specs.spec_for(n).name) not in _published_tables]
     if todo:
         def one(spec):
