@@ -101,20 +101,20 @@ def preview_rows_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 # Jobs: straight from the raw dumps, nothing published
 
 
-def performer_ratings_tsv(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
+def performer_ratings_tsv(spark: SparkSession, raw_dir: str, fmt: str = "auto") -> DataFrame:
     t = ingest.raw_clean_tables(spark, raw_dir, ["name_basics", "title_ratings"], fmt, columns={
         "name_basics": ["primary_name", "primary_profession", "known_for_titles"]})
     return performer_ratings(t["name_basics"], t["title_ratings"])
 
 
-def top_episodes_tsv(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
+def top_episodes_tsv(spark: SparkSession, raw_dir: str, fmt: str = "auto") -> DataFrame:
     t = ingest.raw_clean_tables(spark, raw_dir, ["title_episode", "title_ratings", "title_basics"], fmt,
                                 columns={"title_basics": ["original_title"]})
     return top_episodes(t["title_episode"], t["title_ratings"], t["title_basics"])
 
 
 def crew_counts_tsv(spark: SparkSession, raw_dir: str, characters_only: bool = False,
-                    fmt: str = "parquet") -> DataFrame:
+                    fmt: str = "auto") -> DataFrame:
     """Crew counts from the dumps. With ``characters_only`` only credits that
     name characters count, merged as in the alternative credits load, so
     categories without such credits have no column."""

@@ -89,7 +89,7 @@ def publish(raw: DataFrame, spec: specs.TableSpec, path: str,
 
 
 def ingest_table(spark: SparkSession, raw_dir: str, table: str, dest: str | None = None,
-                 fmt: str = "parquet", files: int | None = -1) -> DataFrame:
+                 fmt: str = "auto", files: int | None = -1) -> DataFrame:
     """Publish one table of the snapshot in ``raw_dir`` and return the
     published copy. ``files=-1`` uses the table's usual file count."""
     spec = specs.spec_for(table)
@@ -135,7 +135,7 @@ def ingest_title_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
     return ingest_table(spark, raw_dir, "title_ratings")
 
 
-def refresh_catalogue(spark: SparkSession, raw_dir: str, dest: str, fmt: str = "parquet",
+def refresh_catalogue(spark: SparkSession, raw_dir: str, dest: str, fmt: str = "auto",
                       files: dict[str, int | None] | None = None, fixed_files: bool = True,
                       history: str | None = None) -> DataFrame:
     """Rebuild all seven published tables under ``dest`` from the snapshot in
@@ -243,7 +243,7 @@ def published_tables(spark: SparkSession, raw_dir: str, names) -> dict[str, Data
     return {specs.spec_for(n).name: spark.table(f"{prefix}_{specs.spec_for(n).name}") for n in names}
 
 
-def raw_clean_tables(spark: SparkSession, raw_dir: str, names, fmt: str = "parquet",
+def raw_clean_tables(spark: SparkSession, raw_dir: str, names, fmt: str = "auto",
                      columns: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
     """The named tables cleaned straight from the raw dumps, without
     publishing; ``columns`` optionally names the columns needed per table."""
@@ -260,7 +260,7 @@ def raw_clean_tables(spark: SparkSession, raw_dir: str, names, fmt: str = "parqu
 # Catalog tables
 
 
-def publish_catalog_tables(spark: SparkSession, raw_dir: str, dest: str, fmt: str = "parquet",
+def publish_catalog_tables(spark: SparkSession, raw_dir: str, dest: str, fmt: str = "auto",
                            prefix: str = "") -> DataFrame:
     """Register each raw dump as a named, commented text table and fill a
     typed, commented Parquet catalog table from it.
@@ -270,9 +270,8 @@ def publish_catalog_tables(spark: SparkSession, raw_dir: str, dest: str, fmt: st
     the row count of each typed table."""
     def one(spec: specs.TableSpec) -> tuple[str, int]:
         text_name, typed_name = f"{prefix}{spec.raw_name}", f"{prefix}{spec.name}"
-        raw_path = (dumps.parquet_path(raw_dir, spec.raw_name) if fmt == "parquet"
-                    else dumps.tsv_path(raw_dir, spec.raw_name))
-        catalog.reload_text_table(spark, text_name, spec, raw_path, fmt)
+        found, raw_path = dumps.locate_raw(spark, raw_dir, spec.raw_name, fmt)
+        catalog.reload_text_table(spark, text_name, spec, raw_path, found)
         catalog.recreate_table(spark, typed_name)
         catalog.create_parquet_table(spark, typed_name, spec, f"{dest.rstrip('/')}/{spec.name}")
         catalog.insert_overwrite(clean_for_publish(spark.table(text_name), spec, spec.files), typed_name)

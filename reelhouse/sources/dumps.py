@@ -1,9 +1,11 @@
 """Reading and writing raw catalogue dumps.
 
-A snapshot is a folder holding the seven raw tables. Each table is either a
-Parquet copy of the dump (every field a string, exactly as a text reader with
-quoting off returns it) named ``<raw_name>.parquet``, or a folder of gzip
-tab-separated text named ``<raw_name>`` with one header line per file.
+A snapshot is a folder holding the seven raw tables. Each table is a Parquet
+copy of the dump (every field a string, exactly as a text reader with quoting
+off returns it) named ``<raw_name>.parquet``, a folder of gzip tab-separated
+text named ``<raw_name>`` with one header line per file, or the public dump
+file itself (``name.basics.tsv.gz`` and so on); ``fmt="auto"`` takes the
+first of these that exists.
 
 Text is read against a declared all-string schema: no inference pass, no
 quote handling (an unclosed leading double quote is data), and the NULL
@@ -44,10 +46,12 @@ def tsv_path(base: str, raw_name: str) -> str:
     return f"{base.rstrip('/')}/{raw_name}"
 
 
-def read_raw(spark: SparkSession, base: str, raw_name: str, fmt: str = "parquet") -> DataFrame:
-    """One raw table of a snapshot, every field as text."""
+def read_raw(spark: SparkSession, base: str, raw_name: str, fmt: str = "auto") -> DataFrame:
+    """One raw table of a snapshot, every field as text. ``fmt`` is
+    "parquet", "tsv" (a folder of text files), "dump" (the public dump file)
+    or "auto", which tries them in that order."""
     if raw_name == specs.FEED_RAW_NAME:
-        if fmt != "parquet":
+        if fmt not in ("parquet", "auto"):
             raise ValueError("the ratings feed is read from Parquet")
         return spark.read.parquet(parquet_path(base, raw_name))
     spec = specs.spec_for(raw_name)
@@ -55,9 +59,34 @@ def read_raw(spark: SparkSession, base: str, raw_name: str, fmt: str = "parquet"
         return spark.read.schema(spec.raw_ddl).parquet(parquet_path(base, raw_name))
     if fmt == "tsv":
         return read_tsv(spark, tsv_path(base, raw_name), spec)
+    if fmt == "dump":
+        return read_tsv(spark, f"{base.rstrip('/')}/{spec.dump_file}", spec)
+    if fmt == "auto":
+        for candidate in ("parquet", "tsv", "dump"):
+            try:
+                return read_raw(spark, base, raw_name, candidate)
+            except AnalysisException:
+                continue
+        raise AnalysisException(f"no {raw_name} in {base} as Parquet, text folder or {spec.dump_file}")
     raise ValueError(f"unknown dump format {fmt!r}")
 
 
+def locate_raw(spark: SparkSession, base: str, raw_name: str, fmt: str = "auto") -> tuple[str, str]:
+    """The storage of one raw table as (format, path), format being
+    "parquet" or "tsv"; with "auto", the first layout that exists."""
+    spec = specs.spec_for(raw_name)
+    paths = {"parquet": ("parquet", parquet_path(base, raw_name)),
+             "tsv": ("tsv", tsv_path(base, raw_name)),
+             "dump": ("tsv", f"{base.rstrip('/')}/{spec.dump_file}")}
+    for candidate in (("parquet", "tsv", "dump") if fmt == "auto" else (fmt,)):
+        try:
+            read_raw(spark, base, raw_name, candidate)
+            return paths[candidate]
+        except AnalysisException:
+            continue
+    raise AnalysisException(f"no {raw_name} in {base}")
+
+
 def read_tsv(spark: SparkSession, path: str, spec: specs.TableSpec,
              header: bool = True, quoted: bool = False, null_marker: str | None = None) -> DataFrame:
     """Tab-separated text (plain or compressed, chosen by file extension)
@@ -110,7 +139,7 @@ def write_tsv(df: DataFrame, path: str, compression: str = "gzip",
         .csv(path))
 
 
-def raw_tables_exist(spark: SparkSession, base: str, raw_names, fmt: str = "parquet") -> list[str]:
+def raw_tables_exist(spark: SparkSession, base: str, raw_names, fmt: str = "auto") -> list[str]:
     """Names of the raw tables that cannot be opened or hold no files; empty
     when all can be read. Only file listings are touched, no data."""
     missing = []
