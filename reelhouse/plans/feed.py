@@ -336,7 +336,7 @@ feed AS (
 cur AS (SELECT * FROM feed QUALIFY landed_at = max(landed_at) OVER (PARTITION BY tconst, dump_day))"""
 
 INGEST_RATINGS_FEED_SQL = f"""WITH {FEED_SQL}
-SELECT dump_day, landed_at, tconst, average_rating, num_votes,
+SELECT dump_day, landed_at AT TIME ZONE 'UTC' AS landed_at, tconst, average_rating, num_votes,
        landed_at < max(landed_at) OVER (PARTITION BY tconst, dump_day) AS superseded
 FROM feed
 """

@@ -131,7 +131,7 @@ def feed_arrivals_per_day(spark: SparkSession, raw_dir: str, work: str | None =
 # Reference SQL (DuckDB) over the raw feed view
 
 RATINGS_FEED_STREAM_SQL = """
-SELECT tconst, dump_day, landed_at,
+SELECT tconst, dump_day, landed_at AT TIME ZONE 'UTC' AS landed_at,
        CASE WHEN regexp_full_match(averageRating, '-?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
             THEN TRY_CAST(averageRating AS DOUBLE) END AS average_rating,
        CASE WHEN regexp_full_match(numVotes, '-?[0-9]+') THEN TRY_CAST(numVotes AS INTEGER) END AS num_votes
@@ -140,8 +140,8 @@ QUALIFY row_number() OVER (PARTITION BY tconst ORDER BY dump_day DESC, landed_at
 """
 
 FEED_ARRIVALS_PER_DAY_SQL = """
-SELECT to_timestamp(epoch_us(landed_at) // 86400000000 * 86400) AS window_start,
-       to_timestamp(epoch_us(landed_at) // 86400000000 * 86400 + 86400) AS window_end,
+SELECT to_timestamp(epoch_us(landed_at) // 86400000000 * 86400) AT TIME ZONE 'UTC' AS window_start,
+       to_timestamp(epoch_us(landed_at) // 86400000000 * 86400 + 86400) AT TIME ZONE 'UTC' AS window_end,
        count(*) AS rows, count(DISTINCT tconst) AS titles,
        count(*) FILTER (WHERE epoch_us(landed_at) >= (dump_day - DATE '1970-01-01' + 2) * 86400000000) AS late_rows
 FROM ratings_feed
