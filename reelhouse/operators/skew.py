@@ -49,13 +49,22 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     hot = hot_keys(rows, key, **hot_options) if hot is None else hot
     if not hot:
         return rows.join(lookup, key, how)
+    salted_rows, salted_lookup = salt_sides(rows, lookup, key, hot, salts)
+    return salted_rows.join(salted_lookup, [key, "_salt"], how).drop("_salt")
+
+
+def salt_sides(rows: DataFrame, other: DataFrame, key: str, hot: list, salts: int = SALTS):
+    """Add a ``_salt`` column to both sides of a join on ``key``: rows of hot
+    keys on the ``rows`` side get one salt from a hash of the row, rows of
+    hot keys on the ``other`` side are copied once per salt, and every other
+    row gets salt 0. Joining on (key, _salt) then matches each pair of rows
+    exactly once while a hot key's work is spread over ``salts`` tasks."""
     is_hot = F.col(key).isin(hot)
     salted_rows = rows.withColumn(
         "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts)))
         .otherwise(F.lit(0)).cast("int"))
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_lookup = lookup.withColumn("_salt", F.explode(copies))
-    return salted_rows.join(salted_lookup, [key, "_salt"], how).drop("_salt")
+    return salted_rows, other.withColumn("_salt", F.explode(copies))
 
 
 # A side of at most this many rows is broadcast (a few hundred megabytes of

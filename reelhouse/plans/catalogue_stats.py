@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.relational import top_per_group
-from reelhouse.operators.skew import salted_join
+from reelhouse.operators.skew import hot_keys, salt_sides, salted_join
 from reelhouse.plans import ingest
 from reelhouse.session import fresh_dir, shared_dir
 from reelhouse.sources.parquet import write_parquet
@@ -330,7 +330,8 @@ def co_star_pairs(credits: DataFrame, min_shared: int = 2) -> DataFrame:
     The distinct (title, person) rows are checkpointed once and read by both
     steps. People on fewer than ``min_shared`` titles can never reach the
     threshold and are dropped before the self-join on the title, which then
-    forms pairs only among the remaining on-screen people of each title."""
+    forms pairs only among the remaining on-screen people of each title;
+    titles with very large casts have that work split over several tasks."""
     on_screen = (credits.where(F.col("category").isin(*ON_SCREEN))
                  .select("tconst", "nconst").where(F.col("tconst").isNotNull() & F.col("nconst").isNotNull())
                  .distinct())
@@ -339,8 +340,13 @@ def co_star_pairs(credits: DataFrame, min_shared: int = 2) -> DataFrame:
     active = (on_screen.groupBy("nconst").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") >= min_shared).select("nconst"))
     kept = on_screen.join(active, "nconst", "left_semi")
-    a, b = kept.alias("a"), kept.alias("b")
-    pairs = a.join(b, (F.col("a.tconst") == F.col("b.tconst")) & (F.col("a.nconst") < F.col("b.nconst")))
+    # a title with a very large cast would form all its pairs in one task;
+    # its people on one side are split over salts and the other side copied
+    # per salt, so those pairs are formed by many tasks, each exactly once
+    left, right = salt_sides(kept, kept, "tconst", hot_keys(kept, "tconst"))
+    a, b = left.alias("a"), right.alias("b")
+    pairs = a.join(b, (F.col("a.tconst") == F.col("b.tconst")) & (F.col("a._salt") == F.col("b._salt"))
+                   & (F.col("a.nconst") < F.col("b.nconst")))
     return (pairs.groupBy(F.col("a.nconst").alias("person_a"), F.col("b.nconst").alias("person_b"))
             .agg(F.count(F.lit(1)).alias("shared_titles"))
             .where(F.col("shared_titles") >= min_shared))

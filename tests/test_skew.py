@@ -71,12 +71,14 @@ def test_jobs_agree_when_hot_keys_are_salted(spark, monkeypatch):
     from reelhouse.plans import network
     from tests.support import assert_matches_sql, snapshot
 
-    monkeypatch.setattr(skew, "HOT_MIN_ROWS", 50)
+    monkeypatch.setattr(skew, "HOT_MIN_ROWS", 5)
+    monkeypatch.setattr(skew, "HOT_SHARE", 0.0001)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     raw_dir = snapshot("sf0.01")
     credits = cs._tables(spark, raw_dir, "title_principals")["title_principals"]
     assert "nm0000003" in skew.hot_keys(credits, "nconst")
-    for job, sql in ((cs.performer_age_by_category_job, cs.PERFORMER_AGE_BY_CATEGORY_SQL),
+    for job, sql in ((cs.co_star_pairs_job, cs.CO_STAR_PAIRS_SQL),
+                     (cs.performer_age_by_category_job, cs.PERFORMER_AGE_BY_CATEGORY_SQL),
                      (cs.posthumous_credits_job, cs.POSTHUMOUS_CREDITS_SQL),
                      (cs.series_regulars_job, cs.SERIES_REGULARS_SQL),
                      (cs.episode_year_outside_series_job, cs.EPISODE_YEAR_OUTSIDE_SERIES_SQL),
