@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions import cleaning
 from reelhouse.operators.relational import (distinct_values, multiset_difference, pivot_count,
                                             round_floats, top_per_group)
+from reelhouse.operators.skew import salted_join
 from reelhouse.plans import ingest
 from reelhouse.sources import dumps, specs
 
@@ -34,7 +35,9 @@ def performer_ratings(names: DataFrame, ratings: DataFrame) -> DataFrame:
         & F.arrays_overlap("primary_profession", F.array(*[F.lit(p) for p in PERFORMER_PROFESSIONS])))
     known_for = performers.select("nconst", "primary_name", "primary_profession",
                                   F.explode("known_for_titles").alias("tconst"))
-    rated = known_for.join(ratings.select("tconst", "average_rating", "num_votes"), "tconst")
+    # one title can be known-for by a large share of all people; its rows are
+    # spread over several tasks instead of meeting its rating in one
+    rated = salted_join(known_for, ratings.select("tconst", "average_rating", "num_votes"), "tconst")
     return (rated.groupBy("nconst", "primary_name", "primary_profession")
             .agg(F.avg("average_rating").alias("avg_rating_best_known_for"),
                  F.sum("num_votes").cast("bigint").alias("num_votes")))

@@ -77,7 +77,10 @@ def test_jobs_agree_when_hot_keys_are_salted(spark, monkeypatch):
     raw_dir = snapshot("sf0.01")
     credits = cs._tables(spark, raw_dir, "title_principals")["title_principals"]
     assert "nm0000003" in skew.hot_keys(credits, "nconst")
-    for job, sql in ((cs.co_star_pairs_job, cs.CO_STAR_PAIRS_SQL),
+    from reelhouse.plans import analyses
+    for job, sql in ((analyses.performer_ratings_job, analyses.PERFORMER_RATINGS_SQL),
+                     (analyses.performer_ratings_tsv, analyses.PERFORMER_RATINGS_SQL),
+                     (cs.co_star_pairs_job, cs.CO_STAR_PAIRS_SQL),
                      (cs.performer_age_by_category_job, cs.PERFORMER_AGE_BY_CATEGORY_SQL),
                      (cs.posthumous_credits_job, cs.POSTHUMOUS_CREDITS_SQL),
                      (cs.series_regulars_job, cs.SERIES_REGULARS_SQL),
