@@ -13,6 +13,7 @@ lost executor recomputes exactly the same split.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,15 +27,22 @@ SALTS = 16
 
 def hot_keys(df: DataFrame, key: str, share: float | None = None, min_rows: int | None = None) -> list:
     """Values of ``key`` holding at least ``share`` of the rows of ``df`` and at
-    least ``min_rows`` rows. Counting per key is a partial aggregate, and the
-    answer holds at most 1 / share values."""
+    least ``min_rows`` rows, heaviest first. The input is read once: rows are
+    counted per key with a partial aggregate, the counts are kept for the two
+    small questions asked of them (the total, and the keys above the
+    threshold), and the answer holds at most 1 / share values."""
     share = HOT_SHARE if share is None else share
     min_rows = HOT_MIN_ROWS if min_rows is None else min_rows
-    total = df.count()
-    threshold = max(min_rows, int(total * share))
     limit = int(1 / share) + 1
-    rows = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") >= threshold).select(key).limit(limit).collect())
+    counts = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        total = counts.agg(F.sum("n")).first()[0] or 0
+        threshold = max(min_rows, int(total * share))
+        rows = (counts.where(F.col("n") >= threshold).orderBy(F.col("n").desc())
+                .select(key).limit(limit).collect())
+    finally:
+        counts.unpersist()
     return [r[0] for r in rows]
 
 
