@@ -1,16 +1,14 @@
 """Graph iterations over a two-sided membership table (people on titles).
 
 Two people are linked when they share a title. The person-to-person graph is
-never built: a title with n people would give n*(n-1)/2 links. Instead every
-step goes person -> title -> person over the membership rows, so work per
-step is linear in the memberships.
-
-Joins on a node or group that holds a large share of all memberships go
-through ``salted_join``, found once before the first round.
+never built: a title with n people would give n*(n-1)/2 links. Distances go
+person -> title -> person over the membership rows; groups of linked people
+need only one link from each member of a title to its smallest member.
 
 Each iteration's state is checkpointed to the session's shared checkpoint
 folder, which cuts the growing lineage and lets a lost executor's share be
-re-read instead of recomputed from the first iteration.
+re-read instead of recomputed from the first iteration. Join strategies and
+the splitting of heavy keys are left to adaptive execution.
 """
 
 from __future__ import annotations
@@ -18,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.skew import hot_keys, join_with_checked_side
 from reelhouse.session import shared_dir
 
 
@@ -34,27 +31,22 @@ def bfs_distances(members: DataFrame, source: str, node: str = "nconst", group:
     ``members`` holds (group, node) rows. A frontier of nodes found at
     distance d reaches its groups not seen before, and those groups' nodes
     not seen before are at distance d + 1. Every node and group is expanded
-    once. A frontier small enough (counted) is broadcast, so the membership
-    rows are only scanned in that round; a large one is joined by a salted
-    shuffle join."""
+    once."""
     spark = members.sparkSession
     edges = _freeze(members.select(group, node).where(F.col(group).isNotNull() & F.col(node).isNotNull())
                     .distinct())
     seen_nodes = _freeze(spark.createDataFrame([(source, 0)], f"{node} string, distance int"))
     seen_groups = spark.createDataFrame([], f"{group} string")
     frontier = seen_nodes.select(node)
-    hot_nodes, hot_groups = hot_keys(edges, node), hot_keys(edges, group)
     distance = 0
     while max_steps is None or distance < max_steps:
-        new_groups = (join_with_checked_side(edges, frontier, node, "left_semi", hot=hot_nodes)
-                      .select(group).distinct().join(seen_groups, group, "left_anti"))
-        new_groups = _freeze(new_groups)
+        new_groups = _freeze(edges.join(frontier, node, "left_semi").select(group).distinct()
+                             .join(seen_groups, group, "left_anti"))
         if new_groups.isEmpty():
             break
         distance += 1
-        reached = (join_with_checked_side(edges, new_groups, group, "left_semi", hot=hot_groups)
-                   .select(node).distinct().join(seen_nodes.select(node), node, "left_anti"))
-        frontier = _freeze(reached)
+        frontier = _freeze(edges.join(new_groups, group, "left_semi").select(node).distinct()
+                           .join(seen_nodes.select(node), node, "left_anti"))
         if frontier.isEmpty():
             break
         # each round's finds are already checkpointed, so the visited sets are
@@ -64,40 +56,54 @@ def bfs_distances(members: DataFrame, source: str, node: str = "nconst", group:
     return seen_nodes
 
 
-def connected_components(members: DataFrame, node: str = "nconst", group: str = "tconst",
-                         max_steps: int | None = None) -> DataFrame:
-    """Label every node with the smallest node id connected to it through
-    shared groups, with the component's size.
+def link_components(links: DataFrame, on_round=None) -> DataFrame:
+    """Smallest connected value per value: ``links`` holds undirected links as
+    columns a and b; the result holds node and label for every value that
+    occurs in a link.
+
+    Alternates two steps. The large-star step links every larger neighbour of
+    a node to the node's smallest neighbour; the small-star step does so for
+    the smaller neighbours and the node itself. Both keep what is connected
+    connected and pull nodes towards the smallest one, so long chains shrink
+    by a factor each round. When nothing changes, every node is linked to the
+    smallest value of its component. ``on_round`` is called after each round
+    with its number."""
+    proper = links.where(F.col("a") != F.col("b"))
+    edges = _freeze(proper.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    alone = links.where(F.col("a") == F.col("b")).select(F.col("a").alias("node")).distinct()
+    state, rounds = None, 0
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        large = (both.where(F.col("b") > F.col("a")).join(least, "a")
+                 .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = (large.join(lowest, "a").select(F.explode(F.array(
+            F.struct(F.col("b").alias("a"), F.col("m").alias("b")),
+            F.struct(F.col("a").alias("a"), F.col("m").alias("b")))).alias("e")).select("e.a", "e.b")
+            .where(F.col("a") != F.col("b")).distinct())
+        edges = _freeze(small)
+        rounds += 1
+        if on_round:
+            on_round(rounds)
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    roots = edges.select(F.col("b").alias("node")).distinct()
+    named = edges.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(
+        roots.select("node", F.col("node").alias("label")))
+    return named.unionByName(alone.join(named, "node", "left_anti").select("node", F.col("node").alias("label")))
 
-    Labels start as the node's own id. Each round, the groups of the nodes
-    whose label dropped in the previous round take the smallest of those
-    labels, and every member of those groups takes the smallest label it is
-    offered if that is lower than its own. Nodes whose label did not change
-    have already passed it on, so only changed nodes are propagated: the
-    first round touches every membership, later rounds only the groups of
-    changed nodes, and a small changed set (counted) is broadcast so the
-    memberships are only scanned. Labels only decrease and stay inside the
-    component, so the fixed point labels each component by its minimum.
-    Minima are ordinary aggregates, combined per task before the shuffle."""
+
+def connected_components(members: DataFrame, node: str = "nconst", group: str = "tconst") -> DataFrame:
+    """Label every node with the smallest node id connected to it through
+    shared groups, with the component's size. Each group contributes one link
+    per member, to its smallest member."""
     edges = _freeze(members.select(group, node).where(F.col(group).isNotNull() & F.col(node).isNotNull())
                     .distinct())
-    labels = _freeze(edges.select(node).distinct().withColumn("label", F.col(node)))
-    hot_nodes, hot_groups = hot_keys(edges, node), hot_keys(edges, group)
-    changed = labels
-    steps = 0
-    while max_steps is None or steps < max_steps:
-        steps += 1
-        group_offer = (join_with_checked_side(edges, changed, node, hot=hot_nodes)
-                       .groupBy(group).agg(F.min("label").alias("glabel")))
-        node_offer = (join_with_checked_side(edges, group_offer, group, hot=hot_groups)
-                      .groupBy(node).agg(F.min("glabel").alias("offer")))
-        improved = _freeze(node_offer.join(labels, node)
-                           .where(F.col("offer") < F.col("label"))
-                           .select(node, F.col("offer").alias("label")))
-        if improved.isEmpty():
-            break
-        labels = _freeze(labels.join(improved.withColumnRenamed("label", "_new"), node, "left")
-                         .select(node, F.coalesce("_new", "label").alias("label")))
-        changed = improved
+    smallest = edges.groupBy(group).agg(F.min(node).alias("b"))
+    labels = link_components(edges.join(smallest, group).select(F.col(node).alias("a"), "b"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(node, F.col("label").alias("component_id"), "component_size")
+    return labels.join(sizes, "label").select(F.col("node").alias(node), F.col("label").alias("component_id"),
+                                              "component_size")
