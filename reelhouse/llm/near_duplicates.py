@@ -6,7 +6,8 @@ Jaccard similarity of two bags. Documents that agree in a whole band of
 components are candidates, and only pairs whose bags really overlap enough are
 linked. Linked documents form a class.
 
-Within a band's bucket, every document is first compared with one hub. A group
+Within a band's bucket, every document is first compared with one hub, the
+document that meets most others. A group
 of n near copies then needs n comparisons, not n squared. Documents that these
 links leave in different classes of one bucket are compared with each other
 afterwards, so a hub that is like neither of two documents hides no link.
@@ -14,13 +15,12 @@ afterwards, so a hub that is like neither of two documents hides no link.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.graph import link_components
@@ -31,8 +31,9 @@ SIMILARITY = 0.8
 #: A pair at similarity 0.8 shares no band with a probability of 3 in a million.
 BANDS, ROWS = 32, 5
 COMPONENTS = BANDS * ROWS
-#: Components that must agree before two documents are compared; a pair at 0.8 has fewer once in ten million times.
-AGREEING = 102
+#: One bit of each component: two documents at similarity 0.8 differ in 16 of 160 bits on average, and in more than 38 once
+#: in ten million times.
+MOST_DIFFERING = 38
 #: Expected number of empty components after the first span of time is exp(-SLACK).
 SLACK = 6.0
 #: Shingles handled at once.
@@ -133,11 +134,13 @@ def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(bags), BANDS))
         for row in range(ROWS):
             bands = _mixed(bands * STEP + bits[:, row::ROWS])
-        lists = lambda table, kind: pa.ListArray.from_arrays(
-            np.arange(0, table.size + 1, table.shape[1], dtype=np.int32), pa.array(table.ravel(), kind))
+        sketch = np.packbits((bits & np.uint64(1)).astype(bool), axis=1)
+        sketch = np.pad(sketch, ((0, 0), (0, -sketch.shape[1] % 8))).view(np.int64)
+        lists = lambda table: pa.ListArray.from_arrays(np.arange(0, table.size + 1, table.shape[1], dtype=np.int32),
+                                                       pa.array(table.ravel(), pa.int64()))
         return pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array([xxhash.xxh3_128_digest(w.tobytes()) for w in words], pa.binary()),
-             pa.array(sizes, pa.int64()), lists(bands.view(np.int64), pa.int64()), lists(bits.astype(np.int8), pa.int8())],
+             pa.array(sizes, pa.int64()), lists(bands.view(np.int64)), lists(sketch)],
             names=["doc_id", "text_key", "shingles", "bands", "sketch"])
 
     for batch in batches:
@@ -154,32 +157,22 @@ def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """node and bag: the sorted shingles of a text, each occurrence numbered, so
-    that the overlap of two bags is the overlap of two sets."""
+    """node and bag: the shingles of a text, each occurrence numbered, so that the
+    overlap of two bags is the overlap of two sets."""
     for batch in batches:
         bags = []
         for text in batch.column("text").to_pylist():
             features, counts = np.unique(shingles(word_hashes(text or "")), return_counts=True)
             first = np.repeat(np.cumsum(counts) - counts, counts)
             occurrence = (np.arange(len(first)) - first).astype(np.uint64)
-            bags.append(np.sort(_mixed(np.repeat(features, counts) + occurrence * STEP)).tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(bags, pa.binary())], names=["node", "bag"])
+            bags.append(_mixed(np.repeat(features, counts) + occurrence * STEP).view(np.int64))
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(bags, pa.list_(pa.int64()))], names=["node", "bag"])
 
 
-def bag_similarity(a: bytes, b: bytes) -> float:
-    """Weighted Jaccard similarity; two empty bags are equal."""
-    a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return common / (len(a) + len(b) - common) if len(a) + len(b) else 1.0
-
-
-def _verified(similarity: float) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def keep(parts: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            alike = [bag_similarity(a, b) >= similarity for a, b in zip(part.bag_a, part.bag_b, strict=True)]
-            yield part.loc[np.array(alike, bool), ["a", "b"]]
-
-    return keep
+def bag_similarity(a: str, b: str) -> Column:
+    """Weighted Jaccard similarity of two columns of bags."""
+    common = F.size(F.array_intersect(a, b))
+    return common / (F.size(a) + F.size(b) - common)
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -195,25 +188,26 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     shared_dir(docs.sparkSession)
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketches = texts.mapInArrow(_sketches, "doc_id long, text_key binary, shingles long, bands array<long>, "
-                                           "sketch array<tinyint>").checkpoint()
+                                           "sketch array<long>").checkpoint()
     # copies share all but their id, so one of them stands for all
     nodes = sketches.groupBy("text_key").agg(F.min("doc_id").alias("node"), F.first("shingles").alias("shingles"),
                                              F.first("bands").alias("bands"), F.first("sketch").alias("sketch")).checkpoint()
     banded = nodes.where("shingles > 0").select("node", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = banded.join(hubs.drop("n"), "band").checkpoint()
+    sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = banded.join(sizes, "band").checkpoint()
+    # of a text and its edited copies, the least edited one meets the others most often, and is like most of them
+    met = members.groupBy("node").agg(F.sum("n").alias("met"))
+    hubs = members.join(met, "node").groupBy("band").agg(F.max(F.struct("met", "node"))["node"].alias("hub"))
+    spokes = members.join(hubs, "band").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
 
     involved = members.select("node").distinct()
     bags = (texts.withColumnRenamed("doc_id", "node").join(involved, "node").select("node", "text")
-            .mapInArrow(_bags, "node long, bag binary").dropDuplicates(["node"]).checkpoint())
+            .mapInArrow(_bags, "node long, bag array<long>").dropDuplicates(["node"]).checkpoint())
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(bags.select(F.col("node").alias("a"), F.col("bag").alias("bag_a")), "a")
-                .join(bags.select(F.col("node").alias("b"), F.col("bag").alias("bag_b")), "b"))
-        return both.mapInPandas(_verified(similarity), "a long, b long")
-
-    links = linked(members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()).checkpoint()
-    links = links.unionByName(linked(_unsettled_pairs(members, nodes, link_components(links), similarity))).checkpoint()
+    bag = lambda side: bags.select(F.col("node").alias(side), F.col("bag").alias(f"bag_{side}"))
+    links = (spokes.join(bag("a"), "a").join(bag("b"), "b").where(bag_similarity("bag_a", "bag_b") >= similarity)
+             .select("a", "b").checkpoint())
+    links = links.unionByName(_remaining_links(members, nodes, bags, link_components(links), similarity)).checkpoint()
     labels = link_components(links).withColumnRenamed("label", "class_id")
     classes = nodes.select("text_key", "node").join(labels, "node", "left").select(
         "text_key", F.coalesce("class_id", "node").alias("class_id"))
@@ -222,22 +216,32 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     return classed.join(sizes, "class_id").select("doc_id", "class_id", "class_documents")
 
 
-def _unsettled_pairs(members: DataFrame, nodes: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of one bucket that the links so far leave in different classes, if
-    their sizes and signatures allow the similarity. Members of a bucket's
-    largest class are compared with the others only, never with each other."""
+def _remaining_links(members: DataFrame, nodes: DataFrame, bags: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """Links within a bucket between documents that the links so far leave in
+    different classes. Members of a bucket's largest class are compared with the
+    others only, never with each other.
+
+    Signatures first tell which documents have a possible partner at all; only
+    those are compared by their bags. Both comparisons are join conditions, so
+    pairs that fail them are never rows."""
     labelled = (members.select("band", "node").join(labels, "node", "left")
                 .select("band", "node", F.coalesce("label", "node").alias("label")))
     mixed = (labelled.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("band").agg(F.max(F.struct("n", "label"))["label"].alias("largest"), F.count(F.lit(1)).alias("classes"))
              .where("classes > 1"))
-    rows = labelled.join(mixed.drop("classes"), "band").join(nodes.select("node", "shingles", "sketch"), "node").checkpoint()
-    a, b = rows.where("label != largest").alias("a"), rows.alias("b")
-    agree = F.size(F.filter(F.zip_with("a.sketch", "b.sketch", lambda x, y: x == y), lambda same: same))
-    return (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.label") != F.col("b.label"))
-                   & ((F.col("b.label") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node")))
-                   & (F.least("a.shingles", "b.shingles") >= F.greatest("a.shingles", "b.shingles") * similarity)
-                   & (agree >= AGREEING))
+    rows = labelled.join(mixed.drop("classes"), "band").join(nodes.select("node", "shingles", "sketch", "bands"), "node").checkpoint()
+    apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.label") != F.col("b.label"))
+    differing = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(-(-COMPONENTS // 64)))
+    possible = (apart & (F.least("a.shingles", "b.shingles") >= F.greatest("a.shingles", "b.shingles") * similarity)
+                & (differing <= MOST_DIFFERING))
+    few, all_rows = rows.where("label != largest"), rows
+    partnered = (few.alias("a").join(all_rows.alias("b"), possible, "left_semi")
+                 .unionByName(all_rows.where("label = largest").alias("a").join(few.alias("b"), possible, "left_semi")))
+    compared = partnered.join(bags, "node").checkpoint()
+    once = (((F.col("b.label") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node")))
+            & (F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.col("a.band")))
+    return (compared.where("label != largest").alias("a")
+            .join(compared.alias("b"), possible & once & (bag_similarity("a.bag", "b.bag") >= similarity))
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
 
 
