@@ -165,8 +165,8 @@ def _bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             features, counts = np.unique(shingles(word_hashes(text or "")), return_counts=True)
             first = np.repeat(np.cumsum(counts) - counts, counts)
             occurrence = (np.arange(len(first)) - first).astype(np.uint64)
-            bags.append(_mixed(np.repeat(features, counts) + occurrence * STEP).view(np.int64))
-        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(bags, pa.list_(pa.int64()))], names=["node", "bag"])
+            bags.append(_mixed(np.repeat(features, counts) + occurrence * STEP).astype(np.uint32).view(np.int32))
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(bags, pa.list_(pa.int32()))], names=["node", "bag"])
 
 
 def bag_similarity(a: str, b: str) -> Column:
@@ -202,7 +202,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     involved = members.select("node").distinct()
     bags = (texts.withColumnRenamed("doc_id", "node").join(involved, "node").select("node", "text")
-            .mapInArrow(_bags, "node long, bag array<long>").dropDuplicates(["node"]).checkpoint())
+            .mapInArrow(_bags, "node long, bag array<int>").dropDuplicates(["node"]).checkpoint())
 
     bag = lambda side: bags.select(F.col("node").alias(side), F.col("bag").alias(f"bag_{side}"))
     links = (spokes.join(bag("a"), "a").join(bag("b"), "b").where(bag_similarity("bag_a", "bag_b") >= similarity)
@@ -237,9 +237,9 @@ def _remaining_links(members: DataFrame, nodes: DataFrame, bags: DataFrame, labe
     few, all_rows = rows.where("label != largest"), rows
     partnered = (few.alias("a").join(all_rows.alias("b"), possible, "left_semi")
                  .unionByName(all_rows.where("label = largest").alias("a").join(few.alias("b"), possible, "left_semi")))
-    compared = partnered.join(bags, "node").checkpoint()
+    compared = partnered.withColumn("bands", F.transform("bands", lambda band: F.hash(band))).join(bags, "node")
     once = (((F.col("b.label") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node")))
-            & (F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.col("a.band")))
+            & (F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.hash("a.band")))
     return (compared.where("label != largest").alias("a")
             .join(compared.alias("b"), possible & once & (bag_similarity("a.bag", "b.bag") >= similarity))
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
