@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.tokenizer import vocabulary_path, word_ids
+from reelhouse.session import shared_dir
 
 #: Lengths per block of the two-level sums, so no task sees the whole histogram.
 BLOCK = 1024
@@ -61,5 +62,7 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 
 
 def document_context_limits(spark: SparkSession, tables: str) -> DataFrame:
-    """Every context limit's answers over all documents."""
-    return context_limits(length_histogram(spark.read.parquet(f"{tables}/documents.parquet")))
+    """Every context limit's answers over all documents. The histogram is kept,
+    as it is read twice and the texts should be encoded once."""
+    shared_dir(spark)
+    return context_limits(length_histogram(spark.read.parquet(f"{tables}/documents.parquet")).checkpoint())
