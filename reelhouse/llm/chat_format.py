@@ -22,11 +22,11 @@ TURNS = "array<struct<turn:bigint,role:string,text:string>>"
 #: Field paths of a layout -> SQL for its turns. Items of a list are written [].
 LAYOUTS = {
     ("role", "text", "turn"): "array(struct(turn, role, text))",
-    ("completion", "prompt"): "array(struct(0, 'user', prompt), struct(1, 'assistant', completion))",
-    ("prompt", "response"): "array(struct(0, 'user', prompt), struct(1, 'assistant', response))",
-    ("instruction", "output"): "array(struct(0, 'user', instruction), struct(1, 'assistant', output))",
+    ("completion", "prompt"): "array(struct(0 AS turn, 'user' AS role, prompt AS text), struct(1 AS turn, 'assistant' AS role, completion AS text))",
+    ("prompt", "response"): "array(struct(0 AS turn, 'user' AS role, prompt AS text), struct(1 AS turn, 'assistant' AS role, response AS text))",
+    ("instruction", "output"): "array(struct(0 AS turn, 'user' AS role, instruction AS text), struct(1 AS turn, 'assistant' AS role, output AS text))",
     ("input", "instruction", "output"):
-        "array(struct(0, 'user', concat_ws('\\n\\n', instruction, nullif(input, ''))), struct(1, 'assistant', output))",
+        "array(struct(0 AS turn, 'user' AS role, concat_ws('\\n\\n', instruction, nullif(input, '')) AS text), struct(1 AS turn, 'assistant' AS role, output AS text))",
     ("messages[].content", "messages[].role"): "transform(messages, (m, i) -> struct(i, m.role, m.content))",
     ("conversations[].from", "conversations[].value"):
         "transform(conversations, (m, i) -> struct(i, CASE m.`from` WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' "
