@@ -4,11 +4,9 @@ people, crews, credits and alternative titles.
 Every summary is a function of clean DataFrames. Aggregations are plain
 ``groupBy`` with map-side partial aggregation, so a hot key (one series with
 a large share of all episodes, one person with a large share of all credits)
-is combined inside each task before anything is shuffled. Joins of credits
-to people and of episodes to their series go through ``salted_join``, which
-spreads the rows of hot keys over several tasks; other joins are left to the
-planner, and adaptive execution splits a skewed join partition at run time.
-Nothing is broadcast by hand, because every table here grows with the
+is combined inside each task before anything is shuffled. Joins are left to
+the planner, and adaptive execution splits a skewed join partition at run
+time. Nothing is broadcast by hand, because every table here grows with the
 catalogue.
 """
 
@@ -18,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.relational import top_per_group
-from reelhouse.operators.skew import hot_keys, salt_sides, salted_join
 from reelhouse.plans import ingest
 from reelhouse.session import fresh_dir, shared_dir
 from reelhouse.sources.parquet import write_parquet
 
+#: People of one title that are paired in one go.
+CAST_BLOCK = 500
 ON_SCREEN = ("actor", "actress", "self")
 
 
@@ -107,7 +106,7 @@ def episode_year_outside_series(episodes: DataFrame, titles: DataFrame) -> DataF
     series = titles.where(F.col("start_year").isNotNull()).select(
         F.col("tconst").alias("parent_tconst"), F.col("start_year").alias("series_start"),
         F.col("end_year").alias("series_end"))
-    joined = salted_join(episodes.select("tconst", "parent_tconst").join(own, "tconst"), series, "parent_tconst")
+    joined = episodes.select("tconst", "parent_tconst").join(own, "tconst").join(series, "parent_tconst")
     outside = (F.col("episode_year") < F.col("series_start")) | (
         F.col("series_end").isNotNull() & (F.col("episode_year") > F.col("series_end")))
     return joined.where(outside).select("tconst", "parent_tconst", "episode_year", "series_start", "series_end")
@@ -124,12 +123,31 @@ def series_regulars(episodes: DataFrame, credits: DataFrame, min_episodes: int =
     series = (episode_credits.groupBy("parent_tconst")
               .agg(F.countDistinct("tconst").alias("series_episodes"))
               .where(F.col("series_episodes") >= min_episodes))
-    return (salted_join(person, series, "parent_tconst")
+    return (person.join(series, "parent_tconst")
             .where(F.col("episodes") >= F.col("series_episodes") * min_share)
             .select("parent_tconst", "nconst", "episodes", "series_episodes",
                     (F.col("episodes") / F.col("series_episodes")).alias("share")))
 
 
+def episode_rating_trend(episodes: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per series, the least-squares slope of episode rating over the order of
+    its rated episodes, in rating points per step: negative when later episodes
+    rate lower, NULL when all episodes share one number. Episodes with the same
+    season and episode number share a step."""
+    rated = (episodes.join(ratings.select("tconst", "average_rating"), "tconst")
+             .dropna(subset=["parent_tconst", "season_number", "episode_number", "average_rating"]))
+    order = Window.partitionBy("parent_tconst").orderBy("season_number", "episode_number")
+    numbered = rated.withColumn("step", F.dense_rank().over(order))
+    slope = F.regr_slope("average_rating", "step")
+    return numbered.groupBy("parent_tconst").agg(
+        F.count(F.lit(1)).alias("rated_episodes"), F.when(F.abs(slope) < 1e-9, F.lit(0.0)).otherwise(slope).alias("slope"))
+
+
+def episode_rating_trend_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = ingest.published_tables(spark, raw_dir, ["title_episode", "title_ratings"])
+    return episode_rating_trend(t["title_episode"], t["title_ratings"])
+
+
 # ---------------------------------------------------------------------------
 # Titles, genres and ratings
 
@@ -284,7 +302,7 @@ def performer_age_by_category(credits: DataFrame, names: DataFrame, titles: Data
     """Age at a title's start year per credit category and decade."""
     born = names.where(F.col("birth_year").isNotNull()).select("nconst", "birth_year")
     dated = titles.where(F.col("start_year").isNotNull()).select("tconst", "start_year")
-    aged = (salted_join(credits.select("tconst", "nconst", "category").join(dated, "tconst"), born, "nconst")
+    aged = (credits.select("tconst", "nconst", "category").join(dated, "tconst").join(born, "nconst")
             .select("category", decade_of("start_year").alias("decade"),
                     (F.col("start_year") - F.col("birth_year")).alias("age")))
     return aged.groupBy("category", "decade").agg(
@@ -306,7 +324,7 @@ def posthumous_credits(credits: DataFrame, names: DataFrame, titles: DataFrame)
     """Credits on titles that started after the credited person's death year."""
     dead = names.where(F.col("death_year").isNotNull()).select("nconst", "death_year")
     dated = titles.where(F.col("start_year").isNotNull()).select("tconst", "start_year")
-    with_death = salted_join(credits.select("tconst", "ordering", "nconst", "category"), dead, "nconst")
+    with_death = credits.select("tconst", "ordering", "nconst", "category").join(dead, "nconst")
     return (with_death.join(dated, "tconst")
             .where(F.col("start_year") > F.col("death_year"))
             .select("tconst", "ordering", "nconst", "category", "death_year", "start_year"))
@@ -340,12 +358,15 @@ def co_star_pairs(credits: DataFrame, min_shared: int = 2) -> DataFrame:
     active = (on_screen.groupBy("nconst").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") >= min_shared).select("nconst"))
     kept = on_screen.join(active, "nconst", "left_semi")
-    # a title with a very large cast would form all its pairs in one task;
-    # its people on one side are split over salts and the other side copied
-    # per salt, so those pairs are formed by many tasks, each exactly once
-    left, right = salt_sides(kept, kept, "tconst", hot_keys(kept, "tconst"))
-    a, b = left.alias("a"), right.alias("b")
-    pairs = a.join(b, (F.col("a.tconst") == F.col("b.tconst")) & (F.col("a._salt") == F.col("b._salt"))
+    # every cast is cut into blocks of people, and each pair of blocks is joined
+    # on its own, so the pairs of a very large cast are formed by many tasks
+    cast = Window.partitionBy("tconst")
+    place = F.floor((F.row_number().over(cast.orderBy("nconst")) - 1) / CAST_BLOCK)
+    blocks = kept.withColumn("block", place).withColumn("last", F.max("block").over(cast))
+    a = blocks.select("tconst", "nconst", F.col("block").alias("i"), F.explode(F.sequence("block", "last")).alias("j")).alias("a")
+    b = blocks.select("tconst", "nconst", F.explode(F.sequence(F.lit(0).cast("bigint"), "block")).alias("i"),
+                      F.col("block").alias("j")).alias("b")
+    pairs = a.join(b, (F.col("a.tconst") == F.col("b.tconst")) & (F.col("a.i") == F.col("b.i")) & (F.col("a.j") == F.col("b.j"))
                    & (F.col("a.nconst") < F.col("b.nconst")))
     return (pairs.groupBy(F.col("a.nconst").alias("person_a"), F.col("b.nconst").alias("person_b"))
             .agg(F.count(F.lit(1)).alias("shared_titles"))
@@ -730,3 +751,15 @@ JOIN (SELECT title_id, count(*) FILTER (WHERE is_original_title) AS flagged,
       FROM title_akas GROUP BY title_id) f ON f.title_id = b.tconst
 WHERE f.flagged <> 1 OR NOT coalesce(f.ft = b.original_title, false)
 """)
+
+EPISODE_RATING_TREND_SQL = ingest.with_clean_tables(["title_episode", "title_ratings"], """
+SELECT parent_tconst, count(*) AS rated_episodes,
+       CASE WHEN min(step) = max(step) THEN NULL
+            WHEN abs(regr_slope(average_rating, step)) < 1e-9 THEN 0 ELSE regr_slope(average_rating, step) END AS slope
+FROM (SELECT parent_tconst, average_rating,
+             dense_rank() OVER (PARTITION BY parent_tconst ORDER BY season_number, episode_number) AS step
+      FROM title_episode JOIN title_ratings USING (tconst)
+      WHERE parent_tconst IS NOT NULL AND season_number IS NOT NULL AND episode_number IS NOT NULL
+        AND average_rating IS NOT NULL)
+GROUP BY parent_tconst
+""")

@@ -23,8 +23,8 @@ from pyspark.sql.utils import AnalysisException
 
 from reelhouse.functions import cleaning
 from reelhouse.plans import ingest
-from reelhouse.session import fresh_dir, shared_dir
-from reelhouse.sources import dumps, specs
+from reelhouse.session import fresh_dir
+from reelhouse.sources import dumps, specs, versions
 from reelhouse.sources.parquet import write_parquet
 
 FEED_KEY = ["tconst", "dump_day", "landed_at"]
@@ -135,29 +135,25 @@ def upsert_ratings(ratings: DataFrame, feed: DataFrame) -> DataFrame:
         F.when(take, F.col("f_day")).otherwise(F.col("as_of_day")).alias("as_of_day"))
 
 
-def apply_feed_in_place(spark: SparkSession, ratings_path: str, feed: DataFrame, files: int | None = 1) -> DataFrame:
-    """Update the ratings table at ``ratings_path`` in place from ``feed``.
+def apply_feed(spark: SparkSession, table: str, feed: DataFrame) -> DataFrame:
+    """Update the versioned ratings table ``table`` from ``feed``.
 
-    The merged table is checkpointed to the shared checkpoint folder first,
-    which cuts its lineage from the table's own files; only then is the
-    table overwritten, from the checkpoint. Applying a feed is idempotent,
-    so running it again after a stop gives the same table."""
-    merged = upsert_ratings(spark.read.parquet(ratings_path), feed)
-    shared_dir(spark)
-    frozen = (merged.repartition(files, "tconst") if files else merged).checkpoint(eager=True)
-    write_parquet(frozen, ratings_path)
-    return spark.read.parquet(ratings_path)
+    The merged ratings are written as a new version beside the current one,
+    which stays whole until the new one is complete. Applying a feed is
+    idempotent, so running it again after a stop gives the same table."""
+    merged = upsert_ratings(versions.current_version(spark, table), feed)
+    versions.commit_version(spark, table, versions.stage_version(merged, table))
+    return versions.current_version(spark, table)
 
 
 def ratings_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Publish the snapshot's ratings, take the feed's current versions and
     merge them into the published table in place."""
-    work = fresh_dir(spark, "upsert")
-    path = f"{work}/title_ratings"
-    ingest.publish(dumps.read_raw(spark, raw_dir, specs.TITLE_RATINGS.raw_name), specs.TITLE_RATINGS, path,
-                   files=specs.TITLE_RATINGS.files)
-    feed = typed_feed(dumps.read_raw(spark, raw_dir, specs.FEED_RAW_NAME))
-    return apply_feed_in_place(spark, path, feed)
+    table = f"{fresh_dir(spark, 'upsert')}/title_ratings"
+    raw = dumps.read_raw(spark, raw_dir, specs.TITLE_RATINGS.raw_name)
+    published = ingest.clean_for_publish(raw, specs.TITLE_RATINGS)
+    versions.commit_version(spark, table, versions.stage_version(published, table), first=True)
+    return apply_feed(spark, table, typed_feed(dumps.read_raw(spark, raw_dir, specs.FEED_RAW_NAME)))
 
 
 # ---------------------------------------------------------------------------
@@ -175,11 +171,6 @@ def vote_deltas(feed: DataFrame) -> DataFrame:
         (F.col("average_rating") - F.lag("average_rating").over(w)).alias("rating_delta"))
 
 
-# A feed holds at most one row per calendar day in its day list; up to this
-# many days (about 270 years) the list is small enough to broadcast.
-MAX_BROADCAST_DAYS = 100_000
-
-
 def trending_titles(feed: DataFrame, days: int = 7, k: int = 10, feed_days: DataFrame | None = None) -> DataFrame:
     """For each feed day D, the k titles with the largest vote gain over the
     days D-6 .. D; ties go to the smaller title id.
@@ -187,16 +178,13 @@ def trending_titles(feed: DataFrame, days: int = 7, k: int = 10, feed_days: Data
     Each delta is credited to the seven windows it falls in, then summed per
     (day, title): the expansion is a fixed factor of seven, never a join of
     every title with every day. Windows are kept only for days the feed
-    has; that day list is one row per calendar day, so after checking its
-    size it is broadcast and the expanded rows are never shuffled by day.
+    has; that day list is one row per calendar day, which adaptive execution
+    broadcasts.
     The top k per day keep only k rows per task before the final ranking."""
     deltas = vote_deltas(feed).where(F.col("votes_delta").isNotNull())
     if feed_days is None:
         feed_days = feed.select("dump_day")
     day_list = feed_days.select(F.col("dump_day").alias("window_day")).distinct()
-    n_days = day_list.count()
-    if n_days <= MAX_BROADCAST_DAYS:
-        day_list = F.broadcast(day_list)
     credited = deltas.select(
         "tconst", "votes_delta",
         F.explode(F.sequence(F.col("dump_day"), F.date_add("dump_day", days - 1))).alias("window_day"))

@@ -23,13 +23,14 @@ from __future__ import annotations
 import uuid
 
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import cleaning
 from reelhouse.session import fresh_dir
-from reelhouse.sources import catalog, dumps, specs
+from reelhouse.sources import catalog, dumps, specs, versions
 from reelhouse.sources.parquet import keyed_repartition, write_parquet
 
 # ---------------------------------------------------------------------------
@@ -68,10 +69,11 @@ def clean(raw: DataFrame, spec: specs.TableSpec, dedupe: bool = True,
 def clean_for_publish(raw: DataFrame, spec: specs.TableSpec, files: int | None = None) -> DataFrame:
     """As ``clean``, with rows hashed on the key first. Exact copies share a
     key, so they land in one partition and the duplicate removal reuses the
-    same exchange instead of shuffling again."""
+    same exchange. All cleaning runs at the session's shuffle width; ``files``
+    narrows the clean rows afterwards, for a layout of that many files."""
     rows = drop_header_lines(raw.select(*spec.raw_columns), spec)
-    rows = keyed_repartition(rows, spec.first.raw, files).dropDuplicates()
-    return rows.select(*typed_columns(spec))
+    rows = keyed_repartition(rows, spec.first.raw).dropDuplicates().select(*typed_columns(spec))
+    return keyed_repartition(rows, spec.first.clean, files) if files else rows
 
 
 def publish(raw: DataFrame, spec: specs.TableSpec, path: str,
@@ -195,6 +197,42 @@ def catalogue_refresh_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return refresh_history(spark, f"{work}/history")
 
 
+def next_dump(spark: SparkSession, raw_dir: str, spec: specs.TableSpec) -> DataFrame:
+    """The newer dump of a table kept beside the older one, its columns matched
+    by name: unknown ones are left out, missing ones are NULL."""
+    raw = spark.read.parquet(dumps.parquet_path(raw_dir, spec.raw_name.removesuffix("_raw") + "_next"))
+    return raw.select(*[(F.col(c) if c in raw.columns else F.lit(None)).cast("string").alias(c) for c in spec.raw_columns])
+
+
+def guarded_update(spark: SparkSession, raw: DataFrame, spec: specs.TableSpec, table: str, max_drop: str = "0.1") -> tuple:
+    """Offer a newer dump to one versioned table. The new version is written
+    beside the current one and becomes current unless the row count would fall
+    by more than ``max_drop`` of the old count."""
+    old = versions.current_version(spark, table).count()
+    folder = versions.stage_version(clean_for_publish(raw, spec), table)
+    new = spark.read.parquet(f"{table}/{folder}").count()
+    accepted = old - new <= Decimal(max_drop) * old
+    if accepted:
+        versions.commit_version(spark, table, folder)
+    return spec.name, old, new, "replaced" if accepted else "kept", new if accepted else old
+
+
+def guarded_refresh(spark: SparkSession, raw_dir: str, max_drop: str = "0.1") -> DataFrame:
+    """Publish the older dumps of a snapshot folder, offer the newer ones, and
+    report the decision per table."""
+    dest = fresh_dir(spark, "guarded")
+
+    def one(spec: specs.TableSpec) -> tuple:
+        table = f"{dest}/{spec.name}"
+        published = clean_for_publish(dumps.read_raw(spark, raw_dir, spec.raw_name), spec)
+        versions.commit_version(spark, table, versions.stage_version(published, table), first=True)
+        return guarded_update(spark, next_dump(spark, raw_dir, spec), spec, table, max_drop)
+
+    with ThreadPoolExecutor(max_workers=len(specs.CATALOGUE)) as pool:
+        decisions = list(pool.map(one, specs.CATALOGUE))
+    return spark.createDataFrame(decisions, "table_name string, old_rows bigint, new_rows bigint, decision string, rows bigint")
+
+
 def refresh_catalogue_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Refresh into a fresh folder and report row counts."""
     return refresh_catalogue(spark, raw_dir, fresh_dir(spark, "catalogue"))
@@ -202,8 +240,17 @@ def refresh_catalogue_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # Published copies made by the jobs of this application, per snapshot folder,
 # so that analyses over Parquet publish each table once per application.
-_published: dict[tuple[str, str], tuple[str, str]] = {}
-_published_tables: set[tuple[str, str, str]] = set()
+# A copy belongs to the state of its dump's files, so a replaced dump is published anew.
+_published: dict[tuple[str, str, str], tuple[str, str]] = {}
+
+
+def dump_state(spark: SparkSession, raw_dir: str, raw_name: str) -> str:
+    """Digest of the paths, sizes and modification times of a dump's files,
+    listed without reading them."""
+    _, path = dumps.locate_raw(spark, raw_dir, raw_name)
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    listed = F.sort_array(F.collect_list(F.concat_ws("|", "path", "length", F.unix_micros("modificationTime"))))
+    return files.agg(F.sha2(F.array_join(listed, "\n"), 256)).first()[0]
 
 
 def publish_bucketed(raw: DataFrame, spec: specs.TableSpec, table: str, path: str, buckets: int) -> None:
@@ -227,20 +274,24 @@ def published_tables(spark: SparkSession, raw_dir: str, names) -> dict[str, Data
     count: titles, ratings, episodes, crews and credits share ``tconst``, so
     the analyses join and group them on it without shuffling them again."""
     app = spark.sparkContext.applicationId
-    if (app, raw_dir) not in _published:
-        _published[(app, raw_dir)] = (fresh_dir(spark, "published"), f"published_{uuid.uuid4().hex[:12]}")
-    base, prefix = _published[(app, raw_dir)]
     setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
     buckets = int(setting) if str(setting).isdigit() else spark.sparkContext.defaultParallelism
-    todo = [specs.spec_for(n) for n in names if (app, raw_dir, specs.spec_for(n).name) not in _published_tables]
-    if todo:
-        def one(spec):
-            publish_bucketed(dumps.read_raw(spark, raw_dir, spec.raw_name), spec, f"{prefix}_{spec.name}",
-                             f"{base}/{spec.name}", buckets)
-            _published_tables.add((app, raw_dir, spec.name))
-        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
-            list(pool.map(one, todo))
-    return {specs.spec_for(n).name: spark.table(f"{prefix}_{specs.spec_for(n).name}") for n in names}
+
+    def one(spec: specs.TableSpec) -> str:
+        key, state = (app, raw_dir, spec.name), dump_state(spark, raw_dir, spec.raw_name)
+        known, table = _published.get(key, (None, None))
+        if known != state:
+            if table:  # the copy of the replaced dump, made by this application
+                spark.sql(f"DROP TABLE IF EXISTS {table}")
+            table = f"published_{uuid.uuid4().hex[:12]}_{spec.name}"
+            publish_bucketed(dumps.read_raw(spark, raw_dir, spec.raw_name), spec, table,
+                             f"{fresh_dir(spark, 'published')}/{spec.name}", buckets)
+            _published[key] = state, table
+        return table
+
+    wanted = [specs.spec_for(n) for n in names]
+    with ThreadPoolExecutor(max_workers=len(wanted)) as pool:
+        return {spec.name: spark.table(table) for spec, table in zip(wanted, pool.map(one, wanted), strict=True)}
 
 
 def raw_clean_tables(spark: SparkSession, raw_dir: str, names, fmt: str = "auto",

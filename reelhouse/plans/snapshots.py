@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.text import text_key
 from reelhouse.operators.graph import connected_components
-from reelhouse.operators.skew import salted_join
 from reelhouse.plans import ingest
-from reelhouse.sources import specs
+from reelhouse.sources import dumps, specs
 
 
-def table_diff(old: DataFrame, new: DataFrame, key: str, entity: str) -> DataFrame:
+def table_diff(old: DataFrame, new: DataFrame, key: str, kind: str) -> DataFrame:
     """Rows added, removed or changed between two versions of one clean table,
     matched on ``key``; a change lists the columns whose values differ
     (NULL equals NULL). One full outer join on the key, nothing collected."""
@@ -26,7 +25,7 @@ def table_diff(old: DataFrame, new: DataFrame, key: str, entity: str) -> DataFra
                                    for c in columns]), lambda x: x.isNotNull())
     change = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
               .when(F.array_size(differing) > 0, "changed"))
-    out = both.select(F.lit(entity).alias("entity"), F.col(key).alias("id"), change.alias("change"),
+    out = both.select(F.lit(kind).alias("kind"), F.col(key).alias("id"), change.alias("change"),
                       F.when(change == "changed", differing).alias("changed_columns"))
     return out.where(F.col("change").isNotNull())
 
@@ -41,6 +40,14 @@ def catalogue_snapshot_diff(old_titles_raw: DataFrame, new_titles_raw: DataFrame
     return titles.unionByName(people)
 
 
+def catalogue_snapshot_diff_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Compare the older and the newer dumps of titles and people in one folder."""
+    titles, people = specs.TITLE_BASICS, specs.NAME_BASICS
+    old = [dumps.read_raw(spark, raw_dir, spec.raw_name) for spec in (titles, people)]
+    new = [ingest.next_dump(spark, raw_dir, spec) for spec in (titles, people)]
+    return catalogue_snapshot_diff(old[0], new[0], old[1], new[1])
+
+
 # ---------------------------------------------------------------------------
 # Person records of one real person
 
@@ -60,8 +67,7 @@ def person_blocks(names: DataFrame, credits: DataFrame) -> DataFrame:
         F.concat_ws("|", F.lit("born"), "name_key", F.col("birth_year").cast("string")).alias("block"), "nconst")
     undated = keyed.where(F.col("birth_year").isNull())
     known = undated.select("nconst", "name_key", F.explode(F.array_remove("known_for_titles", "")).alias("tconst"))
-    credited = salted_join(credits.select("nconst", "tconst").distinct(),
-                           undated.select("nconst", "name_key"), "nconst")
+    credited = credits.select("nconst", "tconst").distinct().join(undated.select("nconst", "name_key"), "nconst")
     titled = known.unionByName(credited.select("nconst", "name_key", "tconst")).select(
         F.concat_ws("|", F.lit("title"), "name_key", "tconst").alias("block"), "nconst")
     alone = keyed.select(F.concat_ws("|", F.lit("self"), "nconst").alias("block"), "nconst")

@@ -94,16 +94,15 @@ def ratings_feed_stream(spark: SparkSession, raw_dir: str, work: str | None = No
 
 def run_arrivals(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
                  pattern: str = "*.parquet", files_per_batch: int | None = None,
-                 allowed_delay: str = "1 day", every: str | None = None) -> StreamingQuery | None:
+                 every: str | None = None) -> StreamingQuery | None:
     """Count arrivals per one-day window of ``landed_at`` and title.
 
     Distinct titles per window need the per-title level; counting it as an
-    ordinary keyed aggregate keeps the count exact. Windows on arrival time
-    close once the watermark passes them, so their state is dropped and
-    the state stays as large as the open windows."""
+    ordinary keyed aggregate keeps the count exact. There is no watermark:
+    files may land in any order, and every row counts. State holds one row per
+    day and title, which suits the RocksDB state store."""
     rows = feed_stream(spark, source_dir, pattern, files_per_batch)
-    per_title = (rows.withWatermark("landed_at", allowed_delay)
-                 .groupBy(F.window("landed_at", "1 day").alias("w"), "tconst")
+    per_title = (rows.groupBy(F.window("landed_at", "1 day").alias("w"), "tconst")
                  .agg(F.count(F.lit(1)).alias("rows"),
                       F.count_if(late_flag(F.col("dump_day"), F.col("landed_at"))).alias("late_rows")))
     return _run(per_title.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),

@@ -12,6 +12,7 @@ CASES = [
     (cs.episode_numbering_gaps_job, cs.EPISODE_NUMBERING_GAPS_SQL),
     (cs.episode_year_outside_series_job, cs.EPISODE_YEAR_OUTSIDE_SERIES_SQL),
     (cs.series_regulars_job, cs.SERIES_REGULARS_SQL),
+    (cs.episode_rating_trend_job, cs.EPISODE_RATING_TREND_SQL),
     (cs.genre_year_ratings_job, cs.GENRE_YEAR_RATINGS_SQL),
     (cs.title_type_summary_job, cs.TITLE_TYPE_SUMMARY_SQL),
     (cs.rating_histogram_job, cs.RATING_HISTOGRAM_SQL),
@@ -72,3 +73,21 @@ def test_aggregates_stay_partial_for_hot_keys(spark):
     plan = cs.season_ratings_job(spark, raw_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("HashAggregate") >= 2
     assert "ReadSchema: struct<tconst:string,parent_tconst:string,season_number:int>" in plan
+
+
+def test_episode_rating_trend_on_hand_made_rows(spark):
+    episodes = spark.createDataFrame(
+        [("a1", "a", 1, 1), ("a2", "a", 1, 2), ("a3", "a", 2, 1), ("b1", "b", 1, 1), ("b2", "b", 1, 1), ("c1", "c", None, 1)],
+        "tconst string, parent_tconst string, season_number int, episode_number int")
+    ratings = spark.createDataFrame([("a1", 8.0), ("a2", 7.0), ("a3", 6.0), ("b1", 5.0), ("b2", 9.0), ("c1", 5.0)],
+                                    "tconst string, average_rating double")
+    got = {r[0]: (r[1], r[2]) for r in cs.episode_rating_trend(episodes, ratings).collect()}
+    assert got == {"a": (3, -1.0), "b": (2, None)}
+
+
+def test_pairs_of_a_large_cast_come_from_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(cs, "CAST_BLOCK", 4)
+    credits = spark.createDataFrame([(t, f"nm{i:02}", "actor") for t in ("t1", "t2") for i in range(11)],
+                                    "tconst string, nconst string, category string")
+    got = [(r.person_a, r.person_b, r.shared_titles) for r in cs.co_star_pairs(credits).collect()]
+    assert sorted(got) == [(f"nm{i:02}", f"nm{j:02}", 2) for i in range(11) for j in range(i + 1, 11)]

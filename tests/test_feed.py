@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.plans import feed, ingest
-from reelhouse.sources import dumps, specs
+from reelhouse.sources import dumps, specs, versions
 from tests.support import assert_matches_sql, rows_of_spark, snapshot
 
 CASES = [
@@ -56,7 +56,8 @@ def test_feed_appended_in_day_batches_equals_whole(spark, scratch):
 
 
 def _published_ratings(spark, path):
-    ingest.publish(dumps.read_raw(spark, snapshot("odd"), "title_ratings_raw"), specs.TITLE_RATINGS, path, files=1)
+    clean = ingest.clean_for_publish(dumps.read_raw(spark, snapshot("odd"), "title_ratings_raw"), specs.TITLE_RATINGS)
+    versions.commit_version(spark, path, versions.stage_version(clean, path), first=True)
 
 
 def test_upsert_twice_and_in_day_splits_give_same_table(spark, scratch):
@@ -64,17 +65,28 @@ def test_upsert_twice_and_in_day_splits_give_same_table(spark, scratch):
     once, twice, split = f"{scratch}/once", f"{scratch}/twice", f"{scratch}/split"
     for p in (once, twice, split):
         _published_ratings(spark, p)
-    feed.apply_feed_in_place(spark, once, typed)
-    feed.apply_feed_in_place(spark, twice, typed)
-    feed.apply_feed_in_place(spark, twice, typed)
+    feed.apply_feed(spark, once, typed)
+    feed.apply_feed(spark, twice, typed)
+    feed.apply_feed(spark, twice, typed)
     days = sorted(r.dump_day for r in typed.select("dump_day").distinct().collect())
     cut = days[len(days) // 3]
     # later days first, then earlier ones: the latest version still wins
-    feed.apply_feed_in_place(spark, split, typed.where(F.col("dump_day") >= F.lit(cut)))
-    feed.apply_feed_in_place(spark, split, typed.where(F.col("dump_day") < F.lit(cut)))
-    expect = sorted(rows_of_spark(spark.read.parquet(once)), key=repr)
-    assert sorted(rows_of_spark(spark.read.parquet(twice)), key=repr) == expect
-    assert sorted(rows_of_spark(spark.read.parquet(split)), key=repr) == expect
+    feed.apply_feed(spark, split, typed.where(F.col("dump_day") >= F.lit(cut)))
+    feed.apply_feed(spark, split, typed.where(F.col("dump_day") < F.lit(cut)))
+    expect = sorted(rows_of_spark(versions.current_version(spark, once)), key=repr)
+    assert sorted(rows_of_spark(versions.current_version(spark, twice)), key=repr) == expect
+    assert sorted(rows_of_spark(versions.current_version(spark, split)), key=repr) == expect
+
+
+def test_update_stopped_midway_leaves_the_table_whole(spark, scratch):
+    typed, table = feed.typed_feed(_raw_feed(spark)), f"{scratch}/ratings"
+    _published_ratings(spark, table)
+    before = sorted(rows_of_spark(versions.current_version(spark, table)), key=repr)
+    # as after a stop: some of the new version is written, but not listed
+    versions.stage_version(feed.upsert_ratings(versions.current_version(spark, table), typed).limit(3), table)
+    assert sorted(rows_of_spark(versions.current_version(spark, table)), key=repr) == before
+    after = {r.tconst for r in feed.apply_feed(spark, table, typed).collect()}
+    assert {row[0] for row in before} <= after
 
 
 def test_late_rule_and_deltas_on_hand_made_rows(spark):

@@ -91,3 +91,13 @@ def test_graph_jobs_match_reference_sql(spark, snap):
                        network.COLLABORATION_DISTANCE_SQL)
     assert_matches_sql(network.collaboration_components_job(spark, raw_dir), raw_dir,
                        network.COLLABORATION_COMPONENTS_SQL)
+
+
+def test_long_chains_take_few_rounds(spark):
+    from reelhouse.operators.graph import link_components
+
+    rounds = []
+    links = spark.createDataFrame([(f"nm{i * 7919 % 1000:04}", f"nm{(i + 1) * 7919 % 1000:04}") for i in range(999)], "a string, b string")
+    labels = link_components(links, rounds.append)
+    assert {r.label for r in labels.collect()} == {"nm0000"} and labels.count() == 1000
+    assert len(rounds) <= 12

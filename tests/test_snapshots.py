@@ -29,7 +29,7 @@ def test_diff_on_hand_made_snapshots(spark):
     df = snapshots.catalogue_snapshot_diff(
         spark.createDataFrame(old_t, TITLE_COLS), spark.createDataFrame(new_t, TITLE_COLS),
         spark.createDataFrame(old_p, NAME_COLS), spark.createDataFrame(new_p, NAME_COLS))
-    got = {(r.entity, r.id): (r.change, r.changed_columns) for r in df.collect()}
+    got = {(r.kind, r.id): (r.change, r.changed_columns) for r in df.collect()}
     assert got == {
         ("title", "tt2"): ("changed", ["primary_title", "genres"]),
         ("title", "tt3"): ("removed", None),

@@ -1,10 +1,12 @@
 """Streaming feed jobs: answers equal the batch reference, and a restart from
 the checkpoint neither loses nor double-counts rows."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 
+from reelhouse.sources import specs
 from reelhouse.streaming import feed_stream
 from tests.support import assert_matches_sql, rows_of_spark, snapshot
 
@@ -58,6 +60,16 @@ def test_arrivals_survive_restart(spark, scratch):
     assert_matches_sql(got, snapshot("odd"), feed_stream.FEED_ARRIVALS_PER_DAY_SQL)
 
 
+def test_files_landing_late_are_counted(spark, scratch):
+    """Rows made up for the test: the second file is ten days older."""
+    landing, sink, ckpt = (os.path.join(scratch, name) for name in ("landing", "sink", "ckpt"))
+    for day in (20, 10, 21):
+        at = dt.datetime(2026, 1, day, 3, tzinfo=dt.timezone.utc)
+        spark.createDataFrame([(at.date(), at, f"tt{i}", "5.0", "1") for i in range(5)], specs.FEED_RAW_DDL).write.mode("append").parquet(landing)
+        feed_stream.run_arrivals(spark, landing, sink, ckpt)
+    assert sorted(r["rows"] for r in feed_stream.arrivals_per_day(spark, sink).collect()) == [5, 5, 5]
+
+
 def test_stream_jobs_match_reference_on_snapshot(spark):
     raw_dir = snapshot("sf0.01")
     assert_matches_sql(feed_stream.ratings_feed_stream(spark, raw_dir), raw_dir,
