@@ -229,7 +229,7 @@ def _remaining_links(members: DataFrame, nodes: DataFrame, bags: DataFrame, labe
     mixed = (labelled.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("band").agg(F.max(F.struct("n", "label"))["label"].alias("largest"), F.count(F.lit(1)).alias("classes"))
              .where("classes > 1"))
-    rows = labelled.join(mixed.drop("classes"), "band").join(nodes.select("node", "shingles", "sketch", "bands"), "node").checkpoint()
+    rows = labelled.join(mixed.drop("classes"), "band").join(nodes.select("node", "shingles", "sketch"), "node").checkpoint()
     apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.label") != F.col("b.label"))
     differing = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(-(-COMPONENTS // 64)))
     possible = (apart & (F.least("a.shingles", "b.shingles") >= F.greatest("a.shingles", "b.shingles") * similarity)
@@ -237,7 +237,8 @@ def _remaining_links(members: DataFrame, nodes: DataFrame, bags: DataFrame, labe
     few, all_rows = rows.where("label != largest"), rows
     partnered = (few.alias("a").join(all_rows.alias("b"), possible, "left_semi")
                  .unionByName(all_rows.where("label = largest").alias("a").join(few.alias("b"), possible, "left_semi")))
-    compared = partnered.withColumn("bands", F.transform("bands", lambda band: F.hash(band))).join(bags, "node")
+    short_bands = nodes.select("node", F.transform("bands", lambda band: F.hash(band)).alias("bands"))
+    compared = partnered.join(bags.join(short_bands, "node"), "node")
     once = (((F.col("b.label") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node")))
             & (F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.hash("a.band")))
     return (compared.where("label != largest").alias("a")
