@@ -1,2 +1,2 @@
 """Reusable DataFrame operators: top rows per group, pivot counts, multiset
-comparison, salted joins for hot keys and graph iterations."""
+comparison and graph iterations."""
