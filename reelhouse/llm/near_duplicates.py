@@ -7,10 +7,10 @@ components are candidates, and only pairs whose bags really overlap enough are
 linked. Linked documents form a class.
 
 Within a band's bucket, every document is first compared with one hub, the
-document that meets most others. A group
-of n near copies then needs n comparisons, not n squared. Documents that these
-links leave in different classes of one bucket are compared with each other
-afterwards, so a hub that is like neither of two documents hides no link.
+document that meets most others. A group of n near copies then needs n
+comparisons, not n squared. Documents of one hub that these links leave in
+different classes are compared with each other afterwards, so a hub that is
+like neither of two documents hides no link.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ COMPONENTS = BANDS * ROWS
 MOST_DIFFERING = 38
 #: Expected number of empty components after the first span of time is exp(-SLACK).
 SLACK = 6.0
+#: Documents in a block of a group.
+BLOCK = 256
 #: Shingles handled at once.
 CHUNK = 1 << 18
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -169,10 +171,11 @@ def _bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(bags, pa.list_(pa.int32()))], names=["node", "bag"])
 
 
-def bag_similarity(a: str, b: str) -> Column:
-    """Weighted Jaccard similarity of two columns of bags."""
-    common = F.size(F.array_intersect(a, b))
-    return common / (F.size(a) + F.size(b) - common)
+def similar(a: str, b: str, similarity: float) -> Column:
+    """Whether two columns of bags have a weighted Jaccard similarity of at least
+    ``similarity``, told by the least overlap that bags of their sizes need."""
+    needed = (F.size(a) + F.size(b)) * (similarity / (1 + similarity))
+    return F.size(F.array_intersect(a, b)) >= needed - 1e-6
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -198,16 +201,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     # of a text and its edited copies, the least edited one meets the others most often, and is like most of them
     met = members.groupBy("node").agg(F.sum("n").alias("met"))
     hubs = members.join(met, "node").groupBy("band").agg(F.max(F.struct("met", "node"))["node"].alias("hub"))
-    spokes = members.join(hubs, "band").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    # most buckets of a group have the same hub, so a document is in few hubs' groups and not once more for every band
+    groups = members.join(hubs, "band").select("hub", "node").distinct().checkpoint()
+    spokes = groups.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
 
     involved = members.select("node").distinct()
     bags = (texts.withColumnRenamed("doc_id", "node").join(involved, "node").select("node", "text")
             .mapInArrow(_bags, "node long, bag array<int>").dropDuplicates(["node"]).checkpoint())
 
     bag = lambda side: bags.select(F.col("node").alias(side), F.col("bag").alias(f"bag_{side}"))
-    links = (spokes.join(bag("a"), "a").join(bag("b"), "b").where(bag_similarity("bag_a", "bag_b") >= similarity)
+    links = (spokes.join(bag("a"), "a").join(bag("b"), "b").where(similar("bag_a", "bag_b", similarity))
              .select("a", "b").checkpoint())
-    links = links.unionByName(_remaining_links(members, nodes, bags, link_components(links), similarity)).checkpoint()
+    links = links.unionByName(_remaining_links(groups, nodes, bags, link_components(links), similarity)).checkpoint()
     labels = link_components(links).withColumnRenamed("label", "class_id")
     classes = nodes.select("text_key", "node").join(labels, "node", "left").select(
         "text_key", F.coalesce("class_id", "node").alias("class_id"))
@@ -216,33 +221,39 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     return classed.join(sizes, "class_id").select("doc_id", "class_id", "class_documents")
 
 
-def _remaining_links(members: DataFrame, nodes: DataFrame, bags: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
-    """Links within a bucket between documents that the links so far leave in
-    different classes. Members of a bucket's largest class are compared with the
-    others only, never with each other.
+def _remaining_links(groups: DataFrame, nodes: DataFrame, bags: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """Links within a hub's group between documents that the links so far leave in
+    different classes. Members of a group's largest class are compared with the
+    others only, never with each other. Both sides are dealt into blocks, so a
+    large group makes many small comparisons of two blocks.
 
     Signatures first tell which documents have a possible partner at all; only
     those are compared by their bags. Both comparisons are join conditions, so
     pairs that fail them are never rows."""
-    labelled = (members.select("band", "node").join(labels, "node", "left")
-                .select("band", "node", F.coalesce("label", "node").alias("label")))
-    mixed = (labelled.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("band").agg(F.max(F.struct("n", "label"))["label"].alias("largest"), F.count(F.lit(1)).alias("classes"))
-             .where("classes > 1"))
-    rows = labelled.join(mixed.drop("classes"), "band").join(nodes.select("node", "shingles", "sketch"), "node").checkpoint()
-    apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.label") != F.col("b.label"))
+    labelled = groups.join(labels, "node", "left").select("hub", "node", F.coalesce("label", "node").alias("label"))
+    mixed = (labelled.groupBy("hub", "label").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("hub").agg(F.max(F.struct("n", "label")).alias("largest"), F.sum("n").alias("n"))
+             .where("n > largest.n")
+             .select("hub", F.col("largest.label").alias("largest"), F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("few_blocks"),
+                     F.ceil(F.col("n") / BLOCK).alias("all_blocks")))
+    hubs = groups.groupBy("node").agg(F.sort_array(F.collect_list("hub")).alias("hubs"))  # one for each band at most
+    rows = (labelled.join(mixed, "hub").join(hubs, "node").join(nodes.select("node", "shingles", "sketch"), "node").checkpoint())
+    own = lambda blocks: F.pmod(F.xxhash64("node"), blocks)
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    few = rows.where("label != largest").withColumn("i", own("few_blocks")).withColumn("j", every("all_blocks"))
+    whole = rows.withColumn("i", every("few_blocks")).withColumn("j", own("all_blocks"))
     differing = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(-(-COMPONENTS // 64)))
-    possible = (apart & (F.least("a.shingles", "b.shingles") >= F.greatest("a.shingles", "b.shingles") * similarity)
-                & (differing <= MOST_DIFFERING))
-    few, all_rows = rows.where("label != largest"), rows
-    partnered = (few.alias("a").join(all_rows.alias("b"), possible, "left_semi")
-                 .unionByName(all_rows.where("label = largest").alias("a").join(few.alias("b"), possible, "left_semi")))
-    short_bands = nodes.select("node", F.transform("bands", lambda band: F.hash(band)).alias("bands"))
-    compared = partnered.join(bags.join(short_bands, "node"), "node")
-    once = (((F.col("b.label") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node")))
-            & (F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.hash("a.band")))
-    return (compared.where("label != largest").alias("a")
-            .join(compared.alias("b"), possible & once & (bag_similarity("a.bag", "b.bag") >= similarity))
+    # a pair that meets in several groups is compared in the first of them
+    possible = ((F.col("a.hub") == F.col("b.hub")) & (F.col("a.i") == F.col("b.i")) & (F.col("a.j") == F.col("b.j"))
+                & (F.col("a.label") != F.col("b.label"))
+                & (F.least("a.shingles", "b.shingles") >= F.greatest("a.shingles", "b.shingles") * similarity)
+                & (differing <= MOST_DIFFERING) & (F.get(F.array_intersect("a.hubs", "b.hubs"), F.lit(0)) == F.col("a.hub")))
+    # few bytes make much work here, so the number of tasks is given and not left to the size of the data
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = lambda table: table.repartition(tasks, "hub", "i", "j")
+    partnered = lambda side, others: cells(cells(side).alias("a").join(cells(others).alias("b"), possible, "left_semi").join(bags, "node"))
+    once = (F.col("b.label") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node"))
+    return (partnered(few, whole).alias("a").join(partnered(whole, few).alias("b"), possible & once & similar("a.bag", "b.bag", similarity))
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
 
 
