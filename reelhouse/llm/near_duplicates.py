@@ -59,7 +59,7 @@ class WordHashes(dict):
     Starts afresh when it has grown too large."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1 << 20:
+        if len(self) >= 1 << 16:
             self.clear()
         plain = "".join(filter(str.isalnum, word.lower()))
         self[word] = value = xxhash.xxh3_64_intdigest(plain) or 1 if plain else 0
