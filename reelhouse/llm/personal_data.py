@@ -72,6 +72,24 @@ class Kind:
     holds: str = ""
 
 
+#: Countries by the length of their account numbers (IBAN), those that use the format without being registered included.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI BL CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def iban_pattern() -> str:
+    """Account numbers written together or in groups of four. Each ends at its
+    country's length, so the next word is never taken for a part of it."""
+    by_length = [rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+                 + (rf"\x20?[A-Z0-9]{{{length % 4}}}" if length % 4 else "") for length, countries in IBAN_COUNTRIES.items()]
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(by_length)})\b"
+
+
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -82,8 +100,7 @@ KINDS = (
          lambda v: digit_count(v, 16, 19) & passes_luhn(v), 0.8, "card|visa|credit|payment|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]",
          lambda v: digit_count(v, 8, 15), 0.6, "phone|call|tel|fax|mobile", "+"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+\b",
-         passes_mod97, 0.8, "iban|account|konto|compte|cuenta"),
+    Kind("iban", iban_pattern(), passes_mod97, 0.8, "iban|account|konto|compte|cuenta"),
     Kind("national_id", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
          lambda v: F.lit(True), 0.3, "ssn|social security", "-"),
 )

@@ -100,6 +100,16 @@ def test_personal_data_matches_plain_rules(spark):
     assert masked[8].text == "[EMAIL] [EMAIL]" and masked[0].findings == "kept"
 
 
+def test_account_numbers_end_at_their_countrys_length(spark):
+    # made-up and documentation numbers with valid check digits, each followed by a word in capitals or a digit
+    numbers = ["BE68 5390 0754 7034", "BE68539007547034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332",
+               "PL61 1090 1014 0000 0712 1981 2874", "NO93 8601 1117 947", "GB82 WEST 1234 5698 7654 32"]
+    texts = [f"{number}{after}" for number in numbers for after in (" Please pay", " BIC", " 12 euros", ".")]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id int, text string")
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert [masked[i] for i in range(len(texts))] == ["[IBAN] Please pay", "[IBAN] BIC", "[IBAN] 12 euros", "[IBAN]."] * len(numbers)
+
+
 def test_quality_learns_the_labels_and_scores_odd_texts(spark):
     rng = np.random.default_rng(3)
     word = lambda: "".join(rng.choice(list("aeinrst"), rng.integers(2, 9)))
