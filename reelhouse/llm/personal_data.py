@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: Characters before a span in which a context word counts.
 CONTEXT_CHARS = 48
+#: Most characters between two spans of a list; what explains the first explains the second, too.
+LIST_GAP = 8
 CONTEXT_BONUS = 0.4
 MIN_SCORE = 0.5
 
@@ -109,25 +111,32 @@ SPAN = "struct<kind:string,start:bigint,end:bigint,score:double>"
 
 def spans_of(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind, in text order. The parts between matches
-    have the lengths that place each match, and end with its context. The
-    running positions are gathered as text, which is far cheaper to extend
-    than an array."""
+    have the lengths that place each match. The characters before a match,
+    earlier matches included, are carried along to look for context words. The
+    running positions, each with 1 for context or 0, are gathered as text,
+    which is far cheaper to extend than an array."""
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     between = F.split(text, kind.pattern, -1)
     matches = F.arrays_zip(found.alias("value"), F.slice(between, 1, F.size(found)).alias("before"))
+    last = lambda *parts: F.right(F.concat(*parts), F.lit(CONTEXT_CHARS))
+
+    def place(acc: Column, m: Column) -> Column:
+        start = acc["at"] + F.length(m["before"])
+        listed = F.endswith(acc["starts"], F.lit(":1,")) & (F.length(m["before"]) <= LIST_GAP)
+        explained = listed | last(acc["tail"], m["before"]).rlike(rf"(?i)\b(?:{kind.context})")
+        return F.struct((start + F.length(m["value"])).cast("bigint").alias("at"), last(acc["tail"], m["before"], m["value"]).alias("tail"),
+                        F.concat(acc["starts"], start.cast("string"), F.when(explained, ":1,").otherwise(":0,")).alias("starts"))
+
     starts = F.aggregate(
-        matches, F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("starts")),
-        lambda acc, m: F.struct(
-            (acc["at"] + F.length(m["before"]) + F.length(m["value"])).cast("bigint").alias("at"),
-            F.concat(acc["starts"], (acc["at"] + F.length(m["before"])).cast("string"), F.lit(",")).alias("starts")),
+        matches, F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("tail"), F.lit("").alias("starts")), place,
         lambda acc: F.split(F.rtrim(acc["starts"], F.lit(",")), ","))
     placed = F.filter(F.arrays_zip(starts.alias("start"), matches.alias("match")),
                       lambda m: F.coalesce(kind.confirm(m["match"]["value"]), F.lit(False)))
+    start = lambda m: F.substring_index(m["start"], ":", 1).cast("bigint")
     scored = F.transform(placed, lambda m: F.struct(
-        F.lit(kind.name).alias("kind"), m["start"].cast("bigint").alias("start"),
-        (m["start"].cast("bigint") + F.length(m["match"]["value"])).alias("end"),
-        F.when(F.right(m["match"]["before"], F.lit(CONTEXT_CHARS)).rlike(rf"(?i)\b(?:{kind.context})"),
-               F.least(F.lit(1.0), F.lit(kind.score + CONTEXT_BONUS))).otherwise(F.lit(kind.score)).alias("score")))
+        F.lit(kind.name).alias("kind"), start(m).alias("start"), (start(m) + F.length(m["match"]["value"])).alias("end"),
+        F.when(F.endswith(m["start"], F.lit(":1")), F.least(F.lit(1.0), F.lit(kind.score + CONTEXT_BONUS)))
+        .otherwise(F.lit(kind.score)).alias("score")))
     reported = F.filter(scored, lambda s: s["score"] >= MIN_SCORE)
     return (F.when(F.contains(text, F.lit(kind.holds)) & (F.size(found) > 0), reported)
             .otherwise(F.array()).cast(f"array<{SPAN}>"))

@@ -110,6 +110,15 @@ def test_account_numbers_end_at_their_countrys_length(spark):
     assert [masked[i] for i in range(len(texts))] == ["[IBAN] Please pay", "[IBAN] BIC", "[IBAN] 12 euros", "[IBAN]."] * len(numbers)
 
 
+def test_one_label_explains_a_list_of_numbers(spark):
+    numbers = [f"{i}23-45-6789" for i in range(1, 8)]  # made up
+    texts = [f"SSN: {', '.join(numbers)}", f"SSN {numbers[0]} (Ann Example), {numbers[1]}", f"SSN {numbers[0]}{' x' * 30} {numbers[1]}"]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id int, text string")
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert masked == {0: f"SSN: {', '.join(['[NATIONAL_ID]'] * 7)}", 1: "SSN [NATIONAL_ID] (Ann Example), [NATIONAL_ID]",
+                      2: f"SSN [NATIONAL_ID]{' x' * 30} {numbers[1]}"}
+
+
 def test_quality_learns_the_labels_and_scores_odd_texts(spark):
     rng = np.random.default_rng(3)
     word = lambda: "".join(rng.choice(list("aeinrst"), rng.integers(2, 9)))
