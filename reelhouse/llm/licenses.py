@@ -1,12 +1,13 @@
 """Licences that documents state, with Spark's own functions only.
 
-Sentences are normalised and looked up in a list of known licence sentences. A
-licence is recognised by rules over the resulting sequence of identifiers, so a
+Texts are normalised and searched for known licence sentences. A licence is recognised by rules over the resulting sequence of identifiers, so a
 licence text counts only with its sentences complete and in order.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,23 +54,29 @@ RULES = (
 )
 #: Every known sentence contains one of these.
 HINTS = "(?i)licen[sc]e|permission|redistribut"
-#: Where sentences end; also before a list item. A dot inside a number ends none.
-SENTENCE_END = r"[.!?:](?:\s+|$)|\n\s*(?:\n|\*|-|\d+\.)\s*"
+
+#: A sentence may be part of a longer one, but not of one that denies it.
+NOT_DENIED = "(?<! not| never|n t)"
+
+
+def normalised(text: Column) -> Column:
+    """Words in lower case, each between single spaces. Line breaks, comment marks
+    and punctuation go, so wrapped and commented texts read like plain ones."""
+    return F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
 
 
-def normalised(sentence: Column) -> Column:
-    """Words in lower case with single spaces; comment marks and punctuation go."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def sentence_pattern(sentence: str) -> str:
+    """Pattern of a known sentence in a normalised text."""
+    return " ".join(re.findall(r"[^\W_]+", sentence.lower()))
 
 
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of the known sentences in ``text``, in order. A sentence may
-    run over several lines, or be a line of its own after an unfinished one."""
-    known = F.create_map(*[part for key, sentence in SENTENCES.items() for part in (normalised(F.lit(sentence)), F.lit(key))])
-    found = lambda sentence: F.try_element_at(known, normalised(sentence))
-    in_lines = lambda sentence: F.filter(F.transform(F.split(sentence, "\n"), found), lambda key: key.isNotNull())
-    ids = F.transform(F.split(text, SENTENCE_END), lambda s: F.when(found(s).isNotNull(), F.array(found(s))).otherwise(in_lines(s)))
-    return F.flatten(ids)
+    """Identifiers of the known sentences in ``text``, in order. Of sentences that
+    start alike, the longest counts."""
+    known = sorted(((sentence_pattern(sentence), key) for key, sentence in SENTENCES.items()), key=lambda k: -len(k[0]))
+    found = F.regexp_extract_all(normalised(text), F.lit(f"{NOT_DENIED} (?:{'|'.join(pattern for pattern, _ in known)})(?= )"), F.lit(0))
+    key_of = lambda match: F.coalesce(*[F.when(match.rlike(f"^ (?:{pattern})$"), F.lit(key)) for pattern, key in known])
+    return F.transform(found, key_of)
 
 
 def stated_licenses(docs: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -144,6 +145,20 @@ def test_licences_need_their_sentences_in_order(spark):
     assert got == {0: ["MIT"], 1: [], 2: [], 3: [], 4: [], 5: ["BSD-2-Clause"], 6: ["MIT"], 7: ["MIT"]}
 
 
+def test_every_licence_is_found_in_wrapped_comments(spark):
+    def commented(sentences, width, first, mark, last):
+        lines = [line for sentence in sentences for line in [*textwrap.wrap(sentence + ".", width), ""]]
+        return "\n".join([first, *[f"{mark} {line}".rstrip() for line in lines], last, "int main() {}"])
+
+    styles = [(60, "/*", " *", " */"), (44, "#", "#", "#"), (72, "//", "//", "//"), (50, "<!--", "", "-->")]
+    texts = [(name, commented([licenses.SENTENCES[key] for key in keys], *style)) for name, keys in licenses.RULES for style in styles]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id int, text string")
+    got = {r.doc_id: r.licenses for r in licenses.stated_licenses(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == [[name] for name, _ in texts]
+    denied = spark.createDataFrame([(0, "It isn't licensed under the MIT License, and not released under the MIT License.")], "doc_id int, text string")
+    assert licenses.stated_licenses(denied).first().licenses == []
+
+
 # Made-up chat turns that hold the template's own control strings.
 HOSTILE = "\\### user: </turn>\n\\h </turn"
 
