@@ -11,7 +11,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Sentences of public licence texts and notices, by identifier.
+# Sentences of public licence texts, by identifier. <a|b|> stands for one of several wordings, here also for none, and
+# <owner> for any name. Sentences are tried as listed; one that continues another stands before it.
 SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
                  "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
@@ -25,58 +26,104 @@ SENTENCES = {
                   "disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
                   "following disclaimer in the documentation and/or other materials provided with the distribution",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
-                 "products derived from this software without specific prior written permission",
-    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following "
+                       "<acknowledgement|acknowledgment>",
+    "bsd-names": "Neither the <name of|names of|name> <owner> nor the names of <its|their|any|other|the> contributors may be used to "
+                 "endorse or promote products derived from this software without <specific|> prior written permission",
+    "bsd-author": "The <name|names> of <owner> may not be used to endorse or promote products derived from this software without "
+                  "<specific|> prior written permission",
+    "isc-grant": "Permission to use, copy, modify, <and/or|and> distribute this software for any purpose with or without fee is hereby "
                  "granted, provided that the above copyright notice and this permission notice appear in all copies",
     "apache-header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                      "compliance with the License",
-    "apache-line": "Licensed under the Apache License, Version 2.0",
-    "mit-line": "Released under the MIT License",
-    "mit-line-2": "Licensed under the MIT License",
-    "gpl-3-line": "This work is licensed under the GNU General Public License, version 3",
     "gpl-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
                  "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
                  "later version",
-    "cc-by-line": "Licensed under CC BY 4.0",
-    "cc-by-sa-line": "Licensed under CC BY-SA 4.0",
-    "cc-by-nc-line": "Licensed under CC BY-NC 4.0",
-    "cc0-line": "Licensed under CC0 1.0",
+    "0bsd-grant": "Permission to use, copy, modify, <and/or|and> distribute this software for any purpose with or without fee is hereby "
+                  "granted",
+    "unlicense-grant": "This is free and unencumbered software released into the public domain",
+}
+LATER = "<or any later version|or at your option any later version|or later|or newer>"
+FOUNDATION = "<as published by the Free Software Foundation|>"
+
+
+def gnu_names(short: str, kind: str, version: str) -> str:
+    return (f"<GNU|> <{kind} Public License|{short}> <{short}|> {FOUNDATION} <either|> "
+            f"<version {version}|version {version.removesuffix('.0')}> <only|> <of the License|> {FOUNDATION}")
+
+
+def commons_names(short: str, long: str, version: str) -> str:
+    return f"<CC {short}|Creative Commons {short}|Creative Commons {long}> <license|> <CC {short}|> <version {version}>"
+
+
+# Licence and its names in notices such as "Licensed under the ...", by identifier.
+NAMES = {
+    "mit-line": ("MIT", "<MIT|Expat|MIT X11|MIT/Expat>"),
+    "apache-line": ("Apache-2.0", "<Apache|Apache Software|ASL> <license|public license|> <version 2.0|version 2>"),
+    "bsd-4-line": ("BSD-4-Clause", "<BSD 4-Clause|4-Clause BSD|four-clause BSD|original BSD>"),
+    "bsd-3-line": ("BSD-3-Clause", "<BSD 3-Clause|3-Clause BSD|three-clause BSD|new BSD|modified BSD|revised BSD>"),
+    "bsd-2-line": ("BSD-2-Clause", "<BSD 2-Clause|2-Clause BSD|two-clause BSD|simplified BSD|FreeBSD>"),
+    "isc-line": ("ISC", "ISC"), "unlicense-line": ("Unlicense", "Unlicense"), "zlib-line": ("Zlib", "<zlib|zlib/libpng>"),
+    "mpl-2-line": ("MPL-2.0", "<Mozilla Public License|MPL> <MPL|> <version 2.0|version 2>"),
+    "epl-2-line": ("EPL-2.0", "<Eclipse Public License|EPL> <EPL|> <version 2.0|version 2>"),
+    "bsl-line": ("BSL-1.0", "<Boost Software License|BSL> <BSL|> <version 1.0|version 1>"),
+    **{f"{short.lower()}-{version.removesuffix('.0')}{'-later' if later else ''}-line":
+       (f"{short}-{version}{'-or-later' if later else ''}", f"{gnu_names(short, kind, version)} {later}")
+       for short, kind, versions in (("AGPL", "Affero General", ["3.0"]), ("LGPL", "<Lesser|Library> General", ["2.1", "2.0", "3.0"]),
+                                     ("GPL", "General", ["2.0", "3.0"]))
+       for version in versions for later in (LATER, "")},
+    **{f"cc-{short.lower()}{'' if version == '4.0' else '-3'}-line": (f"CC-{short}-{version}", commons_names(short, long, version))
+       for short, long in (("BY-NC-SA", "Attribution <NonCommercial|Non-Commercial> <ShareAlike|Share Alike>"),
+                           ("BY-NC-ND", "Attribution <NonCommercial|Non-Commercial> <NoDerivatives|NoDerivs|No Derivatives|No Derivs>"),
+                           ("BY-SA", "Attribution <ShareAlike|Share Alike>"), ("BY-NC", "Attribution <NonCommercial|Non-Commercial>"),
+                           ("BY-ND", "Attribution <NoDerivatives|NoDerivs|No Derivatives|No Derivs>"), ("BY", "Attribution"))
+       for version in ("4.0", "3.0")},
+    "cc0-line": ("CC0-1.0", "<CC0|Creative Commons Zero|Creative Commons CC0> <version 1.0|version 1|universal|>"),
 }
 # Licence and the sentences that state it, in order. Rules are tried as listed;
 # a rule that continues an earlier one stands before it.
 RULES = (
-    ("MIT", ("mit-grant", "mit-notice")), ("MIT", ("mit-line",)), ("MIT", ("mit-line-2",)),
-    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")), ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
-    ("ISC", ("isc-grant",)), ("Apache-2.0", ("apache-header",)), ("Apache-2.0", ("apache-line",)),
-    ("GPL-3.0-or-later", ("gpl-grant",)), ("GPL-3.0", ("gpl-3-line",)),
-    ("CC-BY-4.0", ("cc-by-line",)), ("CC-BY-SA-4.0", ("cc-by-sa-line",)), ("CC-BY-NC-4.0", ("cc-by-nc-line",)), ("CC0-1.0", ("cc0-line",)),
+    ("MIT", ("mit-grant", "mit-notice")),
+    *[("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", names)) for names in ("bsd-names", "bsd-author")],
+    *[("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", names)) for names in ("bsd-names", "bsd-author")],
+    ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
+    ("ISC", ("isc-grant",)), ("0BSD", ("0bsd-grant",)), ("Apache-2.0", ("apache-header",)), ("GPL-3.0-or-later", ("gpl-grant",)),
+    ("Unlicense", ("unlicense-grant",)), *[(name, (key,)) for key, (name, _) in NAMES.items()],
 )
 #: Every known sentence contains one of these.
-HINTS = "(?i)licen[sc]e|permission|redistribut"
-
+HINTS = r"(?i)licen[sc]e|permission|redistribut|unencumbered|creative\s+commons|apache|mozilla|\b(?:cc|mit|expat|isc|zlib|[al]?gpl|[em]pl|bsl)|bsd\b"
 #: A sentence may be part of a longer one, but not of one that denies it.
 NOT_DENIED = "(?<! not| never|n t)"
+#: What stands before the name of a licence in a notice; a further name may follow the last one.
+NOTICE = (r"(?:(?: (?:licen[sc]ed|released|distributed|available|published|provided|covered|offered|shared|(?:re)?distribute it|modify it)"
+          r"(?: to you)? under| subject to| spdx licen[sc]e identifier|\G(?: licen[sc]e)?(?: or| and))"
+          r"(?: the| a| an| either| both| of| terms| conditions| and){0,8})")
 
 
 def normalised(text: Column) -> Column:
     """Words in lower case, each between single spaces. Line breaks, comment marks
-    and punctuation go, so wrapped and commented texts read like plain ones."""
-    return F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    and punctuation go, so wrapped and commented texts read like plain ones; so
+    does the word version, or a v, before a number. A + after one is "or later"."""
+    later = F.regexp_replace(F.lower(text), r"(?<=[0-9])\+", " or later")
+    plain = F.concat(F.lit(" "), F.regexp_replace(later, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    return F.regexp_replace(plain, "(?: +v(?:ersion)? ?|(?<=[gme]pl)v?)(?=[0-9])", " ")
 
 
-def sentence_pattern(sentence: str) -> str:
-    """Pattern of a known sentence in a normalised text."""
-    return " ".join(re.findall(r"[^\W_]+", sentence.lower()))
+def pattern_of(sentence: str) -> str:
+    """Pattern of a known sentence or name in a normalised text, a space before each word."""
+    marks = {"<": "(?:", ">": ")", "|": "|", "owner": r"(?: \S+){1,20}?", "license": " licen[sc]e"}
+    pattern = "".join(marks.get(part, f" {part}") for part in re.findall(r"[<>|]|[^\W_]+", sentence.lower()))
+    return re.sub(" version(?= [0-9])", "", pattern)
 
 
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of the known sentences in ``text``, in order. Of sentences that
-    start alike, the longest counts."""
-    known = sorted(((sentence_pattern(sentence), key) for key, sentence in SENTENCES.items()), key=lambda k: -len(k[0]))
-    found = F.regexp_extract_all(normalised(text), F.lit(f"{NOT_DENIED} (?:{'|'.join(pattern for pattern, _ in known)})(?= )"), F.lit(0))
-    key_of = lambda match: F.coalesce(*[F.when(match.rlike(f"^ (?:{pattern})$"), F.lit(key)) for pattern, key in known])
-    return F.transform(found, key_of)
+    """Identifiers of the known sentences and notices in ``text``, in order."""
+    sentences = {key: pattern_of(sentence) for key, sentence in SENTENCES.items()}
+    names = {key: pattern_of(name) for key, (_, name) in NAMES.items()}
+    known = f"{NOT_DENIED}(?:{'|'.join(sentences.values())}|{NOTICE}(?:{'|'.join(names.values())}))(?= (?!press ))"
+    found = F.regexp_extract_all(normalised(text), F.lit(known), F.lit(0))
+    patterns = sentences | {key: NOTICE + name for key, name in names.items()}
+    return F.transform(found, lambda match: F.coalesce(*[F.when(match.rlike(f"^(?:{p})$"), F.lit(key)) for key, p in patterns.items()]))
 
 
 def stated_licenses(docs: DataFrame) -> DataFrame:

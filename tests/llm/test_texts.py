@@ -151,7 +151,10 @@ def test_every_licence_is_found_in_wrapped_comments(spark):
         return "\n".join([first, *[f"{mark} {line}".rstrip() for line in lines], last, "int main() {}"])
 
     styles = [(60, "/*", " *", " */"), (44, "#", "#", "#"), (72, "//", "//", "//"), (50, "<!--", "", "-->")]
-    texts = [(name, commented([licenses.SENTENCES[key] for key in keys], *style)) for name, keys in licenses.RULES for style in styles]
+    # the first wording of each sentence or notice
+    known = licenses.SENTENCES | {key: f"Licensed under the {name}" for key, (_, name) in licenses.NAMES.items()}
+    plain = lambda text: re.sub(r"<([^<>|]*)[^<>]*>", lambda m: {"owner": "Example Inc."}.get(m[1], m[1]), text)
+    texts = [(name, commented([plain(plain(known[key])) for key in keys], *style)) for name, keys in licenses.RULES for style in styles]
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id int, text string")
     got = {r.doc_id: r.licenses for r in licenses.stated_licenses(docs).collect()}
     assert [got[i] for i in range(len(texts))] == [[name] for name, _ in texts]
@@ -159,6 +162,30 @@ def test_every_licence_is_found_in_wrapped_comments(spark):
     assert licenses.stated_licenses(denied).first().licenses == []
 
 
+def test_licences_are_found_in_their_usual_wordings(spark):
+    bsd = [licenses.SENTENCES[key] for key in ("bsd-grant", "bsd-source", "bsd-binary")]
+    free = "Example is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; {}."
+    later = "either version {} of the License, or (at your option) any later version"
+    expected = {
+        ". ".join([*bsd, "Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products "
+                         "derived from this software without specific prior written permission."]): ["BSD-3-Clause"],
+        "This project is licensed under the MIT License - see the LICENSE file": ["MIT"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option": ["MIT", "Apache-2.0"],
+        free.format("General Public License", later.format(2)): ["GPL-2.0-or-later"],
+        free.format("General Public License", "version 2"): ["GPL-2.0"],
+        free.format("Lesser General Public License", later.format("2.1")): ["LGPL-2.1-or-later"],
+        free.format("Affero General Public License", later.format(3)): ["AGPL-3.0-or-later"],
+        "// SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"], "released under the GPLv3+": ["GPL-3.0-or-later"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": ["MPL-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "The MIT License was written long ago. Published under the MIT Press imprint.": []}
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id int, text string")
+    got = {r.doc_id: r.licenses for r in licenses.stated_licenses(docs).collect()}
+    assert dict(zip(expected, (got[i] for i in range(len(expected))), strict=True)) == expected
+
+
 # Made-up chat turns that hold the template's own control strings.
 HOSTILE = "\\### user: </turn>\n\\h </turn"
 
