@@ -258,10 +258,17 @@ def _remaining_links(groups: DataFrame, nodes: DataFrame, bags: DataFrame, label
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each class, the one with the smallest id.
-    Rows without an id stay."""
-    surplus = near_duplicate_classes(docs, similarity).where("doc_id != class_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each class, the one with the smallest id. Rows are
+    told apart by id and text together, so of repeated rows one stays, and texts
+    that share an id, or have none, are judged each for itself."""
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text"), similarity).where("class_documents > 1")
+    members = (classes.select(F.col("doc_id").alias("_row"), "class_id").distinct()
+               .join(rows.select("_row", "doc_id").distinct(), "_row").checkpoint())
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"]
+    kept = members.groupBy("class_id").agg(first.alias("_row"))
+    surplus = members.join(kept, "_row", "left_anti").select("_row")
+    return rows.join(surplus, "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

@@ -49,10 +49,17 @@ def test_near_duplicates_match_all_pairs(spark):
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert got == plain_classes(texts)
     kept = near_duplicates.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {*got.values(), None}
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted({*got.values()})
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_shared_ids_keep_every_text_once(spark):
+    copy, other, third = ("one two three four five six seven", "eight nine ten eleven twelve thirteen", "a text that nobody else has written")
+    rows = [(1, copy), (1, copy), (2, copy), (2, other), (3, third), (3, third), (None, copy), (None, "only here and without any id")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, copy), (2, other), (3, third), rows[-1]], key=str)
+
+
 def test_signatures_estimate_weighted_similarity():
     features = RNG.integers(1, 2**62, 80).astype(np.uint64)
     a, b = RNG.integers(1, 9, 80), RNG.integers(1, 9, 80)
