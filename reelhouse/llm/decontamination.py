@@ -98,9 +98,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
-    found = benchmark_matches(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows that hold a benchmark passage. Rows are told apart
+    by id and text together, so texts that share an id, or have none, are judged
+    each for itself."""
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = benchmark_matches(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(found, "_row", "left_anti").select(*docs.columns)
 
 
 def document_benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:

@@ -80,6 +80,13 @@ def test_benchmark_passages_are_found(spark):
     assert sorted(r.doc_id for r in clean.collect()) == [3, 6, 7, 8]
 
 
+def test_contaminated_texts_go_whatever_their_id(spark):
+    passage, clean, other = (" ".join(words(n)) for n in (20, 30, 40))
+    docs = spark.createDataFrame([(None, f"see {passage}"), (None, clean), (5, passage), (5, other)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    assert {(r.doc_id, r.text) for r in decontamination.drop_contaminated(docs, items).collect()} == {(None, clean), (5, other)}
+
+
 def test_exact_search_matches_plain_ranking(spark):
     vectors = RNG.normal(size=(60, 5)).round(2)
     vectors[20:45] = vectors[20]  # many ties
