@@ -1,11 +1,10 @@
 """Finding benchmark passages in documents, with Spark's own functions only.
 
 A passage is looked for in windows as long as a benchmark item. Only a window
-that shares a run of five words with an item can be similar to one, so windows
-are placed where such runs line up. Each window gets a SimHash fingerprint; an
-index over blocks of the fingerprint finds every item within a Hamming radius;
-and the exact similarity of the five-word shingles, each with its count,
-decides.
+that shares a run of five words with an item can be similar to it, so windows
+are placed where such runs line up, and compared with the items that share a
+run with the document. The exact similarity of the five-word shingles, each
+with its count, decides.
 """
 
 from __future__ import annotations
@@ -15,8 +14,6 @@ from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Two fingerprints at most 15 bits apart differ in at most one bit of one of their eight blocks.
-BLOCKS, BLOCK_BITS, RADIUS = 8, 8, 15
 
 
 def words_of(text: Column) -> Column:
@@ -31,22 +28,6 @@ def shingles_of(words: Column) -> Column:
                   ).otherwise(F.array().cast("array<bigint>"))
 
 
-def fingerprint_of(words: Column) -> Column:
-    """64-bit SimHash: each bit is the majority of that bit over the words' hashes."""
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
-
-    def with_bit(value: Column, bit: Column) -> Column:
-        ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.call_function("shiftright", h, bit).bitwiseAND(F.lit(1)).cast("int"))
-        return value.bitwiseOR(F.when(ones * 2 > F.size(words), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-                               .otherwise(F.lit(0).cast("bigint")))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("bigint"), with_bit)
-
-
-def block_of(fingerprint: Column, block: Column) -> Column:
-    return F.call_function("shiftrightunsigned", fingerprint, block * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
-
-
 def numbered(shingles: Column) -> Column:
     """Shingles with each repeat told apart, so that sets compare as bags."""
     ordered = F.array_sort(shingles)
@@ -68,28 +49,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     Whole texts are searched. Case, punctuation and white space do not count.
     Documents without an id, and empty or null texts, have no matches. Rows
     repeated with one id give one row. Other columns are ignored."""
-    items = benchmark_items(benchmark)
+    items = benchmark_items(benchmark).withColumn("item", F.xxhash64("item_id", "words"))  # an item may lack an id
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", words_of(F.col("text")).alias("words"))
 
-    runs = items.select(F.size("words").alias("length"), F.posexplode("shingles").alias("offset", "shingle")).distinct()
+    runs = items.select("item", F.size("words").alias("length"), F.posexplode("shingles").alias("offset", "shingle")).distinct()
     placed = (texts.select("doc_id", F.posexplode(shingles_of(F.col("words"))).alias("at", "shingle")).join(runs, "shingle")
-              .select("doc_id", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "length").distinct())
-    windows = placed.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("windows"))
-    cut = lambda w: F.struct(w["start"].alias("start"), F.slice(F.col("words"), w["start"] + 1, w["length"]).alias("words"))
-    windows = texts.join(windows, "doc_id").select("doc_id", F.explode(F.transform("windows", cut)).alias("w"))
-    marked = windows.select("doc_id", "w.start", "w.words").select(
-        "doc_id", "start", fingerprint_of(F.col("words")).alias("print"), numbered(shingles_of(F.col("words"))).alias("bag"))
-
-    blocks = F.sequence(F.lit(0), F.lit(BLOCKS - 1))
-    near = F.array(F.lit(0), *[F.lit(1 << bit) for bit in range(BLOCK_BITS)])  # the block itself, and one bit off
-    index = (items.select("item_id", fingerprint_of(F.col("words")).alias("item_print"),
-                          numbered(F.col("shingles")).alias("item_bag"))
-             .withColumn("block", F.explode(blocks)).withColumn("flip", F.explode(near))
-             .select("item_id", "item_print", "item_bag", "block",
-                     block_of(F.col("item_print"), F.col("block")).bitwiseXOR(F.col("flip")).alias("value")))
-    asked = marked.withColumn("block", F.explode(blocks)).withColumn("value", block_of(F.col("print"), F.col("block")))
-    found = asked.join(index, (asked.block == index.block) & (asked.value == index.value)
-                       & (F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS))
+              .select("doc_id", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "length", "item").distinct())
+    windows = placed.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("windows"), F.collect_set("item").alias("items"))
+    cut = lambda w: F.struct(w["start"].alias("start"), numbered(shingles_of(F.slice(F.col("words"), w["start"] + 1, w["length"]))).alias("bag"))
+    windows = texts.join(windows, "doc_id").select("doc_id", "items", F.explode(F.transform("windows", cut)).alias("w"))
+    asked = windows.select("doc_id", "w.start", "w.bag", F.explode("items").alias("item"))
+    found = asked.join(items.select("item", "item_id", numbered(F.col("shingles")).alias("item_bag")), "item")
     common = F.size(F.array_intersect("bag", "item_bag"))
     scored = found.select("doc_id", "item_id", "start", (common / (F.size("bag") + F.size("item_bag") - common)).alias("similarity"))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before")))

@@ -80,6 +80,16 @@ def test_benchmark_passages_are_found(spark):
     assert sorted(r.doc_id for r in clean.collect()) == [3, 6, 7, 8]
 
 
+def test_no_passage_that_is_similar_enough_is_missed(spark):
+    rng = np.random.default_rng(8)
+    word = lambda: "".join(rng.choice(list("abcdefgh"), 6))
+    items = [[word() for _ in range(40)] for _ in range(2500)]
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(row)) for i, row in enumerate(rows)], f"{name} long, text string")
+    changed = table([[word() for _ in range(4)] + item[4:] for item in items], "doc_id")  # 32 of 40 shingles in common
+    found = decontamination.benchmark_matches(changed, table(items, "item_id")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(len(items))]
+
+
 def test_contaminated_texts_go_whatever_their_id(spark):
     passage, clean, other = (" ".join(words(n)) for n in (20, 30, 40))
     docs = spark.createDataFrame([(None, f"see {passage}"), (None, clean), (5, passage), (5, other)], "doc_id long, text string")
