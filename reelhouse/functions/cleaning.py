@@ -128,6 +128,25 @@ def is_bad_value(kind: str, c) -> Column:
     return F.lit(False)
 
 
+# Types that inference tries in this order, each with a bit of its own.
+INFERRED_TYPES = {"int": 1, "bigint": 2, "double": 4, "boolean": 8}
+
+
+def type_evidence(c) -> Column:
+    """Aggregate over a raw column: the bits of the types that all its values
+    read as. The NULL marker and empty fields do not count; a column without
+    other values gives NULL."""
+    v = marker_to_null(c)
+    number = F.when(~v.rlike(DECIMAL_PATTERN), 0).when(~v.rlike(INT_PATTERN), 4).when(
+        v.try_cast("int").isNotNull(), 1 | 2 | 4).when(v.try_cast("bigint").isNotNull(), 2 | 4).otherwise(4)
+    return F.bit_and(F.when(F.lower(v).isin("true", "false"), 8).when(v.isNotNull(), number))
+
+
+def inferred_type(evidence: Column) -> Column:
+    """The first of the inferred types that ``evidence`` holds, else string."""
+    return F.coalesce(*[F.when(evidence.bitwiseAND(bit) != 0, name) for name, bit in INFERRED_TYPES.items()], F.lit("string"))
+
+
 def is_header_row(spec: specs.TableSpec) -> Column:
     """A repeated header line: its first field equals its own column name."""
     return F.col(spec.first.raw).eqNullSafe(F.lit(spec.first.raw))

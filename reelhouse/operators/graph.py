@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.session import shared_dir
+from reelhouse.sources.parquet import stored
 
 
 def _freeze(df: DataFrame) -> DataFrame:
@@ -107,3 +108,44 @@ def connected_components(members: DataFrame, node: str = "nconst", group: str =
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(F.col("node").alias(node), F.col("label").alias("component_id"),
                                               "component_size")
+
+
+def influence_scores(members: DataFrame, node: str = "nconst", group: str = "tconst", passed_on: float = 0.85,
+                     tolerance: float = 0.01) -> DataFrame:
+    """How central each node is: the node, its ``groups`` and a ``score``. All
+    scores sum to 1.
+
+    A node shares its score equally among its groups, and a group shares what it
+    gets equally among its nodes. A score is ``passed_on`` times what the node
+    receives, plus an equal part of the rest. Each score is within ``tolerance``
+    of the exact solution, as a share of it.
+
+    Plain repetition closes in on the solution by ``passed_on`` a round. Rounds
+    here combine the last two states with Chebyshev's weights, which more than
+    halves the distance each time: the exchange is symmetric and never negative,
+    so its eigenvalues lie between 0 and ``passed_on``. What bounds the error is
+    the score per group: one exchange only averages it, so a difference shrinks
+    by ``passed_on`` everywhere."""
+    edges = stored(members.select(node, group).dropna().distinct(), "memberships")
+    state = stored(edges.groupBy(node).agg(F.count(F.lit(1)).alias("groups")), "influence")
+    nodes = state.count()
+    if not nodes:
+        return state.withColumn("score", F.lit(0.0))
+    state = state.select(node, "groups", F.lit(1 / nodes).alias("score"), F.lit(1 / nodes).alias("before"))
+    centre = 2 / (2 - passed_on)
+    spread, weight = passed_on / (2 - passed_on), 1.0
+    while True:
+        offers = edges.join(state.select(node, (F.col("score") / F.col("groups")).alias("share")), node)
+        shares = offers.groupBy(group).agg(F.avg("share").alias("share"))
+        received = edges.join(shares, group).groupBy(node).agg(
+            ((1 - passed_on) / nodes + passed_on * F.sum("share")).alias("next"))
+        state = stored(state.join(received, node), "influence")
+        change, least = state.agg(F.max(F.abs(F.col("next") - F.col("score")) / F.col("groups")),
+                                  F.min(F.col("next") / F.col("groups"))).first()
+        error = change * passed_on / (1 - passed_on)
+        if error <= tolerance * (least - error):
+            return state.select(node, "groups", F.col("next").alias("score"))
+        step = centre * (F.col("next") - F.col("score")) + F.col("score")
+        state = state.select(node, "groups", (weight * step + (1 - weight) * F.col("before")).alias("score"),
+                             F.col("score").alias("before"))
+        weight = 1 / (1 - spread ** 2 / 2) if weight == 1 else 1 / (1 - spread ** 2 * weight / 4)

@@ -217,11 +217,9 @@ def guarded_update(spark: SparkSession, raw: DataFrame, spec: specs.TableSpec, t
     return spec.name, old, new, "replaced" if accepted else "kept", new if accepted else old
 
 
-def guarded_refresh(spark: SparkSession, raw_dir: str, max_drop: str = "0.1") -> DataFrame:
-    """Publish the older dumps of a snapshot folder, offer the newer ones, and
-    report the decision per table."""
-    dest = fresh_dir(spark, "guarded")
-
+def guarded_catalogue(spark: SparkSession, raw_dir: str, dest: str, max_drop: str = "0.1") -> DataFrame:
+    """Publish the older dumps of a snapshot folder as versioned tables under
+    ``dest``, offer the newer ones, and report the decision per table."""
     def one(spec: specs.TableSpec) -> tuple:
         table = f"{dest}/{spec.name}"
         published = clean_for_publish(dumps.read_raw(spark, raw_dir, spec.raw_name), spec)
@@ -233,6 +231,11 @@ def guarded_refresh(spark: SparkSession, raw_dir: str, max_drop: str = "0.1") ->
     return spark.createDataFrame(decisions, "table_name string, old_rows bigint, new_rows bigint, decision string, rows bigint")
 
 
+def guarded_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Decisions of a guarded refresh into a fresh folder."""
+    return guarded_catalogue(spark, raw_dir, fresh_dir(spark, "guarded"))
+
+
 def refresh_catalogue_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Refresh into a fresh folder and report row counts."""
     return refresh_catalogue(spark, raw_dir, fresh_dir(spark, "catalogue"))

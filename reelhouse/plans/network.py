@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.operators.graph import bfs_distances, connected_components
+from reelhouse.operators.graph import bfs_distances, connected_components, influence_scores
 from reelhouse.plans import ingest
 
 DEFAULT_SOURCE = "nm0000003"
@@ -22,6 +22,12 @@ def collaboration_components(credits: DataFrame) -> DataFrame:
     return connected_components(credits.select("tconst", "nconst"))
 
 
+def person_influence(credits: DataFrame) -> DataFrame:
+    """Every credited person with their number of titles and how central they
+    are among people linked by shared titles; all scores sum to 1."""
+    return influence_scores(credits.select("tconst", "nconst")).withColumnRenamed("groups", "titles")
+
+
 def collaboration_distance_job(spark: SparkSession, raw_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     credits = ingest.published_tables(spark, raw_dir, ["title_principals"])["title_principals"]
     return collaboration_distance(credits, source)
@@ -32,6 +38,10 @@ def collaboration_components_job(spark: SparkSession, raw_dir: str) -> DataFrame
     return collaboration_components(credits)
 
 
+def person_influence_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return person_influence(ingest.published_tables(spark, raw_dir, ["title_principals"])["title_principals"])
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB): keyed recursion keeps one row per person, and each
 # round extends only from the rows the previous round added or lowered.

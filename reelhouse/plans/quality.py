@@ -120,32 +120,17 @@ def column_type_profile(raw: DataFrame, spec: specs.TableSpec) -> DataFrame:
     declared clean type, and how many distinct-row values the declared
     type's cleaning turns into NULL.
 
-    Each distinct row is turned into one (column, value) row per field and a
-    single small aggregate per column does the rest; the stacking happens
-    inside each task, right before the partial aggregation, so nothing
-    wider than the distinct rows is shuffled."""
+    All columns are counted side by side in one aggregate over the distinct
+    rows, so each task sends on a single row."""
     rows = ingest.drop_header_lines(raw.select(*spec.raw_columns), spec).distinct()
-    cells = rows.select(F.explode(F.array(*[
-        F.struct(F.lit(f.raw).alias("column_name"), F.lit(f.kind).alias("kind"), F.col(f.raw).alias("v"),
-                 cleaning.is_bad_value(f.kind, F.col(f.raw)).alias("bad"))
-        for f in spec.fields])).alias("c")).select("c.*")
-    v = F.when(_present("v"), F.col("v"))
-    is_int = v.rlike(cleaning.INT_PATTERN)
-    per_column = cells.groupBy("column_name", "kind").agg(
-        F.count(v).alias("n"),
-        F.count_if(is_int & v.try_cast("int").isNotNull()).alias("ints"),
-        F.count_if(is_int & v.try_cast("bigint").isNotNull()).alias("bigints"),
-        F.count_if(v.rlike(cleaning.DECIMAL_PATTERN)).alias("doubles"),
-        F.count_if(F.lower(v).isin("true", "false")).alias("booleans"),
-        F.count_if("bad").alias("nonconforming"))
-    n = F.col("n")
-    inferred = (F.when(n == 0, "string").when(F.col("ints") == n, "int").when(F.col("bigints") == n, "bigint")
-                .when(F.col("doubles") == n, "double").when(F.col("booleans") == n, "boolean")
-                .otherwise("string"))
-    declared = F.coalesce(*[F.when(F.col("kind") == k, F.lit(t)) for k, t in DECLARED_TYPE_NAMES.items()])
-    return per_column.select(F.lit(spec.raw_name).alias("table_name"), "column_name",
-                             inferred.alias("inferred_type"), declared.alias("declared_type"),
-                             F.col("nonconforming").cast("bigint").alias("nonconforming"))
+    counts = rows.agg(*[F.struct(cleaning.type_evidence(f.raw).alias("evidence"),
+                                 F.count_if(cleaning.is_bad_value(f.kind, f.raw)).alias("bad")).alias(f.raw)
+                        for f in spec.fields])
+    columns = F.array(*[F.struct(F.lit(f.raw).alias("column_name"),
+                                 cleaning.inferred_type(F.col(f.raw)["evidence"]).alias("inferred_type"),
+                                 F.lit(DECLARED_TYPE_NAMES[f.kind]).alias("declared_type"),
+                                 F.col(f.raw)["bad"].alias("nonconforming")) for f in spec.fields])
+    return counts.select(F.lit(spec.raw_name).alias("table_name"), F.explode(columns).alias("c")).select("table_name", "c.*")
 
 
 def inferred_column_types(spark: SparkSession, raw_dir: str) -> DataFrame:

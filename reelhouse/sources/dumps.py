@@ -120,6 +120,17 @@ def read_tsv_inferred(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
+def read_by_header(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A dump with the columns that its own header names, in its order, every
+    field as text: ``<name>.parquet`` or a folder ``<name>`` of tab-separated
+    files. No catalogue table is needed for ``name``."""
+    try:
+        return spark.read.parquet(parquet_path(base, name))
+    except AnalysisException:
+        return (spark.read.options(**TSV_OPTIONS).option("header", "true").option("nullValue", _NEVER)
+                .option("emptyValue", "").csv(tsv_path(base, name)))
+
+
 def write_tsv(df: DataFrame, path: str, compression: str = "gzip",
               files: int | None = None) -> None:
     """Write a raw table as tab-separated text with a header line per file.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.session import fresh_dir
+
 DEFAULT_CODEC = "snappy"
 
 
@@ -25,5 +27,14 @@ def keyed_repartition(df: DataFrame, key, files: int | None = None) -> DataFrame
     return df.repartition(files, *keys) if files else df.repartition(*keys)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new folder of the shared one and read back. This
+    cuts its lineage, and the planner then knows its size: it broadcasts the
+    table only if that is small, and splits the hot keys of a join with it."""
+    path = fresh_dir(df.sparkSession, purpose)
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)

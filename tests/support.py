@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_TABLES = ("name_basics_raw", "title_akas_raw", "title_basics_raw", "title_crew_raw",
+RAW_TABLES = ("title_basics_next", "name_basics_raw", "title_akas_raw", "title_basics_raw", "title_crew_raw",
               "title_episode_raw", "title_principals_raw", "title_ratings_raw", "ratings_feed")
 
 
@@ -42,6 +42,8 @@ def norm(v, digits: int = 6):
         return round(v, digits) + 0.0
     if isinstance(v, Decimal):
         return round(float(v), digits) + 0.0
+    if hasattr(v, "asDict"):
+        return norm(v.asDict(), digits)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
     if isinstance(v, dt.datetime):
@@ -50,8 +52,6 @@ def norm(v, digits: int = 6):
         return v.astimezone(dt.timezone.utc).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
-    if hasattr(v, "asDict"):
-        return tuple(norm(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x, digits)) for k, x in v.items()))
     return v
