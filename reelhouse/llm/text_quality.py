@@ -25,6 +25,8 @@ STATISTICS = ("log_chars", "word_length", "upper", "digits", "marks", "symbols",
 #: Share of the pooled covariance in each label's, and of its diagonal in both.
 POOLED, DIAGONAL = 0.2, 0.05
 THRESHOLD = 0.3
+#: Labelled documents that a discriminant is fitted to, about; of more, an even sample is taken.
+FITTED_DOCUMENTS = 50_000
 #: Ordinary prose added to every text before shares are taken, so that a few odd characters in a short text say little.
 TYPICAL_CHARS, TYPICAL_WORDS = 120, 20
 UPPER, LETTER, DIGIT, SPACE, MARK, SYMBOL = range(6)
@@ -57,8 +59,8 @@ def document_statistics(text: str) -> np.ndarray:
     visible = max(1, len(codes) - classes[SPACE])
     words = text.split()
     lines = [line for line in text.split("\n") if line.strip()]
-    common = np.bincount(np.minimum(codes, 0xFFFF))
-    common[[9, 10, 13, 32]] = 0 if len(common) > 32 else common[[9, 10, 13, 32]]
+    common = np.bincount(np.minimum(codes, 0xFFFF), minlength=33)
+    common[[9, 10, 13, 32]] = 0
     share = lambda count, typical=0.0: np.sqrt((count + typical * TYPICAL_CHARS) / (visible + TYPICAL_CHARS))
     repeated = lambda items: np.sqrt((len(items) - len(set(items))) / (len(items) + TYPICAL_WORDS))
     closed = sum(line.rstrip()[-1] in ".!?…\"'" for line in lines)
@@ -155,11 +157,16 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def fit_document_quality(docs: DataFrame, labels: DataFrame) -> Discriminant:
-    """Fit to the labelled documents that are not held out. Documents with null
-    ids have no label."""
+def fit_document_quality(docs: DataFrame, labels: DataFrame, documents: int = FITTED_DOCUMENTS) -> Discriminant:
+    """Fit to the labelled documents that are not held out, or to an even sample of
+    about ``documents`` of them, chosen by id. Documents with null ids have no label.
+
+    The sample is small whatever the corpus holds, so it is sent to the documents
+    and no text is moved."""
     train = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    return fit_quality(docs.select("doc_id", "text").join(train, "doc_id"))
+    if (found := train.count()) > documents:
+        train = train.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(documents / found * (1 << 30)))
+    return fit_quality(docs.select("doc_id", "text").join(F.broadcast(train), "doc_id"))
 
 
 def score_documents(docs: DataFrame, model: Discriminant) -> DataFrame:
