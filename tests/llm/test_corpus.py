@@ -71,10 +71,10 @@ def test_benchmark_passages_are_found(spark):
     items = {1: " ".join(words(40)), 2: " ".join(words(15)), 3: "too short", 4: None}
     around = lambda passage: " ".join([*words(30), passage, *words(30)])
     docs = {1: around(items[1]), 2: around(edited(items[1].upper(), 0) + ","), 3: around(items[1][:120]), 4: around(items[2]) + " " + items[1],
-            5: items[2], 6: around("too short"), 7: None, 8: ""}
+            5: items[2], 6: around("too short"), 7: None, 8: "", 9: "Too short!"}
     table = lambda rows, name: spark.createDataFrame([(i, t, 0) for i, t in rows.items()], f"{name} long, text string, start int")
     found = decontamination.benchmark_matches(table(docs, "doc_id"), table(items, "item_id")).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1), (4, 1), (4, 2), (5, 2)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1), (4, 1), (4, 2), (5, 2), (9, 3)}
     assert {r.doc_id: r.start for r in found if r.item_id == 1 and r.similarity == 1} == {1: 30, 4: 75}
     clean = decontamination.drop_contaminated(table(docs, "doc_id"), table(items, "item_id"))
     assert sorted(r.doc_id for r in clean.collect()) == [3, 6, 7, 8]
