@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.rows import unused_name
 from reelhouse.operators.graph import link_components
 from reelhouse.session import shared_dir
 
@@ -261,14 +262,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     """``docs`` with one row of each class, the one with the smallest id. Rows are
     told apart by id and text together, so of repeated rows one stays, and texts
     that share an id, or have none, are judged each for itself."""
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text"), similarity).where("class_documents > 1")
-    members = (classes.select(F.col("doc_id").alias("_row"), "class_id").distinct()
-               .join(rows.select("_row", "doc_id").distinct(), "_row").checkpoint())
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"]
-    kept = members.groupBy("class_id").agg(first.alias("_row"))
-    surplus = members.join(kept, "_row", "left_anti").select("_row")
-    return rows.join(surplus, "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
+    row, check = unused_name(docs, "row"), unused_name(docs, "check")
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text")).withColumn(check, F.xxhash64(F.lit(1), "text", "doc_id"))
+    classes = near_duplicate_classes(rows.select(F.col(row).alias("doc_id"), "text"), similarity).where("class_documents > 1")
+    members = (classes.select(F.col("doc_id").alias("row"), "class_id").distinct()
+               .join(rows.select(F.col(row).alias("row"), F.col(check).alias("check"), "doc_id").distinct(), "row").checkpoint())
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"]
+    kept = members.groupBy("class_id").agg(first.alias("row"))
+    # among billions of rows, a few unrelated ones share a 64-bit hash; which of them is the copy is unknown, so all stay
+    shared = members.groupBy("row").agg(F.min("check").alias("a"), F.max("check").alias("b")).where("a != b")
+    surplus = members.join(kept, "row", "left_anti").join(shared, "row", "left_anti").select(F.col("row").alias(row))
+    return rows.join(surplus, row, "left_anti").dropDuplicates([row, check]).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.rows import unused_name
+
 #: Characters before a span in which a context word counts.
 CONTEXT_CHARS = 48
 #: Most characters between two spans of a list; what explains the first explains the second, too.
@@ -106,6 +108,8 @@ KINDS = (
     Kind("national_id", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
          lambda v: F.lit(True), 0.3, "ssn|social security", "-"),
 )
+#: Characters of the blocks that a text is cut into for masking.
+BLOCK_CHARS = 1000
 SPAN = "struct<kind:string,start:bigint,end:bigint,score:double>"
 
 
@@ -154,25 +158,42 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "finding
 
 def masked(text: Column, findings: Column) -> Column:
     """``text`` with every found span replaced by its kind in square brackets;
-    overlapping spans become one, named for the one that starts first."""
+    overlapping spans become one, named for the one that starts first.
+
+    Finding a place in a text means walking there from its start. So the text is
+    first cut into blocks, and what stands between two spans is read from the
+    blocks that it lies in. The time grows with the text, not with its square."""
     ordered = F.array_sort(F.transform(findings, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    until = lambda at, start: F.substr(text, (at + 1).cast("int"), (start - at).cast("int"))
-    state = F.aggregate(
-        ordered, F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out")),
+    # one entry for each span that starts behind all spans before it: the end of those, its start, its name
+    entry = lambda at, start, name: F.concat_ws(":", at, start, name)
+    entries = F.aggregate(
+        ordered, F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("list")),
         lambda acc, s: F.struct(
             F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(s["start"] < acc["at"], acc["out"])
-            .otherwise(F.concat(acc["out"], until(acc["at"], s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]")))
-            .alias("out")),
-        lambda acc: F.concat(acc["out"], F.substr(text, (acc["at"] + 1).cast("int"))))
-    return F.when(F.size(findings) > 0, state).otherwise(text)
+            F.when(s["start"] < acc["at"], acc["list"])
+            .otherwise(F.concat(acc["list"], entry(acc["at"], s["start"], F.concat(F.lit("["), F.upper(s["kind"]), F.lit("],"))))).alias("list")),
+        lambda acc: F.split(F.concat(acc["list"], entry(acc["at"], F.length(text), F.lit(""))), ","))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+
+    def piece(blocks: Column, entry: Column) -> Column:
+        field = F.split(entry, ":")
+        start, end = field[0].cast("int"), field[1].cast("int")
+        first = F.floor(start / BLOCK_CHARS).cast("int")
+        around = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK_CHARS).cast("int") - first + 1), "")
+        return F.concat(F.substr(around, start - first * BLOCK_CHARS + 1, end - start), field[2])
+
+    # as a field of an array's only element, the blocks are cut once and not for every span
+    both = F.transform(F.array(F.struct(blocks.alias("blocks"), entries.alias("entries"))),
+                       lambda b: F.array_join(F.transform(b["entries"], lambda e: piece(b["blocks"], e)), ""))
+    return F.when(F.size(findings) > 0, both[0]).otherwise(text)
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in text masked, all other columns as they
     are. A null text stays null."""
-    found = find_personal_data(docs, into="_findings")
-    return found.withColumn("text", masked(F.col("text"), F.col("_findings"))).select(*docs.columns)
+    findings = unused_name(docs, "findings")
+    found = find_personal_data(docs, into=findings)
+    return found.withColumn("text", masked(F.col("text"), F.col(findings))).select(*docs.columns)
 
 
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
