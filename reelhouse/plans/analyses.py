@@ -21,6 +21,7 @@ from reelhouse.operators.relational import (distinct_values, multiset_difference
                                             round_floats, top_per_group)
 from reelhouse.plans import ingest
 from reelhouse.sources import dumps, specs
+from reelhouse.sources.parquet import stored
 
 PERFORMER_PROFESSIONS = ("actor", "actress")
 
@@ -34,8 +35,8 @@ def performer_ratings(names: DataFrame, ratings: DataFrame) -> DataFrame:
         & F.arrays_overlap("primary_profession", F.array(*[F.lit(p) for p in PERFORMER_PROFESSIONS])))
     known_for = performers.select("nconst", "primary_name", "primary_profession",
                                   F.explode("known_for_titles").alias("tconst"))
-    # one title can be known-for by a large share of all people; its rows are
-    # spread over several tasks instead of meeting its rating in one
+    # One title can be known-for by a large share of all people. Adaptive execution deals its rows to
+    # several tasks if ``ratings`` is read from files and not from buckets or an aggregation.
     rated = known_for.join(ratings.select("tconst", "average_rating", "num_votes"), "tconst")
     return (rated.groupBy("nconst", "primary_name", "primary_profession")
             .agg(F.avg("average_rating").alias("avg_rating_best_known_for"),
@@ -75,8 +76,8 @@ def crew_counts(crew: DataFrame, principals: DataFrame, categories: list | None
 
 
 def performer_ratings_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    t = ingest.published_tables(spark, raw_dir, ["name_basics", "title_ratings"])
-    return performer_ratings(t["name_basics"], t["title_ratings"])
+    names = ingest.published_tables(spark, raw_dir, ["name_basics"])["name_basics"]
+    return performer_ratings(names, ingest.published_files(spark, raw_dir, "title_ratings"))
 
 
 def top_episodes_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def preview_rows_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 def performer_ratings_tsv(spark: SparkSession, raw_dir: str, fmt: str = "auto") -> DataFrame:
     t = ingest.raw_clean_tables(spark, raw_dir, ["name_basics", "title_ratings"], fmt, columns={
         "name_basics": ["primary_name", "primary_profession", "known_for_titles"]})
-    return performer_ratings(t["name_basics"], t["title_ratings"])
+    return performer_ratings(t["name_basics"], stored(t["title_ratings"], "ratings"))
 
 
 def top_episodes_tsv(spark: SparkSession, raw_dir: str, fmt: str = "auto") -> DataFrame:

@@ -13,9 +13,9 @@ Cleaning rules shared by all seven tables:
 * text is kept byte for byte.
 
 Each table is cleaned by one ``select`` over the raw rows. When a table is
-published, the rows are first hashed on the table key into its output files;
-the duplicate removal that follows groups rows that already sit in the same
-partition, so the whole publish costs a single shuffle.
+published, the rows are first hashed on the table key; the duplicate removal
+that follows groups rows that already sit in the same partition. A table with
+a set number of files is then hashed once more, into these.
 """
 
 from __future__ import annotations
@@ -51,19 +51,21 @@ def clean(raw: DataFrame, spec: specs.TableSpec, dedupe: bool = True,
 
     Copies are removed after typing, with rows hashed on the clean key, so a
     later join or aggregation on that key reuses this partitioning instead
-    of shuffling again. Rows with equal keys are exact copies in these
-    dumps, so removing copies of typed rows keeps the same rows as removing
-    exact raw repeats. ``columns`` keeps only the named clean columns plus
+    of shuffling again. Rows with equal raw keys are exact copies in these
+    dumps; parts of the key that typing may turn to NULL are compared as they
+    were in the dump. ``columns`` keeps only the named clean columns plus
     the key, so only what the caller reads is shuffled."""
     fields = list(spec.fields)
     if columns is not None:
         wanted = set(columns) | set(spec.key)
         fields = [f for f in spec.fields if f.clean in wanted]
     rows = drop_header_lines(raw.select(*[f.raw for f in fields]), spec)
-    typed = rows.select(*[cleaning.typed(f.kind, F.col(f.raw)).alias(f.clean) for f in fields])
-    if dedupe:
-        typed = keyed_repartition(typed, spec.first.clean).dropDuplicates()
-    return typed
+    typed = [cleaning.typed(f.kind, F.col(f.raw)).alias(f.clean) for f in fields]
+    if not dedupe:
+        return rows.select(*typed)
+    as_dumped = [F.col(f.raw).alias(f"dumped {f.raw}") for f in fields if f.clean in spec.key and f.kind != specs.TEXT]
+    distinct = keyed_repartition(rows.select(*typed, *as_dumped), spec.first.clean).dropDuplicates()
+    return distinct.select(*[f.clean for f in fields])
 
 
 def clean_for_publish(raw: DataFrame, spec: specs.TableSpec, files: int | None = None) -> DataFrame:
@@ -188,15 +190,6 @@ def refresh_history(spark: SparkSession, history: str) -> DataFrame:
         F.when(previous > 0, F.col("rows") / previous).alias("ratio"))
 
 
-def catalogue_refresh_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Refresh a catalogue twice from the snapshot, as two consecutive runs
-    would, recording both, and report the history."""
-    work = fresh_dir(spark, "refresh_history")
-    for _ in range(2):
-        refresh_catalogue(spark, raw_dir, f"{work}/catalogue", history=f"{work}/history")
-    return refresh_history(spark, f"{work}/history")
-
-
 def next_dump(spark: SparkSession, raw_dir: str, spec: specs.TableSpec) -> DataFrame:
     """The newer dump of a table kept beside the older one, its columns matched
     by name: unknown ones are left out, missing ones are NULL."""
@@ -236,6 +229,17 @@ def guarded_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     return guarded_catalogue(spark, raw_dir, fresh_dir(spark, "guarded"))
 
 
+def catalogue_refresh_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Refresh a catalogue from the older and then from the newer dumps of a
+    snapshot folder, recording both, and report the history."""
+    work = fresh_dir(spark, "refresh_history")
+    for spec in specs.CATALOGUE:
+        write_parquet(next_dump(spark, raw_dir, spec), dumps.parquet_path(f"{work}/newer", spec.raw_name))
+    for snapshot in (raw_dir, f"{work}/newer"):
+        refresh_catalogue(spark, snapshot, f"{work}/catalogue", history=f"{work}/history")
+    return refresh_history(spark, f"{work}/history")
+
+
 def refresh_catalogue_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Refresh into a fresh folder and report row counts."""
     return refresh_catalogue(spark, raw_dir, fresh_dir(spark, "catalogue"))
@@ -244,7 +248,7 @@ def refresh_catalogue_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 # Published copies made by the jobs of this application, per snapshot folder,
 # so that analyses over Parquet publish each table once per application.
 # A copy belongs to the state of its dump's files, so a replaced dump is published anew.
-_published: dict[tuple[str, str, str], tuple[str, str]] = {}
+_published: dict[tuple[str, str, str], tuple[str, str, str]] = {}
 
 
 def dump_state(spark: SparkSession, raw_dir: str, raw_name: str) -> str:
@@ -282,14 +286,14 @@ def published_tables(spark: SparkSession, raw_dir: str, names) -> dict[str, Data
 
     def one(spec: specs.TableSpec) -> str:
         key, state = (app, raw_dir, spec.name), dump_state(spark, raw_dir, spec.raw_name)
-        known, table = _published.get(key, (None, None))
+        known, table, _ = _published.get(key, (None, None, None))
         if known != state:
             if table:  # the copy of the replaced dump, made by this application
                 spark.sql(f"DROP TABLE IF EXISTS {table}")
             table = f"published_{uuid.uuid4().hex[:12]}_{spec.name}"
-            publish_bucketed(dumps.read_raw(spark, raw_dir, spec.raw_name), spec, table,
-                             f"{fresh_dir(spark, 'published')}/{spec.name}", buckets)
-            _published[key] = state, table
+            path = f"{fresh_dir(spark, 'published')}/{spec.name}"
+            publish_bucketed(dumps.read_raw(spark, raw_dir, spec.raw_name), spec, table, path, buckets)
+            _published[key] = state, table, path
         return table
 
     wanted = [specs.spec_for(n) for n in names]
@@ -297,6 +301,14 @@ def published_tables(spark: SparkSession, raw_dir: str, names) -> dict[str, Data
         return {spec.name: spark.table(table) for spec, table in zip(wanted, pool.map(one, wanted), strict=True)}
 
 
+def published_files(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    """One of the published copies, read as plain Parquet files. For the smaller
+    side of a join on hot keys: Spark splits a hot key only when both sides
+    come straight from a shuffle, which buckets avoid."""
+    published_tables(spark, raw_dir, [name])
+    return spark.read.parquet(_published[spark.sparkContext.applicationId, raw_dir, specs.spec_for(name).name][2])
+
+
 def raw_clean_tables(spark: SparkSession, raw_dir: str, names, fmt: str = "auto",
                      columns: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
     """The named tables cleaned straight from the raw dumps, without

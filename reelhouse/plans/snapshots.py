@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from reelhouse.functions.text import text_key
 from reelhouse.operators.graph import connected_components
 from reelhouse.plans import ingest
 from reelhouse.sources import dumps, specs
+from reelhouse.sources.parquet import stored
 
 
 def table_diff(old: DataFrame, new: DataFrame, key: str, kind: str) -> DataFrame:
@@ -52,35 +51,37 @@ def catalogue_snapshot_diff_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 # Person records of one real person
 
 
-def person_blocks(names: DataFrame, credits: DataFrame) -> DataFrame:
-    """Evidence that records may denote one person, as (block, nconst) rows.
-
-    A dated record joins the block of its normalized name and birth year.
-    An undated record joins one block per title it is credited on or known
-    for, shared only with undated records of the same normalized name, so a
-    record without a year never bridges two people with different years."""
-    keyed = names.where(F.col("primary_name").isNotNull()).select(
-        "nconst", "birth_year", "known_for_titles",
-        text_key("primary_name", drop_quotes=True).alias("name_key"))
-    keyed = keyed.where(F.col("name_key") != "")
-    dated = keyed.where(F.col("birth_year").isNotNull()).select(
-        F.concat_ws("|", F.lit("born"), "name_key", F.col("birth_year").cast("string")).alias("block"), "nconst")
-    undated = keyed.where(F.col("birth_year").isNull())
-    known = undated.select("nconst", "name_key", F.explode(F.array_remove("known_for_titles", "")).alias("tconst"))
-    credited = credits.select("nconst", "tconst").distinct().join(undated.select("nconst", "name_key"), "nconst")
-    titled = known.unionByName(credited.select("nconst", "name_key", "tconst")).select(
-        F.concat_ws("|", F.lit("title"), "name_key", "tconst").alias("block"), "nconst")
-    alone = keyed.select(F.concat_ws("|", F.lit("self"), "nconst").alias("block"), "nconst")
-    return reduce(lambda a, b: a.unionByName(b), [dated, titled, alone])
-
-
 def person_entity_resolution(names: DataFrame, credits: DataFrame) -> DataFrame:
     """Every named person record with the smallest id of the records judged to
-    denote the same real person, and how many records that person has."""
-    blocks = person_blocks(names, credits)
-    groups = connected_components(blocks, node="nconst", group="block")
-    return groups.select("nconst", F.col("component_id").alias("entity_id"),
-                         F.col("component_size").alias("records"))
+    denote the same real person, and how many records that person has.
+
+    Records of one normalized name and birth year are one person. Records of one
+    name without a birth year are one person when they share a title that they are
+    credited on or known for. Such a group belongs to the dated person of its name
+    with whom it shares a title, if there is just one; so two dated people never
+    become one."""
+    keyed = names.where(F.col("primary_name").isNotNull()).select(
+        "nconst", "birth_year", "known_for_titles", text_key("primary_name", drop_quotes=True).alias("name_key"))
+    keyed = stored(keyed.where(F.col("name_key") != ""), "named-people")
+    known = keyed.select("nconst", "birth_year", "name_key", F.explode("known_for_titles").alias("tconst")).where(F.col("tconst") != "")
+    credited = credits.select("nconst", "tconst").distinct().join(keyed.drop("known_for_titles"), "nconst")
+    titled = stored(known.unionByName(credited).distinct(), "titles-of-people")
+
+    undated = titled.where(F.col("birth_year").isNull() & F.col("tconst").isNotNull())
+    blocks = undated.select(F.concat_ws("|", F.lit("title"), "name_key", "tconst").alias("block"), "nconst").unionByName(
+        keyed.where(F.col("birth_year").isNull()).select(F.concat_ws("|", F.lit("self"), "nconst").alias("block"), "nconst"))
+    groups = connected_components(blocks, node="nconst", group="block").select("nconst", F.col("component_id").alias("group"))
+    dated = titled.where(F.col("birth_year").isNotNull()).select("name_key", "tconst", F.col("birth_year").alias("year")).distinct()
+    fitting = (undated.join(groups, "nconst").select("group", "name_key", "tconst").distinct().join(dated, ["name_key", "tconst"])
+               .groupBy("group").agg(F.min("year").alias("year"), F.max("year").alias("latest")).where("year = latest"))
+
+    people = keyed.select("nconst", "name_key", "birth_year").join(groups.join(fitting, "group", "left"), "nconst", "left")
+    year = F.coalesce("birth_year", "year")
+    person = F.when(year.isNotNull(), F.struct("name_key", year.cast("string").alias("of"))).otherwise(
+        F.struct("name_key", F.col("group").alias("of")))
+    people = people.select("nconst", person.alias("person"))
+    merged = people.groupBy("person").agg(F.min("nconst").alias("entity_id"), F.count(F.lit(1)).alias("records"))
+    return people.join(merged, "person").select("nconst", "entity_id", "records")
 
 
 def person_entity_resolution_job(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -121,3 +121,102 @@ def test_bucketed_working_copies_join_without_shuffle(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "Bucketed: true" in plan
     assert "Exchange" not in plan
+
+
+def test_unreadable_orderings_do_not_merge_credits(spark, scratch):
+    # made-up credits of one title: two with unreadable orderings, and an exact copy
+    credits = [("tt1", "1st", "nm1", "actor", None, None), ("tt1", "2nd", "nm2", "actor", None, None),
+               ("tt1", "2nd", "nm2", "actor", None, None)]
+    for spec, rows in ((specs.TITLE_PRINCIPALS, credits), (specs.TITLE_CREW, [("tt1", "\\N", "\\N")])):
+        spark.createDataFrame(rows, spec.raw_ddl).write.parquet(f"{scratch}/{spec.raw_name}.parquet")
+    assert [r.actor for r in analyses.crew_counts_tsv(spark, scratch).collect()] == [2]
+    assert [r.actor for r in analyses.crew_counts_job(spark, scratch).collect()] == [2]
+
+
+@pytest.mark.parametrize("job", ["performer_ratings_job", "performer_ratings_tsv"])
+def test_a_title_in_a_third_of_all_known_for_lists_is_dealt_to_several_tasks(spark, scratch, job):
+    # made-up people, a third of whom are known for tt0
+    people = [(f"nm{i}", f"N{i}", "\\N", "\\N", "actor", "tt0" if i % 3 == 0 else f"tt{i}") for i in range(30000)]
+    ratings = [(f"tt{i}", "5.0", "10") for i in range(30000)]
+    for spec, rows in ((specs.NAME_BASICS, people), (specs.TITLE_RATINGS, ratings)):
+        spark.createDataFrame(rows, spec.raw_ddl).repartition(8).write.parquet(f"{scratch}/{spec.raw_name}.parquet")
+    # as with large tables: no broadcast, and many tasks before the join
+    small = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000"}
+    before = {key: spark.conf.get(key, None) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        found = getattr(analyses, job)(spark, scratch)
+        assert len(found.collect()) == len(people)
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_plans_prune_columns_and_limit_groups(spark):
+    raw_dir = snapshot("sf0.01")
+    q1 = analyses.performer_ratings_job(spark, raw_dir)
+    plan = _plan(q1)
+    assert "ReadSchema: struct<nconst:string,primary_name:string,primary_profession:array<string>,known_for_titles" in plan
+    assert "birth_year" not in plan and "death_year" not in plan
+    assert "ReadSchema: struct<tconst:string,average_rating:double,num_votes:int>" in plan
+    q2 = analyses.top_episodes_job(spark, raw_dir)
+    assert "WindowGroupLimit" in _plan(q2)
+    for df in (q1, q2, analyses.crew_counts_job(spark, raw_dir)):
+        p = _plan(df)
+        assert "Python" not in p and "ArrowEval" not in p
+
+
+def test_bucketed_working_copies_join_without_shuffle(spark):
+    """Crews and credits are bucketed on the title id, so crew counts join
+    and group them without any exchange."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(analyses.crew_counts_job(spark, snapshot("sf0.01")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Bucketed: true" in plan
+    assert "Exchange" not in plan
+
+
+def test_unreadable_orderings_do_not_merge_credits(spark, scratch):
+    # made-up credits of one title: two with unreadable orderings, and an exact copy
+    credits = [("tt1", "1st", "nm1", "actor", None, None), ("tt1", "2nd", "nm2", "actor", None, None),
+               ("tt1", "2nd", "nm2", "actor", None, None)]
+    for spec, rows in ((specs.TITLE_PRINCIPALS, credits), (specs.TITLE_CREW, [("tt1", "\\N", "\\N")])):
+        spark.createDataFrame(rows, spec.raw_ddl).write.parquet(f"{scratch}/{spec.raw_name}.parquet")
+    assert [r.actor for r in analyses.crew_counts_tsv(spark, scratch).collect()] == [2]
+    assert [r.actor for r in analyses.crew_counts_job(spark, scratch).collect()] == [2]
+
+
+@pytest.mark.parametrize("job", ["performer_ratings_job", "performer_ratings_tsv"])
+def test_a_title_in_a_third_of_all_known_for_lists_is_dealt_to_several_tasks(spark, scratch, job):
+    # made-up people, a third of whom are known for tt0
+    people = [(f"nm{i}", f"N{i}", "\\N", "\\N", "actor", "tt0" if i % 3 == 0 else f"tt{i}") for i in range(30000)]
+    ratings = [(f"tt{i}", "5.0", "10") for i in range(30000)]
+    for spec, rows in ((specs.NAME_BASICS, people), (specs.TITLE_RATINGS, ratings)):
+        spark.createDataFrame(rows, spec.raw_ddl).repartition(8).write.parquet(f"{scratch}/{spec.raw_name}.parquet")
+    # as with large tables: no broadcast, and many tasks before the join
+    small = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000"}
+    before = {key: spark.conf.get(key, None) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        found = getattr(analyses, job)(spark, scratch)
+        assert len(found.collect()) == len(people)
+        plan = found._jdf.queryExecution().executedPlan().toString(); open(f"/tmp/plan-{job}", "w").write(plan)
+        assert "skew=true" in plan
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

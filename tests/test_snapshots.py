@@ -53,61 +53,57 @@ def test_entity_resolution_on_hand_made_records(spark):
     names = spark.createDataFrame([
         ("nm1", "Ann  Lee", 1950, ["tt1"]), ("nm2", '"ann lee"', 1950, None),
         ("nm3", "Ann Lee", 1980, ["tt1"]), ("nm4", "Bo Park", None, ["tt5"]),
-        ("nm5", "BO PARK", None, None), ("nm6", "Bo Park", None, ["tt6"]), ("nm7", None, None, None)],
+        ("nm5", "BO PARK", None, None), ("nm6", "Bo Park", None, ["tt6"]), ("nm7", None, None, None),
+        # an undated record fits one dated person, another one fits two, and a chain of two leads to two
+        ("nm8", "Cy Ray", 1940, ["tt8", "tt10"]), ("nm9", "Cy Ray", 1970, ["tt9", "tt10"]), ("nn1", "cy ray", None, ["tt8"]),
+        ("nn2", "Cy Ray", None, ["tt10"]), ("nn3", "Cy Ray", None, ["tt9", "tt11"]), ("nn4", "Other", None, ["tt8"])],
         "nconst string, primary_name string, birth_year int, known_for_titles array<string>")
-    credits = spark.createDataFrame([("tt5", "nm5"), ("tt7", "nm6")], "tconst string, nconst string")
+    credits = spark.createDataFrame([("tt5", "nm5"), ("tt7", "nm6"), ("tt11", "nn3")], "tconst string, nconst string")
     got = {r.nconst: (r.entity_id, r.records) for r in snapshots.person_entity_resolution(names, credits).collect()}
     assert got == {"nm1": ("nm1", 2), "nm2": ("nm1", 2), "nm3": ("nm3", 1), "nm4": ("nm4", 2),
-                   "nm5": ("nm4", 2), "nm6": ("nm6", 1)}
+                   "nm5": ("nm4", 2), "nm6": ("nm6", 1), "nm8": ("nm8", 2), "nn1": ("nm8", 2), "nm9": ("nm9", 2),
+                   "nn3": ("nm9", 2), "nn2": ("nn2", 1), "nn4": ("nn4", 1)}
+
+
+def test_undated_records_do_not_bridge_two_dated_people(spark):
+    # invented people: each undated record fits one dated person, but both are one by the title they share
+    names = spark.createDataFrame([
+        ("nm1", "Di Fox", 1940, ["tt1"]), ("nm2", "Di Fox", 1970, ["tt2"]), ("nm3", "Di Fox", None, ["tt1", "tt3"]),
+        ("nm4", "Di Fox", None, ["tt2", "tt3"])], "nconst string, primary_name string, birth_year int, known_for_titles array<string>")
+    credits = spark.createDataFrame([], "tconst string, nconst string")
+    got = {r.nconst: r.entity_id for r in snapshots.person_entity_resolution(names, credits).collect()}
+    assert got == {"nm1": "nm1", "nm2": "nm2", "nm3": "nm3", "nm4": "nm3"}
 
 
 @pytest.mark.parametrize("snap", ["sf0.01", "odd"])
 def test_entity_resolution_matches_python(spark, snap):
     t = ingest.published_tables(spark, snapshot(snap), ["name_basics", "title_principals"])
-    people, credits = t["name_basics"].collect(), t["title_principals"].collect()
-    parent = {}
-
-    def find(x):
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    def union(a, b):
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-
-    block_first = {}
-    undated = {}
-    for p in people:
-        if p.primary_name is None:
-            continue
-        key = text_key_value(p.primary_name, drop_quotes=True)
-        if key == "":
-            continue
-        parent.setdefault(p.nconst, p.nconst)
-        if p.birth_year is not None:
-            blocks = [("born", key, p.birth_year)]
-        else:
-            undated.setdefault(p.nconst, key)
-            blocks = [("title", key, t) for t in (p.known_for_titles or []) if t != ""]
-        for b in blocks:
-            if b in block_first:
-                union(p.nconst, block_first[b])
-            else:
-                block_first[b] = p.nconst
-    for c in credits:
-        if c.nconst in undated:
-            b = ("title", undated[c.nconst], c.tconst)
-            if b in block_first:
-                union(c.nconst, block_first[b])
-            else:
-                block_first[b] = c.nconst
-    groups = defaultdict(list)
-    for n in parent:
-        groups[find(n)].append(n)
-    expect = {n: (min(groups[find(n)]), len(groups[find(n)])) for n in parent}
+    people = {p.nconst: (text_key_value(p.primary_name, drop_quotes=True), p.birth_year, {x for x in p.known_for_titles or [] if x})
+              for p in t["name_basics"].collect() if p.primary_name is not None}
+    people = {n: p for n, p in people.items() if p[0]}
+    for c in t["title_principals"].select("nconst", "tconst").collect():
+        if c.nconst in people and c.tconst:
+            people[c.nconst][2].add(c.tconst)
+    dated, groups = defaultdict(set), []
+    for nconst, (key, year, titles) in people.items():
+        if year is not None:
+            for title in titles:
+                dated[key, title].add(year)
+        else:  # join all groups of the name that share a title
+            mine = {"key": key, "members": {nconst}, "titles": set(titles)}
+            for other in [g for g in groups if g["key"] == key and g["titles"] & mine["titles"]]:
+                groups.remove(other)
+                mine["members"] |= other["members"]
+                mine["titles"] |= other["titles"]
+            groups.append(mine)
+    entities = defaultdict(set)
+    for nconst, (key, year, _) in people.items():
+        if year is not None:
+            entities[key, year].add(nconst)
+    for number, group in enumerate(groups):
+        years = set().union(*[dated[group["key"], title] for title in group["titles"]])
+        entities[(group["key"], *years) if len(years) == 1 else ("apart", number)] |= group["members"]
+    expect = {n: (min(members), len(members)) for members in entities.values() for n in members}
     got = {r.nconst: (r.entity_id, r.records)
            for r in snapshots.person_entity_resolution(t["name_basics"], t["title_principals"]).collect()}
     assert got == expect
