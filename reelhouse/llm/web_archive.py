@@ -19,12 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.session import fresh_dir
+from reelhouse.sources.parquet import stored
 
 CRLF = "\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-#: Records in one archive file, and bytes of records that a reader hands on at once.
-RECORDS_PER_FILE, BATCH_BYTES = 30_000, 1 << 24
+#: Bytes of content in one archive file, and bytes of records that a reader hands on at once.
+FILE_BYTES, BATCH_BYTES = 1 << 28, 1 << 24
 FIELDS = {"record_id": pa.string(), "kind": pa.string(), "concurrent_to": pa.string(), "uri": pa.string(), "date": pa.string(),
           "payload_digest": pa.string(), "payload_bytes": pa.int64(), "head": pa.string(), "payload": pa.binary()}
 
@@ -51,13 +52,12 @@ def _record(kind: str | Column, record_id: Column, uri: Column, date: Column, bl
     return F.concat(head, F.lit(CRLF * 2), block)
 
 
-def revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """page_id and refers_to of the pages that repeat another page's content of
-    at least ``min_bytes``: the page with the largest id delivers it."""
-    content = F.coalesce("html", F.lit(""))
-    known = pages.where(F.octet_length(content) >= min_bytes).select("page_id", F.sha2(content, 256).alias("content"))
-    last = known.groupBy("content").agg(F.max("page_id").alias("refers_to"))
-    return known.join(last, "content").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+def repeated_contents(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
+    """Digests of contents of at least ``min_bytes`` that several pages hold, with
+    the largest page_id among them."""
+    held = (pages.where(F.octet_length("html") >= min_bytes).groupBy("content")
+            .agg(F.min("page_id").alias("first"), F.max("page_id").alias("latest")))
+    return stored(held.where("first < latest").select("content", "latest"), "repeated-contents")
 
 
 def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
@@ -66,10 +66,14 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     A null html is an empty payload and a null url an empty address; white
     space and control characters in an address are written as %20. Pages
     without an id are written as responses of no page. Repeated rows are
-    captures of their own. An empty table writes no records."""
+    captures of their own, and so are different contents under one id. Files
+    hold about FILE_BYTES of content. An empty table writes no records."""
     text = lambda *parts: F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
-    captures = (pages.select("page_id", "url", "html").join(revisits(pages, min_bytes), "page_id", "left")
-                .select("page_id", "refers_to", F.coalesce("html", F.lit("")).alias("html"), F.uuid().alias("capture"),
+    html = F.coalesce("html", F.lit(""))
+    contents = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("content"))
+    mean_bytes = int(contents.agg(F.avg(F.octet_length("html"))).first()[0] or 0)
+    captures = (contents.join(repeated_contents(contents, min_bytes), "content", "left")
+                .select("page_id", F.when(F.col("page_id") < F.col("latest"), F.col("latest")).alias("refers_to"), "html", F.uuid().alias("capture"),
                         F.regexp_replace(F.coalesce("url", F.lit("")), r"[\s\p{Cntrl}]", "%20").alias("uri"),
                         F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date")))
     part = lambda name: text("<urn:capture:", F.col("capture"), f":{name}>")
@@ -88,7 +92,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
                 F.lit("Content-Type: application/http; msgtype=response")),
         _record("metadata", part("metadata"), *common, about, concurrent, F.lit("Content-Type: application/warc-fields")))
     (captures.select(F.explode(records).alias("value")).write.option("lineSep", CRLF * 2).option("compression", "gzip")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .option("maxRecordsPerFile", 3 * max(1, FILE_BYTES // (mean_bytes + 1000))).text(path))
 
 
 def _http(block: bytes) -> tuple[str, bytes]:

@@ -3,6 +3,7 @@ tables made up for the tests."""
 
 import base64
 import hashlib
+import os
 
 import numpy as np
 
@@ -124,3 +125,18 @@ def test_archived_pages_come_back(spark, scratch):
         data = (html or "").encode()
         response = got[str(page_id)].response
         assert (response.payload_bytes, response.payload_digest) == (len(data), base64.b32encode(hashlib.sha1(data).digest()).decode())
+
+
+def test_archives_keep_every_content_of_an_id(spark, scratch, monkeypatch):
+    monkeypatch.setattr(web_archive, "FILE_BYTES", 5000)
+    pages = [(1, "u", "shared"), (1, "v", "own"), (2, "w", "shared"), (2, "w", "shared"), (None, "x", "shared"),
+             *[(i, "y", f"{i} " * 900) for i in range(10, 22)]]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    web_archive.write_archives(table, f"{scratch}/warc")
+    assert len([name for name in os.listdir(f"{scratch}/warc") if name.endswith(".gz")]) > 5
+    captures = web_archive.assemble_captures(web_archive.read_records(spark, f"{scratch}/warc")).collect()
+    assert sorted(c.uri for c in captures if c.response.record_type == "revisit") == ["u"] and len(captures) == len(pages)
+    kept = sorted(bytes(c.response.payload).decode() for c in captures if c.response.payload is not None)
+    assert kept == sorted(html for _, url, html in pages if url != "u")
+    web_archive.write_archives(table.limit(0), f"{scratch}/none")
+    assert web_archive.read_records(spark, f"{scratch}/none").count() == 0
