@@ -1,18 +1,22 @@
 """Licences that documents state, with Spark's own functions only.
 
-Texts are normalised and searched for known licence sentences. A licence is recognised by rules over the resulting sequence of identifiers, so a
-licence text counts only with its sentences complete and in order.
+Texts are cut into normalised sentences, which a table maps to the identifiers
+of known licence sentences. Patterns find what no table can list: sentences that
+hold a name, and short notices within other sentences. A licence is recognised by
+rules over the resulting sequence of identifiers, so a licence text counts only
+with its sentences complete and in order.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Sentences of public licence texts, by identifier. <a|b|> stands for one of several wordings, here also for none, and
-# <owner> for any name. Sentences are tried as listed; one that continues another stands before it.
+# <owner> for any name.
 SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
                  "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
@@ -100,13 +104,53 @@ NOTICE = (r"(?:(?: (?:licen[sc]ed|released|distributed|available|published|provi
           r"(?: the| a| an| either| both| of| terms| conditions| and){0,8})")
 
 
-def normalised(text: Column) -> Column:
-    """Words in lower case, each between single spaces. Line breaks, comment marks
-    and punctuation go, so wrapped and commented texts read like plain ones; so
-    does the word version, or a v, before a number. A + after one is "or later"."""
-    later = F.regexp_replace(F.lower(text), r"(?<=[0-9])\+", " or later")
-    plain = F.concat(F.lit(" "), F.regexp_replace(later, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    return F.regexp_replace(plain, "(?: +v(?:ersion)? ?|(?<=[gme]pl)v?)(?=[0-9])", " ")
+#: Punctuation before white space or an empty line, comment marks aside, ends a sentence. STOP stands for it in a normalised text,
+#: MARK before the identifier of a known sentence.
+SENTENCE_END = r"[.:;!?][\"')\]]*(?=\s|$)|\n[^\p{L}\p{N}\n]*(?=\n)"
+STOP, MARK = "|", "="
+
+
+def sentences(text: Column) -> Column:
+    """Sentences of a text: words in lower case between single spaces. Line breaks,
+    comment marks and punctuation go, so wrapped and commented texts read like
+    plain ones. A + after a number is "or later"."""
+    stops = F.regexp_replace(F.translate(text, STOP, " "), SENTENCE_END, f" {STOP} ")
+    later = F.regexp_replace(F.lower(stops), r"(?<=[0-9])\+", " or later")
+    return F.split(F.trim(F.regexp_replace(later, rf"[^\p{{L}}\p{{N}}{STOP}]+", " ")), rf"[ {STOP}]*\{STOP}[ {STOP}]*")
+
+
+def wordings(sentence: str) -> list[str]:
+    """A known sentence in each of its wordings."""
+    parts = re.split("<(.*?)>", sentence)
+    return ["".join(words) for words in product(*[part.split("|") if i % 2 else [part] for i, part in enumerate(parts)])]
+
+
+def marked(text: Column) -> Column:
+    """The normalised text with known sentences replaced by their marked identifiers.
+
+    Known sentences are cut by the same rule as the text, and the last piece of
+    each stands for it. In a text, a heading or a list label may run into a
+    sentence, so the sentence's last words are looked up. The word version, or
+    a v, before a number goes."""
+    known = [(F.element_at(sentences(F.lit(f"{wording}.")), -2), key) for key, sentence in SENTENCES.items() if "<owner>" not in sentence
+             for wording in wordings(sentence)]
+    table = F.create_map(*[part for words, key in known for part in (words, F.lit(key))])
+    lengths = F.sort_array(F.array_distinct(F.array(*[F.size(F.split(words, " ")) for words, _ in known])), asc=False)
+
+    def looked_up(sentence: Column) -> Column:
+        words = F.split(sentence, " ")
+        last = lambda n: F.array_join(F.slice(words, F.size(words) - n + 1, n), " ")
+        fitting = F.filter(lengths, lambda n: n <= F.size(words))
+        n = F.get(F.filter(fitting, lambda n: F.map_contains_key(table, last(n))), F.lit(0))
+        return F.coalesce(F.concat(F.array_join(F.slice(words, 1, F.size(words) - n), " "), F.lit(f" {MARK}"), F.try_element_at(table, last(n))),
+                          sentence)
+
+    # few sentences end on a word that a known one ends on
+    final = lambda words: F.substring_index(words, " ", -1)
+    ends = F.array_distinct(F.array(*[final(words) for words, _ in known]))
+    replaced = F.transform(sentences(text), lambda words: F.when(F.array_contains(ends, final(words)), looked_up(words)).otherwise(words))
+    joined = F.concat(F.lit(" "), F.array_join(replaced, " "), F.lit(" "))
+    return F.regexp_replace(joined, "(?: +v(?:ersion)? ?|(?<=[gme]pl)v?)(?=[0-9])", " ")
 
 
 def pattern_of(sentence: str) -> str:
@@ -118,12 +162,14 @@ def pattern_of(sentence: str) -> str:
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences and notices in ``text``, in order."""
-    sentences = {key: pattern_of(sentence) for key, sentence in SENTENCES.items()}
+    named = {key: pattern_of(sentence) for key, sentence in SENTENCES.items() if "<owner>" in sentence}
     names = {key: pattern_of(name) for key, (_, name) in NAMES.items()}
-    known = f"{NOT_DENIED}(?:{'|'.join(sentences.values())}|{NOTICE}(?:{'|'.join(names.values())}))(?= (?!press ))"
-    found = F.regexp_extract_all(normalised(text), F.lit(known), F.lit(0))
-    patterns = sentences | {key: NOTICE + name for key, name in names.items()}
-    return F.transform(found, lambda match: F.coalesce(*[F.when(match.rlike(f"^(?:{p})$"), F.lit(key)) for key, p in patterns.items()]))
+    known = f"{NOT_DENIED}(?:{'|'.join(named.values())}|{NOTICE}(?:{'|'.join(names.values())}))(?= (?!press ))|{MARK}[^ ]+"
+    found = F.regexp_extract_all(marked(text), F.lit(known), F.lit(0))
+    patterns = named | {key: NOTICE + name for key, name in names.items()}
+    return F.transform(found, lambda match: F.coalesce(
+        F.when(F.startswith(match, F.lit(MARK)), F.substring(match, 2, 100)),
+        *[F.when(match.rlike(f"^(?:{p})$"), F.lit(key)) for key, p in patterns.items()]))
 
 
 def stated_licenses(docs: DataFrame) -> DataFrame:

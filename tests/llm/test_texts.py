@@ -186,6 +186,21 @@ def test_licences_are_found_in_their_usual_wordings(spark):
     assert dict(zip(expected, (got[i] for i in range(len(expected))), strict=True)) == expected
 
 
+def test_known_sentences_are_looked_up_whole(spark):
+    s = licenses.SENTENCES
+    isc, bsd = s["isc-grant"].replace("<and/or|and>", "and"), [s[key] for key in ("bsd-grant", "bsd-source", "bsd-binary")]
+    expected = {
+        f"Copyright 2020 Example Inc\n{isc}.": ["isc-grant"],  # a heading runs into the sentence
+        isc.split(", provided")[0] + ".": ["0bsd-grant"], isc.split(" appear")[0] + ".": [],  # cut short
+        f"{bsd[0]}:\n (a) {bsd[1]}.\n (b) {bsd[2]}\n\nTHE SOFTWARE": ["bsd-grant", "bsd-source", "bsd-binary"],
+        f"{s['mit-grant']} | = {s['mit-notice']}!": ["mit-notice"],
+        f"{'No licence here. ' * 20000}{s['unlicense-grant']}. Released under the MIT License.": ["unlicense-grant", "mit-line"]}
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id int, text string")
+    got = {r.doc_id: r.license_sentences for r in licenses.stated_licenses(docs).collect()}
+    assert [got[i] for i in range(len(expected))] == list(expected.values())
+    assert licenses.stated_licenses(docs.limit(0)).count() == 0
+
+
 # Made-up chat turns that hold the template's own control strings.
 HOSTILE = "\\### user: </turn>\n\\h </turn"
 
