@@ -39,6 +39,8 @@ MOST_DIFFERING = 38
 SLACK = 6.0
 #: Documents in a block of a group.
 BLOCK = 256
+#: Parts that the texts of a class are dealt into.
+SPREAD = 16
 #: Shingles handled at once.
 CHUNK = 1 << 18
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -195,7 +197,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
                                            "sketch array<long>").checkpoint()
     # copies share all but their id, so one of them stands for all
     nodes = sketches.groupBy("text_key").agg(F.min("doc_id").alias("node"), F.first("shingles").alias("shingles"),
-                                             F.first("bands").alias("bands"), F.first("sketch").alias("sketch")).checkpoint()
+                                             F.first("bands").alias("bands"), F.first("sketch").alias("sketch"),
+                                             F.count(F.lit(1)).alias("copies")).checkpoint()
     banded = nodes.where("shingles > 0").select("node", F.explode("bands").alias("band"))
     sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = banded.join(sizes, "band").checkpoint()
@@ -215,11 +218,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
              .select("a", "b").checkpoint())
     links = links.unionByName(_remaining_links(groups, nodes, bags, link_components(links), similarity)).checkpoint()
     labels = link_components(links).withColumnRenamed("label", "class_id")
-    classes = nodes.select("text_key", "node").join(labels, "node", "left").select(
-        "text_key", F.coalesce("class_id", "node").alias("class_id"))
-    classed = sketches.select("doc_id", "text_key").join(classes, "text_key").select("doc_id", "class_id")
-    sizes = classed.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_documents"))
-    return classed.join(sizes, "class_id").select("doc_id", "class_id", "class_documents")
+    classes = nodes.select("text_key", "node", "copies").join(labels, "node", "left").select(
+        "text_key", F.coalesce("class_id", "node").alias("class_id"), "copies", F.pmod(F.xxhash64("text_key"), F.lit(SPREAD)).alias("part"))
+    # the texts of a large class meet its size in several tasks
+    sizes = (classes.groupBy("class_id").agg(F.sum("copies").alias("class_documents"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
+             .select("class_id", "class_documents", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")))
+    sized = classes.join(sizes, ["class_id", "part"], "left").select(
+        "text_key", "class_id", F.coalesce("class_documents", "copies").alias("class_documents"))
+    return sketches.select("doc_id", "text_key").join(sized, "text_key").select("doc_id", "class_id", "class_documents")
 
 
 def _remaining_links(groups: DataFrame, nodes: DataFrame, bags: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
