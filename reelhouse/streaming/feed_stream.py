@@ -31,6 +31,12 @@ def feed_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet"
     return reader.parquet(source_dir)
 
 
+def snapshot_feed(raw_dir: str) -> str:
+    """The feed of a snapshot folder as a stream source: each table in it is one
+    Parquet file or a folder of them."""
+    return f"{raw_dir.rstrip('/')}/{specs.FEED_RAW_NAME}*.parquet"
+
+
 def _batch_sink(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         write_parquet(batch, f"{sink}/batch_id={batch_id}")
@@ -122,7 +128,7 @@ def arrivals_per_day(spark: SparkSession, sink: str) -> DataFrame:
 
 def feed_arrivals_per_day(spark: SparkSession, raw_dir: str, work: str | None = None) -> DataFrame:
     work = work or fresh_dir(spark, "arrivals")
-    run_arrivals(spark, raw_dir, f"{work}/sink", f"{work}/checkpoint", pattern="ratings_feed*.parquet")
+    run_arrivals(spark, snapshot_feed(raw_dir), f"{work}/sink", f"{work}/checkpoint", pattern="*")
     return arrivals_per_day(spark, f"{work}/sink")
 
 

@@ -79,6 +79,18 @@ def test_stream_jobs_match_reference_on_snapshot(spark):
     assert all(r[0] is not None for r in rows_of_spark(got))
 
 
+def _feed_in_a_folder(spark, scratch) -> str:
+    """A snapshot folder whose feed is a folder of three files."""
+    feed = spark.read.parquet(os.path.join(snapshot("odd"), "ratings_feed.parquet"))
+    feed.repartition(3).write.parquet(os.path.join(scratch, "ratings_feed.parquet"))
+    return scratch
+
+
+def test_arrivals_of_a_feed_in_a_folder(spark, scratch):
+    got = feed_stream.feed_arrivals_per_day(spark, _feed_in_a_folder(spark, scratch))
+    assert_matches_sql(got, snapshot("odd"), feed_stream.FEED_ARRIVALS_PER_DAY_SQL)
+
+
 def test_periodic_trigger_keeps_running_until_stopped(spark, scratch):
     staged, landing = os.path.join(scratch, "staged"), os.path.join(scratch, "landing")
     os.makedirs(staged)
