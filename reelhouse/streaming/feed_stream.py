@@ -89,7 +89,7 @@ def latest_ratings(spark: SparkSession, sink: str) -> DataFrame:
 def ratings_feed_stream(spark: SparkSession, raw_dir: str, work: str | None = None) -> DataFrame:
     """Stream the snapshot's feed, then publish the latest values as a table."""
     work = work or fresh_dir(spark, "latest_ratings")
-    run_latest_ratings(spark, raw_dir, f"{work}/sink", f"{work}/checkpoint", pattern="ratings_feed*.parquet")
+    run_latest_ratings(spark, snapshot_feed(raw_dir), f"{work}/sink", f"{work}/checkpoint", pattern="*")
     write_parquet(latest_ratings(spark, f"{work}/sink"), f"{work}/latest_ratings")
     return spark.read.parquet(f"{work}/latest_ratings")
 

@@ -91,6 +91,11 @@ def test_arrivals_of_a_feed_in_a_folder(spark, scratch):
     assert_matches_sql(got, snapshot("odd"), feed_stream.FEED_ARRIVALS_PER_DAY_SQL)
 
 
+def test_latest_ratings_of_a_feed_in_a_folder(spark, scratch):
+    got = feed_stream.ratings_feed_stream(spark, _feed_in_a_folder(spark, scratch))
+    assert_matches_sql(got, snapshot("odd"), feed_stream.RATINGS_FEED_STREAM_SQL)
+
+
 def test_periodic_trigger_keeps_running_until_stopped(spark, scratch):
     staged, landing = os.path.join(scratch, "staged"), os.path.join(scratch, "landing")
     os.makedirs(staged)
