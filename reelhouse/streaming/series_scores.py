@@ -23,7 +23,7 @@ from reelhouse.plans import ingest
 from reelhouse.session import fresh_dir
 from reelhouse.sources import specs
 from reelhouse.sources.parquet import write_parquet
-from reelhouse.streaming.feed_stream import feed_stream
+from reelhouse.streaming.feed_stream import feed_stream, snapshot_feed
 
 VERSION = ["day", "landed", "average_rating", "num_votes"]
 STATE_DDL = "day long, landed long, average_rating double, num_votes long"
@@ -121,8 +121,8 @@ def series_scores_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stream a snapshot's feed into a fresh table of series scores."""
     published = ingest.published_tables(spark, raw_dir, ["title_episode", "title_ratings"])
     work = fresh_dir(spark, "series_scores")
-    run_series_scores(spark, raw_dir, published["title_episode"], published["title_ratings"], f"{work}/table", f"{work}/checkpoint",
-                      pattern="ratings_feed*.parquet")
+    run_series_scores(spark, snapshot_feed(raw_dir), published["title_episode"], published["title_ratings"], f"{work}/table", f"{work}/checkpoint",
+                      pattern="*")
     return series_scores(spark, f"{work}/table")
 
 

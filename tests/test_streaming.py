@@ -3,11 +3,12 @@ the checkpoint neither loses nor double-counts rows."""
 
 import datetime as dt
 import os
+import shutil
 
 import pyarrow.parquet as pq
 
 from reelhouse.sources import specs
-from reelhouse.streaming import feed_stream
+from reelhouse.streaming import feed_stream, series_scores
 from tests.support import assert_matches_sql, rows_of_spark, snapshot
 
 
@@ -96,6 +97,13 @@ def test_latest_ratings_of_a_feed_in_a_folder(spark, scratch):
     assert_matches_sql(got, snapshot("odd"), feed_stream.RATINGS_FEED_STREAM_SQL)
 
 
+def test_series_scores_of_a_feed_in_a_folder(spark, scratch):
+    folder = _feed_in_a_folder(spark, scratch)
+    for name in ("title_episode_raw", "title_ratings_raw"):
+        shutil.copy(os.path.join(snapshot("odd"), f"{name}.parquet"), folder)
+    assert_matches_sql(series_scores.series_scores_stream(spark, folder), snapshot("odd"), series_scores.SERIES_SCORES_SQL)
+
+
 def test_periodic_trigger_keeps_running_until_stopped(spark, scratch):
     staged, landing = os.path.join(scratch, "staged"), os.path.join(scratch, "landing")
     os.makedirs(staged)
