@@ -1,8 +1,8 @@
 """Scores of series, kept current while rating changes of their episodes stream in.
 
-The stream remembers the newest feed row of each title and hands on what a batch
-changed: the title's old and new values. Each batch adds these differences to
-the totals of the series concerned and writes their new totals into a folder of
+A second table beside the scores remembers the newest feed row of each title, and so
+tells what a batch changed: the title's old and new values. Each batch adds these
+differences to the totals of the series concerned and writes their new totals into a folder of
 its own, so neither a series with very many episodes nor the whole table is
 gathered again. A batch repeated after a stop starts from the totals before it
 and overwrites its own folder. Sums are decimal, so they do not depend on how
@@ -11,12 +11,8 @@ arrivals are cut into batches.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelhouse.functions import cleaning
 from reelhouse.plans import ingest
@@ -26,28 +22,18 @@ from reelhouse.sources.parquet import write_parquet
 from reelhouse.streaming.feed_stream import feed_stream, snapshot_feed
 
 VERSION = ["day", "landed", "average_rating", "num_votes"]
-STATE_DDL = "day long, landed long, average_rating double, num_votes long"
-CHANGE_DDL = "tconst string, seen boolean, old_rating double, old_votes long, average_rating double, num_votes long, day long"
-CHANGE_TYPES = {"tconst": "object", "seen": "bool", "old_rating": "float64", "old_votes": "Int64", "average_rating": "float64",
-                "num_votes": "Int64", "day": "int64"}
+VERSIONS_DDL = "tconst string, newest struct<day:bigint,landed:bigint,average_rating:double,num_votes:bigint>"
 TOTALS = {"rated_episodes": "bigint", "ratings": "bigint", "rating_sum": "decimal(38,6)", "votes": "bigint", "vote_sum": "decimal(38,0)"}
 
 
-def newest_values(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the feed row of the latest day and, within it, the latest arrival;
-    hand on its values beside the earlier ones if they are new."""
-    old = state.get if state.exists else None
-    newest = old
-    for rows in frames:
-        for values in rows[VERSION].itertuples(index=False, name=None):
-            if newest is None or values[:2] > tuple(newest[:2]):
-                newest = (int(values[0]), int(values[1]), None if pd.isna(values[2]) else float(values[2]),
-                          None if pd.isna(values[3]) else int(values[3]))
-    if newest is not old:
-        state.update(newest)
-        _, _, old_rating, old_votes = old or (None,) * 4
-        row = (key[0], old is not None, old_rating, old_votes, newest[2], newest[3], newest[0])
-        yield pd.DataFrame({name: pd.Series([value], dtype=kind) for (name, kind), value in zip(CHANGE_TYPES.items(), row, strict=True)})
+def _newest_rows(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each title whose row of the latest day and, within it, the latest arrival is
+    in ``batch``: that row as ``newest``, and as ``old`` the one before it, NULL
+    without one. ``earlier`` holds what earlier batches found."""
+    age = lambda row: F.struct(f"{row}.day", f"{row}.landed")
+    newest = batch.groupBy("tconst").agg(F.max(F.struct(*VERSION)).alias("newest"))
+    known = earlier.groupBy("tconst").agg(F.max("newest").alias("old"))
+    return newest.join(known, "tconst", "left").where(F.col("old").isNull() | (age("newest") > age("old")))
 
 
 def _totals(counted: Column, rating: Column, votes: Column) -> dict[str, Column]:
@@ -71,7 +57,8 @@ def _newest_totals(table: DataFrame) -> DataFrame:
 
 def run_series_scores(spark: SparkSession, source_dir: str, episodes: DataFrame, ratings: DataFrame, table: str, checkpoint: str,
                       pattern: str = "*.parquet", files_per_batch: int | None = None) -> None:
-    """Process every feed file not yet seen and update the totals in ``table``.
+    """Process every feed file not yet seen and update the totals in ``table``;
+    the newest row of each title is kept in ``<table>-titles``.
 
     ``episodes`` and ``ratings`` are the published tables and stay the same as
     long as the table lives. The first batch also writes the series that no feed
@@ -82,13 +69,19 @@ def run_series_scores(spark: SparkSession, source_dir: str, episodes: DataFrame,
         "tconst", F.unix_date("dump_day").cast("bigint").alias("day"), F.unix_micros("landed_at").alias("landed"),
         cleaning.typed(specs.DECIMAL, F.col("averageRating")).alias("average_rating"),
         cleaning.typed(specs.INT, F.col("numVotes")).cast("bigint").alias("num_votes"))
-    changes = rows.where("tconst is not null and day is not null and landed is not null").groupBy("tconst").applyInPandasWithState(
-        newest_values, CHANGE_DDL, STATE_DDL, "update", GroupStateTimeout.NoTimeout)
+    rows = rows.where("tconst is not null and day is not null and landed is not null")
+    titles = f"{table.rstrip('/')}-titles"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         published = ratings.select("tconst", F.lit(True).alias("published"), F.col("average_rating").alias("first_rating"),
                                    F.col("num_votes").alias("first_votes"))
-        changed = batch.join(episodes, "tconst").join(published, "tconst", "left")
+        session = batch.sparkSession
+        known = session.read.parquet(titles).where(F.col("batch_id") < batch_id) if batch_id else session.createDataFrame([], VERSIONS_DDL)
+        write_parquet(_newest_rows(batch, known.select("tconst", "newest")), f"{titles}/batch_id={batch_id}")
+        found = session.read.parquet(f"{titles}/batch_id={batch_id}").select(
+            "tconst", F.col("old").isNotNull().alias("seen"), F.col("old.average_rating").alias("old_rating"),
+            F.col("old.num_votes").alias("old_votes"), "newest.average_rating", "newest.num_votes", "newest.day")
+        changed = found.join(episodes, "tconst").join(published, "tconst", "left")
         before = _totals(F.col("seen") | F.col("published").isNotNull(), F.when(F.col("seen"), F.col("old_rating")).otherwise(F.col("first_rating")),
                          F.when(F.col("seen"), F.col("old_votes")).otherwise(F.col("first_votes")))
         after = _totals(F.lit(True), F.col("average_rating"), F.col("num_votes"))
@@ -98,14 +91,14 @@ def run_series_scores(spark: SparkSession, source_dir: str, episodes: DataFrame,
         if batch_id == 0:
             totals = start_totals(episodes, ratings).join(added, "parent_tconst", "full_outer")
         else:
-            earlier = batch.sparkSession.read.parquet(table).where(F.col("batch_id") < batch_id)
+            earlier = session.read.parquet(table).where(F.col("batch_id") < batch_id)
             totals = added.join(_newest_totals(earlier), "parent_tconst", "left")
         zero = F.lit(0)
         write_parquet(totals.select("parent_tconst", *[(F.coalesce(name, zero) + F.coalesce(f"more_{name}", zero)).cast(kind).alias(name)
                                                        for name, kind in TOTALS.items()],
                                     F.greatest("last_day", "newest_day").alias("last_day")), f"{table}/batch_id={batch_id}")
 
-    (changes.writeStream.outputMode("update").foreachBatch(update).option("checkpointLocation", checkpoint)
+    (rows.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
 
 
