@@ -5,7 +5,7 @@ never built: a title with n people would give n*(n-1)/2 links. Distances go
 person -> title -> person over the membership rows; groups of linked people
 need only one link from each member of a title to its smallest member.
 
-Each iteration's state is checkpointed to the session's shared checkpoint
+Each iteration's state is written to the session's shared checkpoint
 folder, which cuts the growing lineage and lets a lost executor's share be
 re-read instead of recomputed from the first iteration. Join strategies and
 the splitting of heavy keys are left to adaptive execution.
@@ -16,13 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.session import shared_dir
 from reelhouse.sources.parquet import stored
 
 
 def _freeze(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` as Parquet files, which are a fraction of the size of a checkpoint."""
+    return stored(df, "graph")
 
 
 def bfs_distances(members: DataFrame, source: str, node: str = "nconst", group: str = "tconst",
@@ -50,7 +49,7 @@ def bfs_distances(members: DataFrame, source: str, node: str = "nconst", group:
                            .join(seen_nodes.select(node), node, "left_anti"))
         if frontier.isEmpty():
             break
-        # each round's finds are already checkpointed, so the visited sets are
+        # each round's finds are already written, so the visited sets are
         # unions of those scans and nothing is rewritten
         seen_groups = seen_groups.unionByName(new_groups)
         seen_nodes = seen_nodes.unionByName(frontier.withColumn("distance", F.lit(distance)))

@@ -5,6 +5,7 @@ from collections import defaultdict, deque
 
 import pytest
 
+from reelhouse.operators import graph
 from reelhouse.plans import ingest, network
 from tests.support import assert_matches_sql, snapshot
 
@@ -101,3 +102,9 @@ def test_long_chains_take_few_rounds(spark):
     labels = link_components(links, rounds.append)
     assert {r.label for r in labels.collect()} == {"nm0000"} and labels.count() == 1000
     assert len(rounds) <= 12
+
+
+def test_small_states_are_broadcast_whatever_they_came_from(spark):
+    few = graph._freeze(spark.range(10_000_000).where("id < 3"))
+    plan = spark.range(10_000_000).join(few, "id", "left_semi")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
