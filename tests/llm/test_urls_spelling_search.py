@@ -4,6 +4,7 @@ computations. All addresses, words and texts are made up for the tests."""
 import math
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -62,6 +63,34 @@ def test_scores_equal_a_plain_walk_over_the_tables(spark):
         assert got[text] == pytest.approx(total / len(text))
 
 
+def test_rare_contexts_count_in_full(spark):
+    """The examples hold several times more contexts than the common ones."""
+    draw = random.Random(7)
+    text = lambda: "".join(draw.choice("abcdefghijklmno/.") for _ in range(25))
+    rows = [(text(), i % 2 == 0) for i in range(300)]
+    model = url_filter.fit_addresses(spark.createDataFrame(rows, "url string, accept boolean"))
+    seen, follows = Counter(), Counter()
+    for url, accept in rows:
+        if zlib.crc32(url.encode()) % 5:
+            for at, char in enumerate(url):
+                for n in range(min(at, 4) + 1):
+                    seen[url[at - n:at], accept] += 1
+                    follows[url[at - n:at], char, accept] += 1
+    assert len({context for context, _ in seen}) > 3 * url_filter.CONTEXTS
+
+    def chance(before, char, accept):
+        ends = [before[i:] for i in range(len(before) + 1) if seen[before[i:], accept]]
+        trust = {c: 2 ** len(c) * seen[c, accept] / (seen[c, accept] + 5) for c in ends}
+        shares = sum(trust[c] * follows[c, char, accept] / seen[c, accept] for c in ends)
+        return math.log((shares + 0.05 / 95) / (sum(trust.values()) + 0.05))
+
+    texts = [rows[0][0], rows[1][0], text(), "a", "zz~"]
+    got = {r.url: r.score for r in model.scores(spark.createDataFrame([(t,) for t in texts], "url string")).collect()}
+    for url in texts:
+        parts = [(url[max(at - 4, 0):at], char) for at, char in enumerate(url)]
+        assert got[url] == pytest.approx(sum(chance(*p, True) - chance(*p, False) for p in parts) / len(url), abs=1e-3)
+
+
 def test_addresses_without_examples_and_clashing_columns(spark):
     assert _judged(spark, ["http://new.net/x", None]) == {"http://new.net/x": ("new.net", "/x", None, "allow"), None: ("", "", None, "block")}
     pages = spark.createDataFrame([("http://com/", 1, "old", 2)] * 2, "url string, host int, verdict string, accept int")
