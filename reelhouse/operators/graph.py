@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.sources.parquet import stored
+from reelhouse.sources.parquet import stored, stored_by
 
 
 def _freeze(df: DataFrame) -> DataFrame:
@@ -124,27 +124,41 @@ def influence_scores(members: DataFrame, node: str = "nconst", group: str = "tco
     halves the distance each time: the exchange is symmetric and never negative,
     so its eigenvalues lie between 0 and ``passed_on``. What bounds the error is
     the score per group: one exchange only averages it, so a difference shrinks
-    by ``passed_on`` everywhere."""
-    edges = stored(members.select(node, group).dropna().distinct(), "memberships")
-    state = stored(edges.groupBy(node).agg(F.count(F.lit(1)).alias("groups")), "influence")
-    nodes = state.count()
+    by ``passed_on`` everywhere.
+
+    The memberships are written twice, hashed on the node and on the group, with
+    numbers in place of ids. So a round shuffles two numbers for each membership
+    on the way to the group and on the way back, and nothing else."""
+    edges = stored(members.select(F.col(node).alias("node"), F.col(group).alias("group")).dropna().distinct(), "memberships")
+
+    def numbered(side: str, count: str) -> DataFrame:
+        counted = edges.groupBy(side).agg(F.count(F.lit(1)).alias(count))
+        return stored(counted.withColumn(f"{side}_no", F.monotonically_increasing_id()), f"numbered-{side}s")
+
+    people, places = numbered("node", "groups"), numbered("group", "size")
+    nodes = people.count()
     if not nodes:
-        return state.withColumn("score", F.lit(0.0))
-    state = state.select(node, "groups", F.lit(1 / nodes).alias("score"), F.lit(1 / nodes).alias("before"))
+        return people.select(F.col("node").alias(node), "groups", F.lit(0.0).alias("score"))
+    pairs = edges.join(people, "node").join(places, "group").select("node_no", "group_no", "size")
+    by_node = stored_by(pairs, "node_no", "memberships-by-node")
+    by_group = stored_by(by_node.select("node_no", "group_no"), "group_no", "memberships-by-group")
+    start = F.lit(1 / nodes)
+    state = stored_by(people.select("node_no", "groups", start.alias("score"), start.alias("before")), "node_no", "influence")
     centre = 2 / (2 - passed_on)
     spread, weight = passed_on / (2 - passed_on), 1.0
     while True:
-        offers = edges.join(state.select(node, (F.col("score") / F.col("groups")).alias("share")), node)
-        shares = offers.groupBy(group).agg(F.avg("share").alias("share"))
-        received = edges.join(shares, group).groupBy(node).agg(
+        offers = by_node.join(state, "node_no").select("group_no", (F.col("score") / F.col("groups") / F.col("size")).alias("share"))
+        shares = offers.groupBy("group_no").agg(F.sum("share").alias("share"))
+        received = by_group.join(shares, "group_no").groupBy("node_no").agg(
             ((1 - passed_on) / nodes + passed_on * F.sum("share")).alias("next"))
-        state = stored(state.join(received, node), "influence")
+        state = stored_by(state.join(received, "node_no"), "node_no", "influence")
         change, least = state.agg(F.max(F.abs(F.col("next") - F.col("score")) / F.col("groups")),
                                   F.min(F.col("next") / F.col("groups"))).first()
         error = change * passed_on / (1 - passed_on)
         if error <= tolerance * (least - error):
-            return state.select(node, "groups", F.col("next").alias("score"))
+            return people.select(F.col("node").alias(node), "node_no", "groups").join(
+                state.select("node_no", F.col("next").alias("score")), "node_no").drop("node_no")
         step = centre * (F.col("next") - F.col("score")) + F.col("score")
-        state = state.select(node, "groups", (weight * step + (1 - weight) * F.col("before")).alias("score"),
+        state = state.select("node_no", "groups", (weight * step + (1 - weight) * F.col("before")).alias("score"),
                              F.col("score").alias("before"))
         weight = 1 / (1 - spread ** 2 / 2) if weight == 1 else 1 / (1 - spread ** 2 * weight / 4)

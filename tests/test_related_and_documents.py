@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from reelhouse.operators import graph
 from reelhouse.plans import documents, ingest, network, related
 from reelhouse.sources import specs
 from tests.support import assert_matches_sql, snapshot
@@ -85,6 +86,25 @@ def test_influence_of_an_empty_table(spark):
     assert network.person_influence(spark.createDataFrame([], "tconst string, nconst string")).collect() == []
 
 
+def test_memberships_stay_in_place_while_scores_pass(spark, monkeypatch):
+    """A round shuffles what people and titles pass on, not the memberships."""
+    plans, write = [], graph.stored_by
+
+    def seen(df, key, purpose):
+        if purpose == "influence":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, key, purpose)
+
+    monkeypatch.setattr(graph, "stored_by", seen)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = [(f"t{t}", f"p{(t * k) % 7}") for t in range(9) for k in (1, 2, 3)]
+        network.person_influence(spark.createDataFrame(rows, "tconst string, nconst string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) > 1 and {p.count("Exchange") for p in plans[1:]} == {2}
+
+
 @pytest.mark.parametrize("snap", ["sf0.01", "odd"])
 def test_title_documents(spark, snap):
     found = documents.title_documents_job(spark, snapshot(snap))
