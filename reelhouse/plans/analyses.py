@@ -21,7 +21,7 @@ from reelhouse.operators.relational import (distinct_values, multiset_difference
                                             round_floats, top_per_group)
 from reelhouse.plans import ingest
 from reelhouse.sources import dumps, specs
-from reelhouse.sources.parquet import stored
+from reelhouse.sources.parquet import shuffle_width, stored
 
 PERFORMER_PROFESSIONS = ("actor", "actress")
 
@@ -121,13 +121,15 @@ def crew_counts_tsv(spark: SparkSession, raw_dir: str, characters_only: bool = F
     """Crew counts from the dumps. With ``characters_only`` only credits that
     name characters count, merged as in the alternative credits load, so
     categories without such credits have no column."""
-    crew = ingest.clean(dumps.read_raw(spark, raw_dir, specs.TITLE_CREW.raw_name, fmt), specs.TITLE_CREW)
+    # removing copies, counting and joining hold a partition several times in one task
+    width = shuffle_width(spark)
+    crew = ingest.clean(dumps.read_raw(spark, raw_dir, specs.TITLE_CREW.raw_name, fmt), specs.TITLE_CREW, partitions=width)
     raw_credits = dumps.read_raw(spark, raw_dir, specs.TITLE_PRINCIPALS.raw_name, fmt)
     if characters_only:
         credits = ingest.principals_with_characters(raw_credits)
         categories = None
     else:
-        credits = ingest.clean(raw_credits, specs.TITLE_PRINCIPALS, columns=["category"])
+        credits = ingest.clean(raw_credits, specs.TITLE_PRINCIPALS, columns=["category"], partitions=width)
         # removing copies never changes which categories occur, so they are
         # read from the raw column without waiting for the deduplication
         categories = distinct_values(

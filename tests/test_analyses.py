@@ -220,3 +220,9 @@ def test_a_title_in_a_third_of_all_known_for_lists_is_dealt_to_several_tasks(spa
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_crew_counts_from_dumps_use_every_partition(spark):
+    """Small shuffled partitions are not merged into few large tasks."""
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert analyses.crew_counts_tsv(spark, snapshot("sf0.001")).rdd.getNumPartitions() == width > 1
