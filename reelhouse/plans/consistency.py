@@ -34,6 +34,14 @@ LIST_REFERENCES = {
 }
 
 
+def without_unknown_rows(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
+    """``rows`` without those whose id in ``column`` is not ``known``; NULL is no id.
+    The distinct ids meet the known ones first, and the rows only the unknown
+    ids, usually few: then no row is shuffled."""
+    unknown = rows.select(column).dropna().distinct().join(known.withColumnRenamed("id", column), column, "left_anti")
+    return rows.join(stored(unknown, "unknown-ids"), column, "left_anti").select(*rows.columns)
+
+
 def unknown_items(rows: DataFrame, lists: dict[str, str], ids: dict[str, DataFrame]) -> DataFrame:
     """(target, id) for every id in the lists that the table it refers to lacks.
     Items are reduced to distinct ones in each task first, so an id that very
@@ -87,9 +95,7 @@ def repair_catalogue(tables: dict[str, DataFrame], dest: str) -> DataFrame:
     def one(name: str) -> tuple:
         rows = tables[name]
         for column, target in ROW_REFERENCES.get(name, {}).items():
-            known = ids[target].select(F.col("id").alias(column))
-            sound = rows.where(F.col(column).isNotNull()).join(known, column, "left_semi").select(*rows.columns)
-            rows = sound.unionByName(rows.where(F.col(column).isNull()))
+            rows = without_unknown_rows(rows, column, ids[target])
         if lists := LIST_REFERENCES.get(name):
             unknown = stored(unknown_items(rows, lists, ids), "unknown-ids")
             rows = without_unknown_items(rows, specs.spec_for(name).first.clean, lists, unknown)
